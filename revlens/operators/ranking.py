@@ -59,10 +59,13 @@ def competition_rank(
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     desc = F.desc(value)
     pid = "_pid"
+    nan_flag = "_is_nan"
     ordered = (
         df.repartitionByRange(parts, desc)
         .sortWithinPartitions(desc)
         .withColumn(pid, F.spark_partition_id())
+        # Arrow turns a float NaN into null on the way back from pandas; keep a flag to restore it.
+        .withColumn(nan_flag, F.isnan(value))
         .checkpoint(eager=True)
     )
     offsets: dict[int, int] = {}
@@ -98,4 +101,6 @@ def competition_rank(
             prev_rank = int(local.iloc[-1])
             yield pdf.assign(**{rank_column: local + base})
 
-    return ordered.mapInPandas(rank_partition, out_schema).drop(pid)
+    ranked = ordered.mapInPandas(rank_partition, out_schema)
+    restored = F.when(F.col(nan_flag), F.lit(float("nan")).cast(dict(df.dtypes)[value])).otherwise(F.col(value))
+    return ranked.withColumn(value, restored).drop(pid, nan_flag)
