@@ -133,7 +133,17 @@ def reviews_by_location(dump: DataFrame, needle: str = "stanford") -> DataFrame:
     written.  The lookup side is one row per business; Spark broadcasts it when
     its measured size is under the broadcast threshold and shuffles otherwise.
     """
-    lookup = business_address_lookup(dump)
+    return reviews_by_location_split(dump, dump, needle)
+
+
+def reviews_by_location_split(probe_dump: DataFrame, lookup_dump: DataFrame, needle: str) -> DataFrame:
+    """``reviews_by_location`` with the probe and lookup sides read separately.
+
+    The job observes the probe side's scan to count every line read; keeping
+    the lookup on its own scan keeps that count exact.
+    """
+    dump = probe_dump
+    lookup = business_address_lookup(lookup_dump)
     located = lookup.where(F.lower("full_address").contains(needle.lower())).select("business_id")
     probe = D.named(D.well_formed(dump), "type", "business_id", "user_id", "text").where(
         F.lower("type").isin("review", "business")
@@ -143,6 +153,41 @@ def reviews_by_location(dump: DataFrame, needle: str = "stanford") -> DataFrame:
     return probe.join(located, "business_id", "left_semi").select("user_id", "text")
 
 
+RECORD_COLUMNS = [
+    "line_id",
+    "type",
+    "business_id",
+    "user_id",
+    "full_address",
+    "categories",
+    "text",
+    "stars",
+]
+
+
+def ingest_rows(dump: DataFrame) -> DataFrame:
+    """Every line once, as a typed record or a quarantined line, tagged with its target ``table``.
+
+    Accepted lines go to the table of their kind with the typed record columns;
+    rejected lines go to ``quarantine`` with the raw line and the reason.  One
+    pass over the dump feeds all four tables.
+    """
+    classified = D.classify(dump)
+    typed = D.typed_record_columns()
+    accepted = F.col("reason").isNull()
+    return classified.select(
+        F.when(accepted, F.col("type")).otherwise(F.lit("quarantine")).alias("table"),
+        "line_id",
+        *[
+            F.when(accepted, typed[c]).alias(c)
+            for c in RECORD_COLUMNS
+            if c != "line_id"
+        ],
+        F.when(~accepted, F.col("line")).alias("line"),
+        "reason",
+    )
+
+
 def ingest_records(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted typed records, quarantined lines with their reason)."""
     classified = D.classify(dump)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.ids import strip_id
-from revlens.functions.numbers import reads_as_number
+from revlens.functions.numbers import DECIMAL_PATTERN, reads_as_number
 
 SEPARATOR = "::"
 MIN_FIELDS = 24
@@ -137,26 +137,32 @@ def classify(dump: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     )
 
 
-def typed_records(classified: DataFrame) -> DataFrame:
-    """Accepted lines as typed records.
+def typed_record_columns() -> dict[str, Column]:
+    """Typed record columns of a classified line (meaningful for accepted lines).
 
     Ids are stripped of surrounding white space; ``NaN`` text stays text.
     ``stars`` is the rating as double for reviews and null for other kinds.
     """
-    accepted = classified.where(F.col("reason").isNull())
     kind = F.col("type")
     stars_text = field("stars")
     stars = F.when(
         kind == F.lit("review"),
-        F.when(stars_text == F.lit("NaN"), F.lit(float("nan"))).otherwise(stars_text.cast("double")),
-    )
-    return accepted.select(
-        "line_id",
-        kind.alias("type"),
-        strip_id(field("business_id")).alias("business_id"),
-        strip_id(field("user_id")).alias("user_id"),
-        field("full_address").alias("full_address"),
-        field("categories").alias("categories"),
-        field("text").alias("text"),
-        stars.alias("stars"),
+        F.when(stars_text == F.lit("NaN"), F.lit(float("nan")))
+        .when(stars_text.rlike(DECIMAL_PATTERN), stars_text.cast("double")),
     )
+    return {
+        "type": kind,
+        "business_id": strip_id(field("business_id")),
+        "user_id": strip_id(field("user_id")),
+        "full_address": field("full_address"),
+        "categories": field("categories"),
+        "text": field("text"),
+        "stars": stars,
+    }
+
+
+def typed_records(classified: DataFrame) -> DataFrame:
+    """Accepted lines as typed records."""
+    accepted = classified.where(F.col("reason").isNull())
+    cols = typed_record_columns()
+    return accepted.select("line_id", *[cols[c].alias(c) for c in cols])

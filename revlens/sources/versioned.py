@@ -1,11 +1,13 @@
-"""Append-only versions of a table, committed atomically.
+"""Append-only versions of a maintained table, committed atomically.
 
 A maintained table (a deduplicated review table, a current-business table,
 running per-business sums) lives in a folder of versions ``v000001-<tag>``.
-A version counts only once Spark's job commit has written its ``_SUCCESS``
-marker, so a job that dies half-way leaves an ignored folder and a rerun simply
-writes the next version.  Readers always see the newest committed version.
-Nothing is ever deleted or overwritten.
+A version holds one or more datasets written by Spark and counts only once a
+small ``_commit`` marker has been written after all of them.  A job that dies
+half-way leaves an uncommitted folder that readers ignore, and a rerun writes
+the next version.  Readers always see the newest committed version.  Nothing
+is ever deleted or overwritten, and every version is readable on its own, so
+the lineage of a long chain of merges stays one Parquet scan long.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.sources import fs
 
-SUCCESS = "_SUCCESS"
+DATA = "data"
+MARKER = "_commit"
 
 
 def _version_number(name: str) -> int | None:
@@ -31,42 +34,57 @@ def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     found = []
     for name in fs.list_names(spark, root):
         number = _version_number(name)
-        if number is not None and fs.exists(spark, f"{root}/{name}/{SUCCESS}"):
+        if number is not None and fs.exists(spark, f"{root}/{name}/{MARKER}/_SUCCESS"):
             found.append((number, f"{root}/{name}"))
     return sorted(found)
 
 
-def latest_path(spark: SparkSession, root: str) -> str | None:
+def latest_version(spark: SparkSession, root: str) -> str | None:
     versions = committed_versions(spark, root)
     return versions[-1][1] if versions else None
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest committed version, or None if there is none yet."""
-    path = latest_path(spark, root)
-    return spark.read.parquet(path) if path else None
+def read(spark: SparkSession, version: str | None, name: str = DATA) -> DataFrame | None:
+    """Dataset ``name`` of a committed version (None when there is no version)."""
+    return spark.read.parquet(f"{version}/{name}") if version else None
 
 
-def commit(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the next version under ``root`` and return its folder."""
-    spark = df.sparkSession
+def read_latest(spark: SparkSession, root: str, name: str = DATA) -> DataFrame | None:
+    return read(spark, latest_version(spark, root), name)
+
+
+def commit(
+    spark: SparkSession,
+    root: str,
+    datasets: dict[str, DataFrame],
+    partition_by: dict[str, list[str]] | None = None,
+) -> str:
+    """Write ``datasets`` as the next version under ``root``, then mark it committed."""
     versions = committed_versions(spark, root)
     number = versions[-1][0] + 1 if versions else 1
     path = f"{root}/v{number:06d}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    for name, df in datasets.items():
+        writer = df.write.mode("errorifexists")
+        parts = (partition_by or {}).get(name)
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.parquet(f"{path}/{name}")
+    spark.createDataFrame([(number,)], "version long").write.mode("errorifexists").json(f"{path}/{MARKER}")
     return path
 
 
-def write_once(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the table's only version unless one is already committed.
+def write_once(
+    spark: SparkSession,
+    root: str,
+    datasets: dict[str, DataFrame],
+    partition_by: dict[str, list[str]] | None = None,
+) -> tuple[str, bool]:
+    """Commit ``datasets`` unless a committed version exists; returns (version, written now).
 
-    A rerun after a completed write returns the existing version untouched, so
-    each table is written exactly once however often the job restarts.
+    A rerun after a completed write leaves the existing version untouched, so
+    the tables are written exactly once however often the job restarts.
     """
-    existing = latest_path(df.sparkSession, root)
+    existing = latest_version(spark, root)
     if existing:
-        return existing
-    return commit(df, root, partition_by)
+        return existing, False
+    return commit(spark, root, datasets, partition_by), True
