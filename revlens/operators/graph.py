@@ -59,10 +59,12 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         nxt = _small_star(_large_star(current))
         if round_no % CHECKPOINT_EVERY == 0:
             nxt = nxt.checkpoint(eager=True)
-        # Converged when the edge set no longer changes.
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
         current = nxt
-        if changed == 0:
+        # Converged when every component is a star around its smallest node:
+        # no node is both the smaller end of one edge and the larger end of another.
+        centres = current.select(F.col("dst").alias("node")).distinct()
+        leaves = current.select(F.col("src").alias("node"))
+        if centres.join(leaves, "node", "left_semi").limit(1).count() == 0:
             break
     else:
         raise RuntimeError("connected components did not converge")

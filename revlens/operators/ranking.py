@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
@@ -47,60 +43,33 @@ def competition_rank(
 ) -> DataFrame:
     """Add ``1 + number of rows with a strictly better value`` (best = greatest, NaN first).
 
-    A global ``rank()`` window would pull every row into one task.  Here the
-    rows are range-partitioned on the value (equal values always land in the
-    same partition) and sorted inside each partition; that layout is
-    checkpointed to the shared checkpoint folder, so both passes below see the
-    same partitions.  The per-partition row counts -- one small row per
-    partition -- give each partition's offset, and a vectorised pass ranks the
-    rows inside every partition.  ``value`` must not be null.
+    A global ``rank()`` window would pull every row into one task.  Instead the
+    rows are range-partitioned on the value -- equal values always land in the
+    same range -- and that layout is checkpointed to the shared checkpoint
+    folder, so every later pass sees the same ranges.  The rows per range (one
+    small row per range) give each range's offset; a window partitioned by
+    range computes the rank inside it, and the offset is added as a literal
+    map lookup.  ``value`` must not be null.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     desc = F.desc(value)
-    pid = "_pid"
-    nan_flag = "_is_nan"
-    ordered = (
+    rng = "_range"
+    ranged = (
         df.repartitionByRange(parts, desc)
-        .sortWithinPartitions(desc)
-        .withColumn(pid, F.spark_partition_id())
-        # Arrow turns a float NaN into null on the way back from pandas; keep a flag to restore it.
-        .withColumn(nan_flag, F.isnan(value))
+        .withColumn(rng, F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    offsets: dict[int, int] = {}
+    sizes = sorted((r[rng], r["count"]) for r in ranged.groupBy(rng).count().collect())
+    offsets: list = []
     running = 0
-    for row in sorted(ordered.groupBy(pid).count().collect(), key=lambda r: r[pid]):
-        offsets[row[pid]] = running
-        running += row["count"]
-
-    out_schema = T.StructType(
-        list(ordered.schema.fields) + [T.StructField(rank_column, T.LongType(), False)]
-    )
+    for range_id, size in sizes:
+        offsets += [F.lit(range_id), F.lit(running)]
+        running += size
+    offset = F.create_map(*offsets)[F.col(rng)] if offsets else F.lit(0)
+    local = F.rank().over(Window.partitionBy(rng).orderBy(desc))
+    return ranked_with(ranged, local + offset, rank_column).drop(rng)
 
-    def rank_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = 0
-        prev: tuple[bool, float] | None = None
-        prev_rank = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            base = offsets.get(int(pdf[pid].iloc[0]), 0)
-            values = pdf[value].astype("float64")
-            is_nan = values.isna()
-            filled = values.fillna(0.0)
-            changed = (is_nan != is_nan.shift(1)) | (filled != filled.shift(1))
-            changed.iloc[0] = prev is None or prev != (bool(is_nan.iloc[0]), float(filled.iloc[0]))
-            positions = pd.Series(range(seen + 1, seen + 1 + len(pdf)), index=pdf.index, dtype="float64")
-            local = positions.where(changed)
-            if not changed.iloc[0]:
-                local.iloc[0] = prev_rank
-            local = local.ffill().astype("int64")
-            seen += len(pdf)
-            prev = (bool(is_nan.iloc[-1]), float(filled.iloc[-1]))
-            prev_rank = int(local.iloc[-1])
-            yield pdf.assign(**{rank_column: local + base})
 
-    ranked = ordered.mapInPandas(rank_partition, out_schema)
-    restored = F.when(F.col(nan_flag), F.lit(float("nan")).cast(dict(df.dtypes)[value])).otherwise(F.col(value))
-    return ranked.withColumn(value, restored).drop(pid, nan_flag)
+def ranked_with(df: DataFrame, rank: Column, rank_column: str) -> DataFrame:
+    return df.withColumn(rank_column, rank.cast("long"))
