@@ -122,6 +122,10 @@ def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.word_counts(reviews(spark, data_dir))
 
 
+def business_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.business_monthly_trend(reviews(spark, data_dir))
+
+
 def late_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.late_reviews(reviews(spark, data_dir))
 

@@ -8,7 +8,7 @@ aggregation, so a hot key never gathers its raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.ids import strip_id
@@ -168,6 +168,28 @@ def word_counts(reviews: DataFrame) -> DataFrame:
     return exploded.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def business_monthly_trend(reviews: DataFrame, trailing_months: int = 3) -> DataFrame:
+    """Review rows per business per UTC month, with the sum over the trailing months.
+
+    Rows are first counted per (business, month) -- a few hundred rows per
+    business at most -- and only those counts go through the per-business
+    window, so a very popular business never puts its raw reviews in one task.
+    ``trailing_n`` covers the month itself and the ``trailing_months - 1``
+    calendar months before it.
+    """
+    month = F.trunc(F.to_date("created_at"), "month")
+    monthly = clean_ids(reviews).groupBy("business_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    index = (F.year("month") * 12 + F.month("month")).cast("long")
+    w = (
+        Window.partitionBy("business_id")
+        .orderBy(index)
+        .rangeBetween(-(trailing_months - 1), 0)
+    )
+    return monthly.select("business_id", "month", "n", F.sum("n").over(w).alias("trailing_n"))
+
+
 def late_reviews(reviews: DataFrame, threshold_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Rows that arrived more than ``threshold_seconds`` after they were written."""
     delay_us = F.unix_micros("ingested_at") - F.unix_micros("created_at")
@@ -311,6 +333,17 @@ SELECT word, count(*) AS n FROM (
 WHERE word <> '' GROUP BY word
 """
 
+BUSINESS_MONTHLY_TREND_SQL = f"""
+WITH monthly AS (
+  SELECT {ID_SQL} AS business_id, CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS n
+  FROM reviews GROUP BY 1, 2
+)
+SELECT a.business_id, a.month, a.n, sum(b.n) AS trailing_n
+FROM monthly a JOIN monthly b
+  ON a.business_id = b.business_id AND b.month <= a.month AND b.month > a.month - INTERVAL 3 MONTH
+GROUP BY a.business_id, a.month, a.n
+"""
+
 LATE_REVIEWS_SQL = """
 SELECT review_id, business_id, created_at, ingested_at,
        CAST(floor((epoch_us(ingested_at) - epoch_us(created_at)) / 1000000) AS BIGINT) AS delay_seconds

@@ -39,6 +39,11 @@ CASES = {
     "keyword_reviews": (lambda b, r, u: R.keyword_reviews(r), R.KEYWORD_REVIEWS_SQL, False),
     "word_counts": (lambda b, r, u: R.word_counts(r), R.WORD_COUNTS_SQL, False),
     "late_reviews": (lambda b, r, u: R.late_reviews(r), R.LATE_REVIEWS_SQL, False),
+    "business_monthly_trend": (
+        lambda b, r, u: R.business_monthly_trend(r),
+        R.BUSINESS_MONTHLY_TREND_SQL,
+        False,
+    ),
     "duplicate_reviews": (lambda b, r, u: R.duplicate_reviews(r), R.DUPLICATE_REVIEWS_SQL, False),
     "dedup_reviews": (lambda b, r, u: R.dedup_reviews(r), R.DEDUP_REVIEWS_SQL, False),
     "repeat_reviewers": (lambda b, r, u: R.repeat_reviewers(r), R.REPEAT_REVIEWERS_SQL, False),
