@@ -65,14 +65,13 @@ def kept_field_count(line: Column, fields: Column, sep: str = SEPARATOR) -> Colu
     """
     size = F.size(fields)
     if sep and len(set(sep)) == 1:
-        char = re.escape(sep[0])
         width = len(sep)
-        run = F.length(line) - F.length(F.regexp_replace(line, f"{char}+$", ""))
-        only_delims = line.rlike(f"^({re.escape(sep)})*$")
+        rest = F.rtrim(line, F.lit(sep[0]))
+        run = F.length(line) - F.length(rest)
         return (
-            F.when(only_delims, F.lit(0))
-            .when(run % width == 0, size - (run / width).cast("int"))
-            .otherwise(size)
+            F.when(run % width != 0, size)
+            .when(rest == F.lit(""), F.lit(0))
+            .otherwise(size - F.floor(run / width))
             .cast("int")
         )
     first_kept_from_end = F.array_position(
@@ -82,13 +81,15 @@ def kept_field_count(line: Column, fields: Column, sep: str = SEPARATOR) -> Colu
 
 
 def parse_lines(dump: DataFrame, sep: str = SEPARATOR) -> DataFrame:
-    """``line_id, line, fields, n_fields`` for every dump row, blank and broken ones included."""
+    """``line_id, line, fields, n_fields`` for every dump row, blank and broken ones included.
+
+    The field array comes out of a one-element ``explode``: filters on fields
+    cannot be pushed below a generator, so each line is split exactly once
+    instead of once per predicate that reads a field.
+    """
     fields = split_fields(F.col("line"), sep)
-    return dump.select(
-        "line_id",
-        "line",
-        fields.alias("fields"),
-    ).withColumn("n_fields", kept_field_count(F.col("line"), F.col("fields"), sep))
+    parsed = dump.select("line_id", "line", F.explode(F.array(fields)).alias("fields"))
+    return parsed.withColumn("n_fields", kept_field_count(F.col("line"), F.col("fields"), sep))
 
 
 def field(name_or_pos: str | int) -> Column:
