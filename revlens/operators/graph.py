@@ -5,7 +5,7 @@ Implements the alternating large-star / small-star rounds of Kiveris et al.,
 pair of grouped aggregations and joins over the edge list, linear in the number
 of edges; no round ever emits all pairs of a node's neighbours, so a node with
 millions of neighbours costs millions of edges, not their square.  The edge
-table is checkpointed to the shared checkpoint folder every few rounds to keep
+table is checkpointed to the shared checkpoint folder after every round to keep
 the lineage short.  The result labels every node with the smallest node of its
 component.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 2
+CHECKPOINT_EVERY = 1
 MAX_ROUNDS = 100
 
 

@@ -11,7 +11,7 @@ rows to score.  Everything is deterministic: no sampling and no random seeds.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer
 from pyspark.sql import DataFrame
@@ -21,7 +21,7 @@ from revlens.functions.words import SEPARATOR_RUN
 
 TRAIN_BEFORE = "2024-01-01"
 STAR_LEVELS = (1, 2, 3, 4, 5)
-NUM_FEATURES = 1 << 20
+NUM_FEATURES = 1 << 18
 SMOOTHING = 0.3
 
 
@@ -39,26 +39,44 @@ def split_by_time(reviews: DataFrame, train_before: str = TRAIN_BEFORE) -> tuple
     return rows.where(F.col("created_at") < cut), rows.where(F.col("created_at") >= cut)
 
 
-def build_pipeline() -> Pipeline:
+def featurizer() -> PipelineModel:
+    """Text -> hashed counts of words and word pairs (no fitting needed)."""
     tokens = RegexTokenizer(
         inputCol="text", outputCol="words", pattern=SEPARATOR_RUN, toLowercase=True, minTokenLength=1
     )
     pairs = NGram(n=2, inputCol="words", outputCol="pairs")
     terms = SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__")
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=NUM_FEATURES)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
-    label = SQLTransformer(statement="SELECT *, CAST(stars AS DOUBLE) - 1.0 AS label FROM __THIS__")
-    model = NaiveBayes(featuresCol="features", labelCol="label", smoothing=SMOOTHING, modelType="multinomial")
-    return Pipeline(stages=[tokens, pairs, terms, tf, idf, label, model])
+    return PipelineModel(stages=[tokens, pairs, terms, tf])
 
 
 def train(training: DataFrame) -> PipelineModel:
-    return build_pipeline().fit(training.select("text", "stars"))
+    """Fit IDF weights and the naive Bayes model on the training rows.
+
+    The hashed counts feed two passes (IDF, then the class sums), so they are
+    computed once and kept; when the input arrives in fewer partitions than
+    the cluster has cores, the rows are spread out first so the text work runs
+    in parallel.
+    """
+    spark = training.sparkSession
+    rows = training.select("text", (F.col("stars").cast("double") - 1.0).alias("label"))
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
+    counts = featurizer().transform(rows).select("label", "tf").persist()
+    try:
+        idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2).fit(counts)
+        bayes = NaiveBayes(
+            featuresCol="features", labelCol="label", smoothing=SMOOTHING, modelType="multinomial"
+        ).fit(idf.transform(counts))
+    finally:
+        counts.unpersist()
+    return PipelineModel(stages=[*featurizer().stages, idf, bayes])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """``review_id, predicted`` (whole stars) for every row, repeats kept."""
-    scored = model.transform(rows.select("review_id", "text", F.lit(0.0).cast("float").alias("stars")))
+    scored = model.transform(rows.select("review_id", "text"))
     return scored.select("review_id", (F.col("prediction") + 1).cast("int").alias("predicted"))
 
 

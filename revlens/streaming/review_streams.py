@@ -131,13 +131,13 @@ def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     for pdf in batches:
         if pdf.empty:
             continue
-        candidate = pdf.sort_values("ingested_at", kind="stable").head(1)
+        candidate = pdf.iloc[[int(pdf["ingested_at"].to_numpy().argmin())]]
         if best is None or candidate["ingested_at"].iloc[0] < best["ingested_at"].iloc[0]:
             best = candidate
     if best is None:
         return
     state.update((True,))
-    yield best[["review_id", "business_id", "stars", "stars_nan", "ingested_at"]]
+    yield best[list(FIRST_ARRIVAL_SCHEMA.fieldNames())]
 
 
 def run_dedup_reviews(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
