@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from revlens.functions.ids import strip_id
 from revlens.functions.numbers import parse_rating
-from revlens.operators.aggregates import latest_per_key
 from revlens.sources import dump as D
 
 
@@ -110,19 +109,18 @@ def top_rated_details(means: DataFrame, businesses: DataFrame, k: int = 10) -> D
 
 
 def business_address_lookup(dump: DataFrame) -> DataFrame:
-    """Stripped business id -> stripped address of its last business line in read order."""
-    rows = D.named(D.well_formed(dump), "type", "business_id", "full_address").where(
-        F.col("type") == F.lit("business")
-    )
-    cleaned = rows.select(
-        "line_id",
-        strip_id("business_id").alias("business_id"),
-        strip_id("full_address").alias("full_address"),
-    )
-    latest = cleaned.groupBy("business_id").agg(
-        F.max_by("full_address", "line_id").alias("full_address")
+    """Stripped business id -> stripped address of its last business line in read order.
+
+    Read order is ``line_id``, or ``read_order`` for dumps read from text files.
+    """
+    order = D.READ_ORDER if D.READ_ORDER in dump.columns else "line_id"
+    parsed = D.well_formed(dump)
+    rows = parsed.where(D.field("type") == F.lit("business")).select(
+        F.col(order).alias("_order"),
+        strip_id(D.field("business_id")).alias("business_id"),
+        strip_id(D.field("full_address")).alias("full_address"),
     )
-    return latest
+    return rows.groupBy("business_id").agg(F.max_by("full_address", "_order").alias("full_address"))
 
 
 def reviews_by_location(dump: DataFrame, needle: str = "stanford") -> DataFrame:

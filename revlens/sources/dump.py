@@ -21,6 +21,7 @@ from revlens.functions.ids import strip_id
 from revlens.functions.numbers import DECIMAL_PATTERN, reads_as_number
 
 SEPARATOR = "::"
+READ_ORDER = "read_order"
 MIN_FIELDS = 24
 KINDS = ("business", "review", "user")
 
@@ -49,6 +50,26 @@ POSITIONS = {
 }
 
 
+def read_text_dump(spark, path: str) -> DataFrame:
+    """Raw dump text files (a file, a folder or a glob) as ``line_id, line, read_order``.
+
+    ``line_id`` is unique; ``read_order`` sorts lines in read order -- files
+    by path, then split start, then position -- however the splits are
+    packed into tasks.  Jobs where a later line wins order by ``read_order``
+    when it is present.
+    """
+    seq = F.monotonically_increasing_id()
+    return spark.read.text(path).select(
+        seq.alias("line_id"),
+        F.col("value").alias("line"),
+        F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            seq.alias("position"),
+        ).alias(READ_ORDER),
+    )
+
+
 def split_fields(line: Column, sep: str = SEPARATOR) -> Column:
     """All fields of a line, left to right, empty ones (trailing too) kept."""
     return F.split(line, re.escape(sep), -1)
@@ -88,7 +109,8 @@ def parse_lines(dump: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     instead of once per predicate that reads a field.
     """
     fields = split_fields(F.col("line"), sep)
-    parsed = dump.select("line_id", "line", F.explode(F.array(fields)).alias("fields"))
+    keep = ["line_id", "line"] + ([READ_ORDER] if READ_ORDER in dump.columns else [])
+    parsed = dump.select(*keep, F.explode(F.array(fields)).alias("fields"))
     return parsed.withColumn("n_fields", kept_field_count(F.col("line"), F.col("fields"), sep))
 
 
