@@ -6,8 +6,6 @@ separates words.  Words are compared lower-cased.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,8 +29,3 @@ def has_word(c: str | Column, word: str) -> Column:
     literal = r"\Q" + word.lower().replace(r"\E", r"\E\\E\Q") + r"\E"
     pattern = f"(?<!{WORD_CHAR}){literal}(?!{WORD_CHAR})"
     return F.lower(_col(c)).rlike(pattern)
-
-
-def python_words(text: str) -> list[str]:
-    """Same rule in plain Python, for small helpers and tests."""
-    return [w for w in re.split(r"[^\w]+|_", text.lower()) if w]

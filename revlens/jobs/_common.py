@@ -22,7 +22,3 @@ def write_figures(spark: SparkSession, path: str, figures: dict) -> None:
     spark.createDataFrame([(json.dumps(figures, default=str),)], "value string").coalesce(1).write.mode(
         "errorifexists"
     ).text(path)
-
-
-def read_figures(spark: SparkSession, path: str) -> dict:
-    return json.loads(spark.read.text(path).first()["value"])

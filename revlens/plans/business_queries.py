@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.categories import parse_categories
 from revlens.functions.ids import is_padded, strip_id
-from revlens.functions.predicates import known_text
+from revlens.functions.predicates import contains_ci, known_text
 from revlens.operators.aggregates import latest_per_key
 from revlens.operators.tagging import encode_tagged, split_tag
 
@@ -60,7 +60,7 @@ def known_businesses(businesses: DataFrame) -> DataFrame:
 
 def businesses_by_address_ci(businesses: DataFrame, needle: str = "stanford") -> DataFrame:
     """Business rows whose address holds ``needle``, ignoring case."""
-    return businesses.where(F.lower("full_address").contains(needle.lower())).select(
+    return businesses.where(contains_ci("full_address", needle)).select(
         "business_id", "full_address"
     )
 

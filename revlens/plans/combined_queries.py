@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.categories import parse_categories
 from revlens.functions.ids import strip_id
-from revlens.functions.predicates import is_rating, rating_or_null, usable_user
+from revlens.functions.predicates import contains_ci, is_rating, rating_or_null, usable_user
 from revlens.operators.graph import connected_components
 from revlens.operators.ranking import top_n_per_group
 from revlens.operators.tagging import union_tagged
@@ -153,7 +153,7 @@ def top_rated_per_city(
 def located_at(businesses: DataFrame, needle: str) -> DataFrame:
     """Cleaned ids whose current address contains ``needle``, ignoring case."""
     addresses = current_versions(businesses, ["full_address"])
-    return addresses.where(F.lower("full_address").contains(needle.lower())).select("business_id")
+    return addresses.where(contains_ci("full_address", needle)).select("business_id")
 
 
 def reviews_by_location_typed(

@@ -7,7 +7,6 @@ import re
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from revlens.functions.categories import parse_categories
 from revlens.functions.ids import strip_id
