@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,14 +106,15 @@ def top_rated_details(
 
     The intermediate is a committed version under ``<out>/means``: a rerun in
     the same folder after a stop reuses a completed one and ignores a partial
-    one, so it never fails on leftovers.
+    one, so it never fails on leftovers.  Each run writes its text into its
+    own ``top-<run>`` folder.
     """
     folder = out_folder(spark, "top_rated_details", out_dir)
     dump = dump_lines(spark, data_dir)
     version, _ = versioned.write_once(spark, f"{folder}/means", {"data": Q.dump_means(dump, strip=True)})
     means = versioned.read(spark, version)
     result = Q.top_rated_details(means, Q.known_dump_businesses(dump), k)
-    text_dir = f"{version}/top"
+    text_dir = f"{folder}/top-{uuid.uuid4().hex[:12]}"
     write_tsv(result.coalesce(1), text_dir)
     return read_tsv(spark, text_dir, DETAILS_SCHEMA, free_column=1)
 
