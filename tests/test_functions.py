@@ -1,4 +1,7 @@
-"""Column functions against plain-Python statements of the same rules."""
+"""Column functions against plain-Python statements of the same rules.
+
+The ids, category lists and texts below are made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Operators against brute-force answers on small built inputs."""
+"""Operators against brute-force answers on small built inputs (made up for the test)."""
 
 from __future__ import annotations
 

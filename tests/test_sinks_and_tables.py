@@ -1,4 +1,7 @@
-"""Text sinks, text sources and versioned tables."""
+"""Text sinks, text sources and versioned tables.
+
+The rows below are made up for the test.
+"""
 
 from __future__ import annotations
 
