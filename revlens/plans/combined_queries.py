@@ -17,6 +17,7 @@ from revlens.functions.categories import parse_categories
 from revlens.functions.ids import strip_id
 from revlens.functions.predicates import contains_ci, is_rating, rating_or_null, usable_user
 from revlens.operators.graph import connected_components
+from revlens.operators.joins import lookup_join
 from revlens.operators.ranking import top_n_per_group
 from revlens.operators.tagging import union_tagged
 from revlens.plans.business_queries import (
@@ -40,16 +41,21 @@ def reviews_with_business(reviews: DataFrame, businesses: DataFrame) -> DataFram
     """Every (review row, business row) pair with equal cleaned ids."""
     r = clean_ids(reviews).select("review_id", "business_id", "user_id", "stars")
     b = businesses.select(strip_id("business_id").alias("business_id"), "name", "full_address")
-    return r.join(b, "business_id").select(
+    return lookup_join(r, b, "business_id").select(
         "review_id", "business_id", "user_id", "stars", "name", "full_address"
     )
 
 
 def reviews_enriched_address(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Each review with its business's current address; reviews of unknown businesses dropped."""
+    """Each review with its business's current address; reviews of unknown businesses dropped.
+
+    The address dimension (one row per business) is measured and broadcast
+    when it fits; otherwise a shuffle join runs and AQE splits the partition
+    of a very popular business.
+    """
     addresses = current_versions(businesses, ["full_address"])
     r = clean_ids(reviews).select("review_id", "business_id", "stars")
-    return r.join(addresses, "business_id").select("review_id", "business_id", "stars", "full_address")
+    return lookup_join(r, addresses, "business_id").select("review_id", "business_id", "stars", "full_address")
 
 
 def union_tagged_means(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -161,14 +167,15 @@ def reviews_by_location_typed(
 ) -> DataFrame:
     """Reviewer ids and texts of reviews of businesses currently located at ``needle``."""
     r = clean_ids(reviews).where(usable_user("user_id")).select("business_id", "user_id", "text")
-    return r.join(located_at(businesses, needle), "business_id", "left_semi").select("user_id", "text")
+    located = located_at(businesses, needle)
+    return lookup_join(r, located, "business_id", "left_semi").select("user_id", "text")
 
 
 def orphan_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Review rows whose cleaned business id matches no business row."""
     known = businesses.select(strip_id("business_id").alias("_id")).distinct()
     r = reviews.select("review_id", "business_id", strip_id("business_id").alias("_id"))
-    return r.join(known, "_id", "left_anti").select("review_id", "business_id")
+    return lookup_join(r, known, "_id", "left_anti").select("review_id", "business_id")
 
 
 def businesses_without_reviews(businesses: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.ids import strip_id
 from revlens.functions.numbers import parse_rating
+from revlens.operators.joins import lookup_join
 from revlens.sources import dump as D
 
 
@@ -128,8 +129,8 @@ def reviews_by_location(dump: DataFrame, needle: str = "stanford") -> DataFrame:
 
     The lookup keeps the last address per business and tests it afterwards,
     so a business that moved away no longer matches.  The probe id is taken as
-    written.  The lookup side is one row per business; Spark broadcasts it when
-    its measured size is under the broadcast threshold and shuffles otherwise.
+    written.  The located businesses are measured and broadcast when small, so
+    the probe lines (with their long texts) are never shuffled for the join.
     """
     return reviews_by_location_split(dump, dump, needle)
 
@@ -148,7 +149,7 @@ def reviews_by_location_split(probe_dump: DataFrame, lookup_dump: DataFrame, nee
         & (F.col("user_id") != F.lit("NaN"))
         & (F.col("user_id") != F.lit(""))
     )
-    return probe.join(located, "business_id", "left_semi").select("user_id", "text")
+    return lookup_join(probe, located, "business_id", "left_semi").select("user_id", "text")
 
 
 RECORD_COLUMNS = [

@@ -18,6 +18,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revlens.functions.ids import strip_id
 from revlens.functions.predicates import usable_user
+from revlens.operators.joins import measured_dimension
 from revlens.plans.combined_queries import located_at
 from revlens.sources import versioned
 from revlens.streaming.sinks import commit_batch
@@ -97,11 +98,14 @@ def run_location_reviews(
 ):
     """Reviews of businesses currently at ``needle``, appended to a Parquet table.
 
-    The business table is a static lookup (latest version per id); the
-    stream-static semi-join needs no streaming state.  The file sink's log
-    makes the output exactly-once across restarts.
+    The business table is a static lookup (latest version per id), measured
+    once at start and broadcast when small; the stream-static semi-join needs
+    no streaming state.  The file sink's log makes the output exactly-once
+    across restarts.
     """
-    located = located_at(businesses, needle)
+    located, small = measured_dimension(located_at(businesses, needle))
+    if small:
+        located = F.broadcast(located)
     matches = (
         _clean(stream)
         .where(usable_user("user_id"))

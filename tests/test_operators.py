@@ -84,3 +84,20 @@ def test_connected_components_matches_union_find(spark):
     got = {r["node"]: r["component"] for r in connected_components(df).collect()}
     expected = {k: v for k, v in union_find(edges).items() if any(k in e for e in edges if e[0] != e[1])}
     assert got == expected
+
+
+def test_lookup_join_broadcasts_only_small_dimensions(spark):
+    from revlens.operators.joins import lookup_join, measured_dimension
+
+    fact = spark.createDataFrame([(i % 7, f"row{i}") for i in range(100)], "k int, v string")
+    dim = spark.createDataFrame([(i, f"name{i}") for i in range(5)], "k int, name string")
+    _, small = measured_dimension(dim)
+    assert small
+    _, too_big = measured_dimension(dim, max_bytes=10)
+    assert not too_big
+    joined = lookup_join(fact, dim, "k")
+    assert joined.count() == sum(1 for i in range(100) if i % 7 < 5)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    shuffled = lookup_join(fact, dim, "k", max_bytes=10)
+    assert shuffled.count() == joined.count()
