@@ -169,6 +169,10 @@ def category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.category_ratings(businesses(spark, data_dir), reviews(spark, data_dir))
 
 
+def category_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.category_rating_trend(businesses(spark, data_dir), reviews(spark, data_dir))
+
+
 def city_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.city_ratings(businesses(spark, data_dir), reviews(spark, data_dir))
 

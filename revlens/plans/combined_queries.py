@@ -101,6 +101,26 @@ def category_pairs(businesses: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def category_rating_trend(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Usable ratings and their mean per category of the latest versions, per UTC year of writing.
+
+    Ratings are summed per (business, year) first, so only one row per
+    business and year meets the category pairs.
+    """
+    value = rating_or_null("stars")
+    per_year = (
+        clean_ids(reviews)
+        .where(is_rating("stars"))
+        .groupBy("business_id", F.year("created_at").alias("year"))
+        .agg(F.count(value).alias("n"), F.sum(value).alias("s"))
+    )
+    joined = category_pairs(businesses).join(per_year, "business_id")
+    return joined.groupBy("category", "year").agg(
+        F.sum("n").alias("n_rated"),
+        (F.sum("s") / F.sum("n")).alias("avg_stars"),
+    )
+
+
 def located_businesses(businesses: DataFrame) -> DataFrame:
     """Cleaned id with the city and state of its latest version (both known)."""
     latest = current_versions(businesses, ["city", "state"])
@@ -418,6 +438,13 @@ SELECT c.category, count(DISTINCT c.business_id) AS n_businesses, count(r.busine
 FROM cats c LEFT JOIN r USING (business_id) GROUP BY c.category
 """
 
+CATEGORY_RATING_TREND_SQL = "WITH " + BUSINESS_CATEGORIES_CTE + f"""
+SELECT c.category, CAST(year(r.created_at) AS INTEGER) AS year, count(*) AS n_rated,
+       avg(CAST(r.stars AS DOUBLE)) AS avg_stars
+FROM cats c JOIN (SELECT {ID_SQL} AS business_id, stars, created_at FROM reviews WHERE {RATING_SQL}) r
+USING (business_id) GROUP BY 1, 2
+"""
+
 CITY_RATINGS_SQL = "WITH " + CURRENT_BUSINESSES_CTE + f""",
 r AS (SELECT {ID_SQL} AS business_id, stars FROM reviews)
 SELECT cur.city, cur.state, count(DISTINCT cur.id) AS n_businesses, count(r.business_id) AS n_reviews,

@@ -57,6 +57,11 @@ CASES = {
     "union_tagged_means": (lambda b, r, u: C.union_tagged_means(b, r), C.UNION_TAGGED_MEANS_SQL, False),
     "category_ratings": (lambda b, r, u: C.category_ratings(b, r), C.CATEGORY_RATINGS_SQL, False),
     "city_ratings": (lambda b, r, u: C.city_ratings(b, r), C.CITY_RATINGS_SQL, False),
+    "category_rating_trend": (
+        lambda b, r, u: C.category_rating_trend(b, r),
+        C.CATEGORY_RATING_TREND_SQL,
+        False,
+    ),
     "top_rated_per_category": (
         lambda b, r, u: C.top_rated_per_category(b, r),
         C.TOP_RATED_PER_CATEGORY_SQL,
