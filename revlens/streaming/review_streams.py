@@ -8,20 +8,17 @@ processing-time trigger.
 
 from __future__ import annotations
 
-from typing import Iterator
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revlens.functions.ids import strip_id
 from revlens.functions.predicates import usable_user
 from revlens.operators.joins import measured_dimension
 from revlens.plans.combined_queries import located_at
 from revlens.sources import versioned
-from revlens.streaming.sinks import commit_batch
+from revlens.streaming.sinks import batch_committed, commit_batch
 
 TOP_K = 10
 
@@ -116,63 +113,58 @@ def run_location_reviews(
     return _run(writer.outputMode("append"), available_now)
 
 
-FIRST_ARRIVAL_SCHEMA = T.StructType(
-    [
-        T.StructField("review_id", T.StringType()),
-        T.StructField("business_id", T.StringType()),
-        T.StructField("stars", T.FloatType()),
-        T.StructField("stars_nan", T.BooleanType()),
-        T.StructField("ingested_at", T.TimestampType()),
-    ]
-)
-
-
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a review id's earliest row the first time the id is seen; afterwards nothing."""
-    if state.exists:
-        return
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        candidate = pdf.iloc[[int(pdf["ingested_at"].to_numpy().argmin())]]
-        if best is None or candidate["ingested_at"].iloc[0] < best["ingested_at"].iloc[0]:
-            best = candidate
-    if best is None:
-        return
-    state.update((True,))
-    yield best[list(FIRST_ARRIVAL_SCHEMA.fieldNames())]
-
-
-def run_dedup_reviews(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+FIRST_ARRIVAL_COLUMNS = ["review_id", "business_id", "stars", "ingested_at"]
+
+
+def run_dedup_reviews(stream: DataFrame, out_root: str, checkpoint: str, available_now: bool = True):
     """Pass each review id through once, at its first arrival; later repeats and versions are dropped.
 
-    The set of seen ids is keyed streaming state (in the checkpoint).  Within
-    one batch the row with the least ``ingested_at`` wins.  NaN ratings travel
-    as a flag because the pandas hand-over would turn them into nulls.
+    Seen ids live in the keyed state of a streaming aggregation (in the
+    checkpoint): per id it keeps the earliest row by ``ingested_at`` and the
+    first and last micro-batch times the id was seen in (``current_timestamp``
+    is the batch's time in a stream).  An id is new in a batch exactly when
+    both times equal that batch's time; its earliest row is then published.
+    Each batch commits under its batch id, so a replayed batch publishes
+    nothing twice.  Should two batches ever carry the same time, that batch
+    falls back to an anti-join with the ids already published.
     """
-    rows = stream.select(
-        "review_id",
-        "business_id",
-        "stars",
-        F.isnan("stars").alias("stars_nan"),
-        "ingested_at",
-    )
-    firsts = rows.groupBy("review_id").applyInPandasWithState(
-        _first_arrival,
-        outputStructType=FIRST_ARRIVAL_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    firsts = stamped.groupBy("review_id").agg(
+        F.min_by(F.struct("business_id", "stars", "ingested_at"), "ingested_at").alias("first"),
+        F.min("_batch_time").alias("first_seen"),
+        F.max("_batch_time").alias("last_seen"),
     )
-    restored = firsts.select(
-        "review_id",
-        "business_id",
-        F.when(F.col("stars_nan"), F.lit(float("nan")).cast("float")).otherwise(F.col("stars")).alias("stars"),
-        "ingested_at",
-    )
-    writer = restored.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out_dir)
-    return _run(writer.outputMode("append"), available_now)
+
+    def publish(updated: DataFrame, batch_id: int) -> None:
+        spark = updated.sparkSession
+        if batch_committed(spark, out_root, batch_id):
+            return
+        # Run the batch's stateful plan once: stage its output, then work from the staged copy.
+        staged = f"{out_root}/_staging/batch-{batch_id:06d}-{uuid.uuid4().hex[:8]}"
+        updated.write.mode("errorifexists").parquet(staged)
+        updated = spark.read.parquet(staged)
+        this_time = updated.agg(F.max("last_seen")).first()[0]
+        previous = versioned.read_latest(spark, out_root, "batch_time")
+        previous_time = previous.first()[0] if previous is not None else None
+        if this_time is not None and previous_time is not None and this_time <= previous_time:
+            new = updated.join(first_arrivals(spark, out_root).select("review_id"), "review_id", "left_anti")
+        else:
+            new = updated.where(F.col("first_seen") == F.col("last_seen"))
+        rows = new.select("review_id", "first.business_id", "first.stars", "first.ingested_at")
+        marker_time = this_time if this_time is not None else previous_time
+        marker = spark.createDataFrame([(marker_time,)], "batch_time timestamp")
+        commit_batch(spark, out_root, batch_id, {versioned.DATA: rows, "batch_time": marker})
+
+    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return _run(writer, available_now)
+
+
+def first_arrivals(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every first arrival published so far (the union of the committed batches)."""
+    paths = [f"{path}/{versioned.DATA}" for _, path in versioned.committed_versions(spark, out_root)]
+    if not paths:
+        return spark.createDataFrame([], "review_id string, business_id string, stars float, ingested_at timestamp")
+    return spark.read.parquet(*paths).select(*FIRST_ARRIVAL_COLUMNS)
 
 
 def run_windowed_counts(

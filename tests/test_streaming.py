@@ -69,7 +69,7 @@ def test_dedup_keeps_first_arrival(spark, folders):
     for rows in (ROUND_ONE, ROUND_TWO):
         land(spark, rows, folders["landing"])
         RS.run_dedup_reviews(review_stream(spark, folders["landing"], files_per_batch=None), folders["out"], folders["ckpt"])
-    got = {r["review_id"]: r for r in spark.read.parquet(folders["out"]).collect()}
+    got = {r["review_id"]: r for r in RS.first_arrivals(spark, folders["out"]).collect()}
     assert sorted(got) == ["r1", "r2", "r3", "r4", "r5", "r6"]
     assert got["r1"]["stars"] == 5.0
     assert got["r4"]["stars"] != got["r4"]["stars"]
