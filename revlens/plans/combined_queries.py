@@ -3,9 +3,9 @@
 Review-side figures are aggregated per business (or reviewer) *before* they
 meet the business dimension, so joins run on one row per key instead of on
 raw, skewed review rows.  Where raw review rows must meet the dimension (row
-level outputs), the dimension is one row per business; Spark broadcasts it
-when its measured size is under the broadcast threshold and otherwise runs a
-shuffle join whose hot partitions AQE splits.
+level outputs), ``lookup_join`` measures the dimension and broadcasts it when
+it fits; otherwise a shuffle join runs and AQE splits the partition of a very
+popular business.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.categories import parse_categories
 from revlens.functions.ids import strip_id
 from revlens.functions.predicates import contains_ci, is_rating, rating_or_null, usable_user
 from revlens.operators.graph import connected_components
@@ -23,6 +22,7 @@ from revlens.operators.tagging import union_tagged
 from revlens.plans.business_queries import (
     BUSINESS_CATEGORIES_CTE,
     CURRENT_BUSINESSES_CTE,
+    business_categories,
     current_versions,
 )
 from revlens.plans.review_queries import (
@@ -94,13 +94,6 @@ def _group_ratings(members: DataFrame, reviews: DataFrame, group: list[str]) ->
     )
 
 
-def category_pairs(businesses: DataFrame) -> DataFrame:
-    latest = current_versions(businesses, ["categories"])
-    return latest.select(
-        "business_id", F.explode(parse_categories("categories")).alias("category")
-    ).distinct()
-
-
 def category_rating_trend(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Usable ratings and their mean per category of the latest versions, per UTC year of writing.
 
@@ -114,7 +107,7 @@ def category_rating_trend(businesses: DataFrame, reviews: DataFrame) -> DataFram
         .groupBy("business_id", F.year("created_at").alias("year"))
         .agg(F.count(value).alias("n"), F.sum(value).alias("s"))
     )
-    joined = category_pairs(businesses).join(per_year, "business_id")
+    joined = business_categories(businesses).join(per_year, "business_id")
     return joined.groupBy("category", "year").agg(
         F.sum("n").alias("n_rated"),
         (F.sum("s") / F.sum("n")).alias("avg_stars"),
@@ -129,7 +122,7 @@ def located_businesses(businesses: DataFrame) -> DataFrame:
 
 def category_ratings(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per category of the latest versions: businesses, reviews and mean usable rating."""
-    out = _group_ratings(category_pairs(businesses), reviews, ["category"])
+    out = _group_ratings(business_categories(businesses), reviews, ["category"])
     return out.select("category", "n_businesses", "n_reviews", "avg_stars")
 
 
@@ -155,7 +148,7 @@ def top_rated_per_category(
 ) -> DataFrame:
     """The ``n`` best-rated businesses (with ``min_ratings`` usable ratings) in every category."""
     ranked = top_n_per_group(
-        category_pairs(businesses).join(_rated(reviews, min_ratings), "business_id"),
+        business_categories(businesses).join(_rated(reviews, min_ratings), "business_id"),
         ["category"],
         [F.desc("avg_stars"), F.desc("n_rated"), F.asc("business_id")],
         n,

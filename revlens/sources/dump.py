@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.ids import strip_id
@@ -50,7 +50,7 @@ POSITIONS = {
 }
 
 
-def read_text_dump(spark, path: str) -> DataFrame:
+def read_text_dump(spark: SparkSession, path: str) -> DataFrame:
     """Raw dump text files (a file, a folder or a glob) as ``line_id, line, read_order``.
 
     ``line_id`` is unique; ``read_order`` sorts lines in read order -- files
@@ -136,7 +136,7 @@ REJECT_KIND = "unknown_kind"
 REJECT_STARS = "bad_stars"
 
 
-def rejection_reason(sep: str = SEPARATOR) -> Column:
+def rejection_reason() -> Column:
     """First reason that applies to a parsed line, or null for an accepted one."""
     kind = field("type")
     return (
@@ -148,7 +148,7 @@ def rejection_reason(sep: str = SEPARATOR) -> Column:
 
 
 def classify(dump: DataFrame, sep: str = SEPARATOR) -> DataFrame:
-    """``line_id, line, n_fields, type, reason`` for every line (reason null when accepted)."""
+    """``line_id, line, fields, n_fields, type, reason`` for every line (reason null when accepted)."""
     parsed = parse_lines(dump, sep)
     return parsed.select(
         "line_id",
@@ -156,7 +156,7 @@ def classify(dump: DataFrame, sep: str = SEPARATOR) -> DataFrame:
         "fields",
         "n_fields",
         F.when(F.col("n_fields") >= MIN_FIELDS - 1, field("type")).alias("type"),
-        rejection_reason(sep).alias("reason"),
+        rejection_reason().alias("reason"),
     )
 
 
