@@ -171,3 +171,22 @@ def test_missing_table_is_an_error(spark, tmp_path):
 
     with pytest.raises(AnalysisException):
         dump_lines(spark, str(tmp_path)).count()
+
+
+def test_ties_cut_by_id_and_details_join_before_cut(spark):
+    lines = []
+    for i in range(1, 13):
+        bid = f"c{i:02d}"
+        categories = "NaN" if i <= 2 else "['Food']"
+        lines.append(line("business", bid, f"{i} Elm St", categories))
+        lines.append(line("review", bid, user="u1", stars="5"))
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    assert [r[0] for r in Q.top_rated(df).collect()] == [f"c{i:02d}" for i in range(1, 11)]
+    details = Q.top_rated_details(Q.dump_means(df, strip=True), Q.known_dump_businesses(df))
+    assert [r[0] for r in details.collect()] == [f"c{i:02d}" for i in range(3, 13)]
+
+
+def test_business_line_as_probe(spark):
+    lines = [line("business", "b1", "1 Stanford Ave", "['Food']", user="owner1", text="about us")]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    assert [tuple(r) for r in Q.reviews_by_location(df).collect()] == [("owner1", "about us")]
