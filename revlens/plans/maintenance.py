@@ -1,7 +1,7 @@
 """Maintained tables: merges that keep one row per key, and running sums.
 
-Merges are order-independent: the stored table and the incoming rows are
-stacked and the winning row per key is picked by a grouped aggregation, so
+Merges are order-independent: for every key in a delivery the winning row is
+picked from the stored row and the incoming rows by a grouped aggregation, so
 applying the same updates in any order or grouping, or applying one twice,
 gives the same table.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from revlens.functions.ids import strip_id
 from revlens.functions.predicates import rating_or_null
 from revlens.operators.aggregates import latest_per_key
+from revlens.operators.joins import measured_dimension
 from revlens.sources import versioned
 
 BUSINESS_COLUMNS = ["name", "full_address", "city", "categories", "stars", "is_open", "updated_at"]
@@ -31,6 +32,24 @@ REVIEW_COLUMNS = [
 ]
 
 
+def merge_by_key(stored: DataFrame | None, incoming: DataFrame, key: str, pick) -> DataFrame:
+    """Stored table with the keys of ``incoming`` re-picked from stored plus incoming rows.
+
+    Only keys present in the delivery can change.  Their ids are measured
+    and, when small, broadcast: stored rows of untouched keys pass through a
+    broadcast anti-join and the stored rows of touched keys are found by a
+    broadcast semi-join, so the stored table is scanned and rewritten but
+    never shuffled; only the delivery-sized part goes through ``pick``.
+    """
+    if stored is None:
+        return pick(incoming)
+    touched, small = measured_dimension(incoming.select(key).distinct())
+    ids = F.broadcast(touched) if small else touched
+    untouched = stored.join(ids, key, "left_anti")
+    affected = stored.join(ids, key, "left_semi").unionByName(incoming)
+    return untouched.unionByName(pick(affected))
+
+
 def merge_business_updates(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Current-business table after merging ``updates`` (raw business rows).
 
@@ -43,17 +62,27 @@ def merge_business_updates(stored: DataFrame | None, updates: DataFrame) -> Data
         F.col("business_id").alias("raw_id"),
         *BUSINESS_COLUMNS,
     )
-    both = incoming if stored is None else stored.select(incoming.columns).unionByName(incoming)
-    return latest_per_key(both, "business_id", "updated_at", "raw_id", ["raw_id"] + BUSINESS_COLUMNS)
+    columns = ["raw_id"] + BUSINESS_COLUMNS
+
+    def pick(rows: DataFrame) -> DataFrame:
+        latest = latest_per_key(rows, "business_id", "updated_at", "raw_id", columns)
+        return latest.select("business_id", *columns)
+
+    current = None if stored is None else stored.select(incoming.columns)
+    return merge_by_key(current, incoming, "business_id", pick)
 
 
 def merge_review_deliveries(stored: DataFrame | None, deliveries: DataFrame) -> DataFrame:
     """Clean review table after merging ``deliveries``: the latest ingested_at per review_id."""
     incoming = deliveries.select(*REVIEW_COLUMNS)
-    both = incoming if stored is None else stored.select(*REVIEW_COLUMNS).unionByName(incoming)
-    payload = F.struct(*[F.col(c) for c in REVIEW_COLUMNS if c != "review_id"])
-    picked = both.groupBy("review_id").agg(F.max_by(payload, "ingested_at").alias("_row"))
-    return picked.select("review_id", *[F.col(f"_row.{c}").alias(c) for c in REVIEW_COLUMNS[1:]])
+
+    def pick(rows: DataFrame) -> DataFrame:
+        payload = F.struct(*[F.col(c) for c in REVIEW_COLUMNS if c != "review_id"])
+        picked = rows.groupBy("review_id").agg(F.max_by(payload, "ingested_at").alias("_row"))
+        return picked.select("review_id", *[F.col(f"_row.{c}").alias(c) for c in REVIEW_COLUMNS[1:]])
+
+    current = None if stored is None else stored.select(*REVIEW_COLUMNS)
+    return merge_by_key(current, incoming, "review_id", pick)
 
 
 def upsert(spark: SparkSession, root: str, updates: DataFrame, merge) -> str:
