@@ -18,7 +18,7 @@ from revlens.functions.predicates import usable_user
 from revlens.operators.joins import measured_dimension
 from revlens.plans.combined_queries import located_at
 from revlens.sources import versioned
-from revlens.streaming.sinks import batch_committed, commit_batch
+from revlens.streaming.sinks import batch_committed, commit_batch, drain
 
 TOP_K = 10
 
@@ -45,6 +45,9 @@ def run_review_counts(stream: DataFrame, out_root: str, checkpoint: str, availab
 
     def publish(updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
+        if batch_committed(spark, out_root, batch_id):
+            drain(updated)
+            return
         updated = updated.persist()
         stored = versioned.read_latest(spark, out_root)
         merged = updated if stored is None else stored.join(updated, "business_id", "left_anti").unionByName(updated)
@@ -74,6 +77,9 @@ def run_top_rated(
 
     def publish(updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
+        if batch_committed(spark, out_root, batch_id):
+            drain(updated)
+            return
         updated = updated.persist()
         stored = versioned.read_latest(spark, out_root, "means")
         merged = updated if stored is None else stored.join(updated, "business_id", "left_anti").unionByName(updated)
@@ -138,6 +144,7 @@ def run_dedup_reviews(stream: DataFrame, out_root: str, checkpoint: str, availab
     def publish(updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
         if batch_committed(spark, out_root, batch_id):
+            drain(updated)
             return
         # Run the batch's stateful plan once: stage its output, then work from the staged copy.
         staged = f"{out_root}/_staging/batch-{batch_id:06d}-{uuid.uuid4().hex[:8]}"

@@ -2,7 +2,8 @@
 
 ``foreachBatch`` may run the same batch again after a restart.  Each batch
 commits version ``batch_id + 1`` of the target; a batch whose version is
-already committed is skipped, so a replayed batch changes nothing.
+already committed is only drained (run without publishing), so a replayed
+batch changes nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +19,16 @@ def batch_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
     return any(number == batch_id + 1 for number, _ in versioned.committed_versions(spark, root))
 
 
+def drain(batch: DataFrame) -> None:
+    """Run a replayed batch to the end without publishing it.
+
+    A stateful query commits its state only when every partition of the batch
+    has been processed, so a batch that is skipped for publishing still runs
+    through the no-op sink.
+    """
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def commit_batch(spark: SparkSession, root: str, batch_id: int, datasets: dict[str, DataFrame]) -> None:
     """Commit ``datasets`` as the version of ``batch_id`` unless it is already committed."""
     if batch_committed(spark, root, batch_id):

@@ -102,3 +102,43 @@ def test_dump_ingest_stream_equals_batch(spark, folders):
     assert_same_rows(rows_of(got), rows_of(expected))
     quarantined = DS.ingested_tables(spark, folders["out"]).where("table = 'quarantine'")
     assert quarantined.count() + got.count() == len(rows)
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Imitate a crash after the sink wrote a batch but before the checkpoint recorded it."""
+    import os
+
+    commits = sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    last = commits[-1]
+    os.remove(f"{checkpoint}/commits/{last}")
+    checksum = f"{checkpoint}/commits/.{last}.crc"
+    if os.path.exists(checksum):
+        os.remove(checksum)
+
+
+def test_replayed_batch_changes_nothing(spark, folders):
+    land(spark, ROUND_ONE + ROUND_TWO, folders["landing"])
+    table = spark.createDataFrame(ROUND_ONE + ROUND_TWO, REVIEWS_SCHEMA)
+    counts_out, counts_ckpt = folders["out"] + "/c", folders["ckpt"] + "/c"
+    dedup_out, dedup_ckpt = folders["out"] + "/d", folders["ckpt"] + "/d"
+    RS.run_review_counts(review_stream(spark, folders["landing"]), counts_out, counts_ckpt)
+    RS.run_dedup_reviews(review_stream(spark, folders["landing"]), dedup_out, dedup_ckpt)
+    forget_last_commit(counts_ckpt)
+    forget_last_commit(dedup_ckpt)
+    RS.run_review_counts(review_stream(spark, folders["landing"]), counts_out, counts_ckpt)
+    RS.run_dedup_reviews(review_stream(spark, folders["landing"]), dedup_out, dedup_ckpt)
+    assert_same_rows(rows_of(RS.published(spark, counts_out)), rows_of(R.review_counts(table)))
+    firsts = RS.first_arrivals(spark, dedup_out)
+    assert firsts.count() == firsts.select("review_id").distinct().count() == 6
+
+
+def test_dump_ingest_replay_writes_each_line_once(spark, folders):
+    from .test_dump_edges import EDGE_LINES
+
+    rows = list(enumerate(EDGE_LINES))
+    spark.createDataFrame(rows, DUMP_LINES_SCHEMA).coalesce(1).write.parquet(folders["landing"])
+    DS.run_dump_ingest(dump_stream(spark, folders["landing"]), folders["out"], folders["ckpt"])
+    forget_last_commit(folders["ckpt"])
+    DS.run_dump_ingest(dump_stream(spark, folders["landing"]), folders["out"], folders["ckpt"])
+    loaded = DS.ingested_tables(spark, folders["out"])
+    assert loaded.count() == loaded.select("line_id").distinct().count() == len(rows)
