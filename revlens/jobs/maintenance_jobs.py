@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.jobs._common import out_folder
+from revlens.functions.time import before
 from revlens.plans import maintenance as M
 from revlens.sources import versioned
 from revlens.sources.tables import businesses, reviews
@@ -21,9 +22,9 @@ def _deliveries(df: DataFrame, column: str, cutoffs: tuple[str, ...]) -> list[Da
     for lo, hi in zip(bounds, bounds[1:]):
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (F.col(column) >= F.lit(lo).cast("timestamp"))
+            cond = cond & ~before(column, lo)
         if hi is not None:
-            cond = cond & (F.col(column) < F.lit(hi).cast("timestamp"))
+            cond = cond & before(column, hi)
         parts.append(df.where(cond))
     return parts
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.ids import strip_id
 from revlens.functions.predicates import contains_ci, is_rating, rating_or_null, usable_user
+from revlens.functions.time import utc_year
 from revlens.operators.graph import connected_components
 from revlens.operators.joins import lookup_join
 from revlens.operators.ranking import top_n_per_group
@@ -104,7 +105,7 @@ def category_rating_trend(businesses: DataFrame, reviews: DataFrame) -> DataFram
     per_year = (
         clean_ids(reviews)
         .where(is_rating("stars"))
-        .groupBy("business_id", F.year("created_at").alias("year"))
+        .groupBy("business_id", utc_year("created_at").alias("year"))
         .agg(F.count(value).alias("n"), F.sum(value).alias("s"))
     )
     joined = business_categories(businesses).join(per_year, "business_id")
@@ -306,7 +307,7 @@ def elite_reviewer_ratings(reviews: DataFrame, reviewers: DataFrame) -> DataFram
     """Ratings given in a reviewer's elite years against all other ratings."""
     kept = latest_reviews(reviews, ["user_id", "stars", "created_at"]).where(is_rating("stars"))
     joined = kept.join(reviewers.select("user_id", "elite_years"), "user_id")
-    elite = F.array_contains("elite_years", F.year("created_at"))
+    elite = F.array_contains("elite_years", utc_year("created_at"))
     return joined.groupBy(elite.alias("elite")).agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.avg(F.col("stars").cast("double")).alias("avg_stars"),

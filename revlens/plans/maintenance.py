@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.ids import strip_id
 from revlens.functions.predicates import rating_or_null
+from revlens.functions.time import utc_date
 from revlens.operators.aggregates import latest_per_key
 from revlens.operators.joins import measured_dimension
 from revlens.sources import versioned
@@ -117,7 +118,7 @@ def apply_daily_batches(
     latest = versioned.latest_version(spark, root)
     state = versioned.read(spark, latest, "state")
     applied = versioned.read(spark, latest, "applied")
-    dated = reviews.withColumn("batch_date", F.to_date("ingested_at"))
+    dated = reviews.withColumn("batch_date", utc_date("ingested_at"))
     pending = dated if applied is None else dated.join(applied, "batch_date", "left_anti")
     if through is not None:
         pending = pending.where(F.col("batch_date") <= F.lit(through).cast("date"))

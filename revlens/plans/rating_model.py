@@ -17,6 +17,7 @@ from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransfo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.functions.time import before
 from revlens.functions.words import SEPARATOR_RUN
 
 TRAIN_BEFORE = "2024-01-01"
@@ -34,9 +35,9 @@ def usable(reviews: DataFrame) -> DataFrame:
 
 def split_by_time(reviews: DataFrame, train_before: str = TRAIN_BEFORE) -> tuple[DataFrame, DataFrame]:
     """(training rows written before the cut, rows to score written on or after it)."""
-    cut = F.lit(train_before).cast("timestamp")
     rows = usable(reviews)
-    return rows.where(F.col("created_at") < cut), rows.where(F.col("created_at") >= cut)
+    older = before("created_at", train_before)
+    return rows.where(older), rows.where(~older)
 
 
 def featurizer() -> PipelineModel:

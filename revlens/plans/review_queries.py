@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from revlens.functions.ids import strip_id
 from revlens.functions.numbers import render_float32
 from revlens.functions.predicates import is_rating, rating_or_null, usable_user
+from revlens.functions.time import utc_month, utc_year
 from revlens.functions.words import has_word, words
 from revlens.operators.ranking import competition_rank, top_k
 from revlens.operators.sketches import approx_distinct, heavy_hitters
@@ -127,7 +128,7 @@ def rating_histogram(reviews: DataFrame) -> DataFrame:
 
 def monthly_review_counts(reviews: DataFrame) -> DataFrame:
     """Distinct reviews and rows written per UTC calendar month."""
-    month = F.trunc(F.to_date("created_at"), "month")
+    month = utc_month("created_at")
     return reviews.groupBy(month.alias("month")).agg(
         F.count_distinct("review_id").alias("n_reviews"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -136,7 +137,7 @@ def monthly_review_counts(reviews: DataFrame) -> DataFrame:
 
 def business_rating_trend(reviews: DataFrame) -> DataFrame:
     """Usable ratings and their mean per business per UTC year."""
-    stats = usable_stats(reviews, ["business_id", F.year("created_at").alias("year")])
+    stats = usable_stats(reviews, ["business_id", utc_year("created_at").alias("year")])
     return stats.select("business_id", "year", "n_rated", "avg_stars")
 
 
@@ -177,7 +178,7 @@ def business_monthly_trend(reviews: DataFrame, trailing_months: int = 3) -> Data
     ``trailing_n`` covers the month itself and the ``trailing_months - 1``
     calendar months before it.
     """
-    month = F.trunc(F.to_date("created_at"), "month")
+    month = utc_month("created_at")
     monthly = clean_ids(reviews).groupBy("business_id", month.alias("month")).agg(
         F.count(F.lit(1)).alias("n")
     )

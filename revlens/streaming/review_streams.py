@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.ids import strip_id
 from revlens.functions.predicates import usable_user
+from revlens.functions.time import utc_date
 from revlens.operators.joins import measured_dimension
 from revlens.plans.combined_queries import located_at
 from revlens.sources import versioned
@@ -192,7 +193,7 @@ def run_windowed_counts(
         .withWatermark("created_at", lateness)
         .groupBy(F.window("created_at", "1 day").alias("day"), "business_id")
         .agg(F.count(F.lit(1)).alias("n"))
-        .select("business_id", F.to_date(F.col("day.start")).alias("day"), "n")
+        .select("business_id", utc_date(F.col("day.start")).alias("day"), "n")
     )
     writer = counted.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", out_dir)
     return _run(writer.outputMode("append"), available_now)

@@ -75,3 +75,22 @@ def test_has_word(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(has_word("t", "service")).collect()]
     assert got == [True, True, False, True, None, True]
+
+
+def test_utc_parts_ignore_session_time_zone(spark):
+    import datetime as dt
+
+    from revlens.functions.time import before, utc_date, utc_month, utc_year
+
+    moment = dt.datetime(2020, 12, 31, 23, 30, tzinfo=dt.timezone.utc)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        df = spark.createDataFrame([(moment,)], "ts timestamp")
+        row = df.select(
+            utc_date("ts").alias("d"), utc_month("ts").alias("m"), utc_year("ts").alias("y"),
+            before("ts", "2021-01-01").alias("b"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert (row.d, row.m, row.y, row.b) == (dt.date(2020, 12, 31), dt.date(2020, 12, 1), 2020, True)
