@@ -1,9 +1,11 @@
-"""Command line: ``python -m revlens JOB DATA_DIR [--out DIR] [--show N] [--write DIR]``.
+"""Command line: ``python -m revlens JOB DATA_DIR [--out DIR] [--show N] [--write DIR] [--explain]``.
 
 Runs one job against the tables in DATA_DIR (a folder holding
 ``<table>.parquet``).  ``--write`` saves the result as Parquet; ``--show``
-prints the first rows.  Submit with ``spark-submit -m revlens ...`` or plain
-``python -m revlens`` for a local session.
+prints the first rows; ``--explain`` prints the formatted physical plan of the
+result instead of computing it (jobs that must write first still do).  Submit
+with ``spark-submit -m revlens ...`` or plain ``python -m revlens`` for a local
+session.
 """
 
 from __future__ import annotations
@@ -33,12 +35,16 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="folder for the job's own outputs (default: under spark.checkpoint.dir)")
     parser.add_argument("--write", help="save the result as Parquet in this new folder")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--explain", action="store_true", help="print the physical plan and stop")
     args = parser.parse_args(argv)
 
     spark = build_session()
     fn = jobs[args.job]
     kwargs = {"out_dir": args.out} if args.out and "out_dir" in inspect.signature(fn).parameters else {}
     result = fn(spark, args.data_dir, **kwargs)
+    if args.explain:
+        result.explain("formatted")
+        return
     if args.write:
         result.write.mode("errorifexists").parquet(args.write)
     if args.show:
