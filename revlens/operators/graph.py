@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.sources.workspace import checkpointed
+
 CHECKPOINT_EVERY = 1
 MAX_ROUNDS = 100
 
@@ -49,16 +51,15 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     ``edges`` has columns ``src`` and ``dst`` of one orderable type.  ``nodes``
     (column ``node``) adds isolated nodes, which are their own component.
     """
-    current = (
+    current = checkpointed(
         edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
         .where(F.col("src") != F.col("dst"))
         .distinct()
-        .checkpoint(eager=True)
     )
     for round_no in range(1, MAX_ROUNDS + 1):
         nxt = _small_star(_large_star(current))
         if round_no % CHECKPOINT_EVERY == 0:
-            nxt = nxt.checkpoint(eager=True)
+            nxt = checkpointed(nxt)
         current = nxt
         # Converged when every component is a star around its smallest node:
         # no node is both the smaller end of one edge and the larger end of another.

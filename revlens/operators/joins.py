@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revlens.sources.workspace import checkpointed
+
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 32
 
@@ -36,7 +38,7 @@ def _payload_bytes(df: DataFrame):
 
 def measured_dimension(dim: DataFrame, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> tuple[DataFrame, bool]:
     """(materialised dimension, whether it may be broadcast) after measuring its size."""
-    materialised = dim.checkpoint(eager=True)
+    materialised = checkpointed(dim)
     stats = materialised.agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum(_payload_bytes(materialised)), F.lit(0)).alias("bytes"),

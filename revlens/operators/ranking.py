@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.sources.workspace import checkpointed
+
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """First ``k`` rows in ``order`` (all rows if fewer); ties at the cut are not extended.
@@ -55,11 +57,7 @@ def competition_rank(
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     desc = F.desc(value)
     rng = "_range"
-    ranged = (
-        df.repartitionByRange(parts, desc)
-        .withColumn(rng, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    ranged = checkpointed(df.repartitionByRange(parts, desc).withColumn(rng, F.spark_partition_id()))
     sizes = sorted((r[rng], r["count"]) for r in ranged.groupBy(rng).count().collect())
     offsets: list = []
     running = 0

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -44,3 +44,14 @@ def ensure_checkpoint_dir(spark: SparkSession, root: str) -> None:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the shared root for one job run."""
     return f"{shared_root(spark)}/revlens/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised to the shared checkpoint folder, with its lineage cut.
+
+    Used where a result is read more than once, or where a long chain of
+    iterations would otherwise grow the plan without bound.  Survives the loss
+    of executors, unlike a local checkpoint or a cache.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
