@@ -229,6 +229,10 @@ def approx_median_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.approx_median_stars(businesses(spark, data_dir), reviews(spark, data_dir))
 
 
+def reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.reviewer_sessions(reviews(spark, data_dir))
+
+
 def co_review_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.co_review_components(reviews(spark, data_dir))
 

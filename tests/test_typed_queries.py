@@ -102,6 +102,7 @@ CASES = {
         False,
     ),
     "place_review_counts": (lambda b, r, u: C.place_review_counts(b, r), C.PLACE_REVIEW_COUNTS_SQL, False),
+    "reviewer_sessions": (lambda b, r, u: C.reviewer_sessions(r), C.REVIEWER_SESSIONS_SQL, False),
 }
 
 
