@@ -91,7 +91,7 @@ def top_rated(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | No
     """Best ``k`` means, written as ``business_id<TAB>avg_stars`` lines."""
     folder = out_folder(spark, "top_rated", out_dir)
     result = Q.top_rated(dump_lines(spark, data_dir), k)
-    write_tsv(result.coalesce(1), f"{folder}/top")
+    write_tsv(result.coalesce(1), f"{folder}/top")  # at most k rows: one ordered file
     return read_tsv(spark, f"{folder}/top", MEANS_SCHEMA).orderBy(F.desc("avg_stars"), "business_id")
 
 
@@ -115,7 +115,7 @@ def top_rated_details(
     means = versioned.read(spark, version)
     result = Q.top_rated_details(means, Q.known_dump_businesses(dump), k)
     text_dir = f"{folder}/top-{uuid.uuid4().hex[:12]}"
-    write_tsv(result.coalesce(1), text_dir)
+    write_tsv(result.coalesce(1), text_dir)  # at most k rows: one ordered file
     return read_tsv(spark, text_dir, DETAILS_SCHEMA, free_column=1)
 
 
