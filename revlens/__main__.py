@@ -3,8 +3,9 @@
 Runs one job against the tables in DATA_DIR (a folder holding
 ``<table>.parquet``).  ``--write`` saves the result as Parquet; ``--show``
 prints the first rows; ``--explain`` prints the formatted physical plan of the
-result instead of computing it (jobs that must write first still do).  Submit
-with ``spark-submit -m revlens ...`` or plain ``python -m revlens`` for a local
+result instead of computing it (jobs that must write first still do).  On a
+cluster, ship the package with ``spark-submit --py-files revlens.zip
+revlens/__main__.py JOB DATA_DIR ...``; ``python -m revlens`` starts a local
 session.
 """
 
