@@ -50,7 +50,35 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
 
     ``edges`` has columns ``src`` and ``dst`` of one orderable type.  ``nodes``
     (column ``node``) adds isolated nodes, which are their own component.
+
+    String nodes are first replaced by 64-bit hashes, so every round shuffles
+    pairs of longs instead of pairs of strings; the smallest string of each
+    component is restored at the end.  If two different nodes share a hash the
+    rounds run on the strings themselves.
     """
+    if dict(edges.dtypes).get("src") != "string":
+        return _components(edges, nodes)
+    names = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node")))
+    if nodes is not None:
+        names = names.union(nodes.select("node"))
+    coded = checkpointed(names.distinct().select("node", F.xxhash64("node").alias("code")))
+    if coded.select("code").distinct().count() != coded.count():
+        return _components(edges, nodes)
+    code_of = coded.select(F.col("node").alias("name"), "code")
+    hashed = (
+        edges.join(code_of.withColumnRenamed("name", "src"), "src")
+        .select(F.col("code").alias("src"), "dst")
+        .join(code_of.withColumnRenamed("name", "dst"), "dst")
+        .select("src", F.col("code").alias("dst"))
+    )
+    hashed_nodes = None if nodes is None else coded.select(F.col("code").alias("node"))
+    labels = _components(hashed, hashed_nodes)
+    named = labels.join(code_of, labels["node"] == code_of["code"]).select("name", "component")
+    smallest = named.groupBy("component").agg(F.min("name").alias("label"))
+    return named.join(smallest, "component").select(F.col("name").alias("node"), F.col("label").alias("component"))
+
+
+def _components(edges: DataFrame, nodes: DataFrame | None) -> DataFrame:
     current = checkpointed(
         edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
         .where(F.col("src") != F.col("dst"))

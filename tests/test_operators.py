@@ -101,3 +101,10 @@ def test_lookup_join_broadcasts_only_small_dimensions(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     shuffled = lookup_join(fact, dim, "k", max_bytes=10)
     assert shuffled.count() == joined.count()
+
+
+def test_connected_components_keeps_isolated_nodes(spark):
+    edges = spark.createDataFrame([("b", "a"), ("c", "b"), ("x", "y")], "src string, dst string")
+    nodes = spark.createDataFrame([("lonely",), ("a",)], "node string")
+    got = {r["node"]: r["component"] for r in connected_components(edges, nodes).collect()}
+    assert got == {"a": "a", "b": "a", "c": "a", "x": "x", "y": "x", "lonely": "lonely"}
