@@ -41,3 +41,16 @@ def test_matches_duckdb(spark, scale, name, build, sql, ordered):
     actual = rows_of(build(dump_lines(spark, folder)))
     expected = duck_rows(duck(folder), sql)
     assert_same_rows(actual, expected, ordered=ordered)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fields_join_back_to_the_line(spark, scale):
+    from pyspark.sql import functions as F
+
+    from .conftest import data_dir
+
+    dump = dump_lines(spark, data_dir(scale))
+    parsed = Q.parse_dump_fields(dump).join(dump, "line_id")
+    mismatches = parsed.where(F.array_join("fields", "::") != F.col("line")).count()
+    assert mismatches == 0
+    assert parsed.where(F.col("n_fields") > F.size("fields")).count() == 0
