@@ -10,9 +10,11 @@ from pyspark.sql import types as T
 
 from revlens.jobs._common import out_folder, write_figures
 from revlens.plans import dump_queries as Q
+from revlens.sources import dump as D
 from revlens.sources import versioned
 from revlens.sources.tables import dump_lines
 from revlens.sources.text import read_tsv, write_lines, write_tsv
+from revlens.sources.workspace import checkpointed
 
 COUNT_SCHEMA = T.StructType([T.StructField("type", T.StringType()), T.StructField("n", T.LongType())])
 MEANS_SCHEMA = T.StructType(
@@ -40,10 +42,10 @@ def parse_dump_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify every line and write the rejected ones, with their reason, to a quarantine table."""
     folder = out_folder(spark, "line_validation", out_dir)
-    dump = dump_lines(spark, data_dir)
-    _, quarantine = Q.ingest_records(dump)
-    quarantine.write.mode("errorifexists").parquet(f"{folder}/quarantine")
-    return Q.line_validation(dump)
+    classified = checkpointed(D.classify(dump_lines(spark, data_dir)).select("line_id", "line", "type", "reason"))
+    rejected = classified.where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
+    rejected.write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    return classified.select("line_id", "type", F.col("reason").isNull().alias("valid"), "reason")
 
 
 def _count_job(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None) -> DataFrame:
@@ -82,7 +84,8 @@ def businesses_by_address(
 ) -> DataFrame:
     """Ids of matching business lines, written one bare id per line in address order."""
     folder = out_folder(spark, "businesses_by_address", out_dir)
-    result = Q.businesses_by_address(dump_lines(spark, data_dir), needle)
+    # Sorted once: the checkpoint keeps the range-ordered partitions for both the file and the result.
+    result = checkpointed(Q.businesses_by_address(dump_lines(spark, data_dir), needle))
     write_lines(result, "business_id", f"{folder}/ids")
     return result
 

@@ -126,3 +126,14 @@ def test_co_review_components_brute_force(spark, scale):
     ).fetchall()
     got = {r[0]: r[1] for r in C.co_review_components(reviews(spark, folder)).collect()}
     assert got == union_find_components(pairs)
+
+
+def test_businesses_by_address_keeps_address_order(spark, tmp_path):
+    from revlens.plans import dump_queries as Q
+    from revlens.sources.tables import dump_lines
+
+    folder = str(tmp_path / "ids")
+    got = [r[0] for r in dump_jobs.businesses_by_address(spark, data_dir("sf0.01"), out_dir=folder).collect()]
+    expected = [r[0] for r in Q.businesses_by_address(dump_lines(spark, data_dir("sf0.01"))).collect()]
+    assert got == expected
+    assert text_of(f"{folder}/ids").splitlines() == expected
