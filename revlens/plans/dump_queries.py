@@ -216,7 +216,7 @@ SELECT line_id, f AS fields, CAST(n_fields AS INTEGER) AS n_fields FROM parsed
 """
 
 LINE_VALIDATION_SQL = "WITH " + PARSED_DUMP_CTE + r""",
-judged AS (
+classified AS (
   SELECT line_id,
          CASE WHEN n_fields >= 23 THEN f[23] END AS type,
          CASE WHEN line = '' THEN 'blank'
@@ -227,7 +227,7 @@ judged AS (
          END AS reason
   FROM parsed
 )
-SELECT line_id, type, reason IS NULL AS valid, reason FROM judged
+SELECT line_id, type, reason IS NULL AS valid, reason FROM classified
 """
 
 

@@ -9,7 +9,7 @@ from revlens.plans.dump_queries import RECORD_COLUMNS, ingest_rows
 
 
 def run_dump_ingest(stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Judge each arriving line alone and append it to its table.
+    """Check each arriving line on its own and append it to its table.
 
     The same per-line rules as the batch ingest produce one row per line
     tagged with its ``table`` (business, review, user or quarantine); the
