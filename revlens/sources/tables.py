@@ -80,9 +80,36 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+class SchemaMismatch(ValueError):
+    """A table lacks a column the jobs read, or holds it with another type."""
+
+
+def check_schema(df: DataFrame, name: str) -> DataFrame:
+    """Fail fast when ``df`` lacks a known column of table ``name`` or types it differently.
+
+    Extra columns are allowed.  Only metadata is inspected; nothing is read.
+    """
+    expected = SCHEMAS.get(name)
+    if expected is None:
+        return df
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    problems = []
+    for field in expected.fields:
+        if field.name not in actual:
+            problems.append(f"missing column {field.name}")
+        elif actual[field.name] != field.dataType:
+            problems.append(
+                f"column {field.name} is {actual[field.name].simpleString()}, "
+                f"expected {field.dataType.simpleString()}"
+            )
+    if problems:
+        raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table as a lazy DataFrame."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one table as a lazy DataFrame, after checking its schema."""
+    return check_schema(spark.read.parquet(table_path(data_dir, name)), name)
 
 
 def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,3 +62,14 @@ def test_versioned_write_once_and_commit(spark, tmp_path):
     assert versioned.latest_version(spark, root) == v1
     versioned.commit(spark, root, {"data": second})
     assert [r.x for r in versioned.read_latest(spark, root).collect()] == [2]
+
+
+def test_schema_check_names_the_problem(spark, tmp_path):
+    from revlens.sources.tables import SchemaMismatch, reviewers
+
+    folder = tmp_path / "data"
+    spark.createDataFrame([("u1", "x")], "user_id string, name string").write.parquet(
+        str(folder / "reviewers.parquet")
+    )
+    with pytest.raises(SchemaMismatch, match="missing column member_since"):
+        reviewers(spark, str(folder))
