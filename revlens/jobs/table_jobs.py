@@ -130,6 +130,10 @@ def late_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.late_reviews(reviews(spark, data_dir))
 
 
+def reviews_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.reviews_audit(reviews(spark, data_dir))
+
+
 def duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.duplicate_reviews(reviews(spark, data_dir))
 

@@ -203,6 +203,37 @@ def late_reviews(reviews: DataFrame, threshold_seconds: int = LATE_AFTER_SECONDS
     )
 
 
+def reviews_audit(reviews: DataFrame, threshold_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """One row of data-quality figures for the review table.
+
+    Rows; ratings that are null or NaN; reviews without a usable author or
+    without text; rows whose business id carries surrounding white space;
+    rows that arrived more than ``threshold_seconds`` after they were written;
+    distinct review ids and the ids delivered more than once.  The row figures
+    are summed per review id first, so one grouped pass also yields the id
+    figures.  Always one row.
+    """
+    delay_us = F.unix_micros("ingested_at") - F.unix_micros("created_at")
+    flags = {
+        "null_stars": F.col("stars").isNull(),
+        "nan_stars": F.isnan("stars"),
+        "unusable_users": ~usable_user("user_id"),
+        "missing_text": F.col("text").isNull(),
+        "padded_business_ids": F.col("business_id") != strip_id("business_id"),
+        "late_rows": delay_us > F.lit(threshold_seconds * 1_000_000),
+    }
+    per_id = reviews.groupBy("review_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count(F.when(cond, 1)).alias(name) for name, cond in flags.items()],
+    )
+    return per_id.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in flags],
+        F.count(F.lit(1)).alias("distinct_review_ids"),
+        F.count(F.when(F.col("rows") >= 2, 1)).alias("repeated_review_ids"),
+    )
+
+
 def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     """Review ids delivered in more than one row, with their delivery span."""
     return (
@@ -351,6 +382,20 @@ SELECT review_id, business_id, created_at, ingested_at,
 FROM reviews WHERE epoch_us(ingested_at) - epoch_us(created_at) > 86400000000
 """
 
+REVIEWS_AUDIT_SQL = f"""
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE stars IS NULL) AS null_stars,
+       count(*) FILTER (WHERE isnan(stars)) AS nan_stars,
+       count(*) FILTER (WHERE NOT ({USABLE_USER_SQL})) AS unusable_users,
+       count(*) FILTER (WHERE text IS NULL) AS missing_text,
+       count(*) FILTER (WHERE business_id <> {ID_SQL}) AS padded_business_ids,
+       count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(created_at) > 86400000000) AS late_rows,
+       (SELECT count(DISTINCT review_id) FROM reviews) AS distinct_review_ids,
+       (SELECT count(*) FROM (SELECT review_id FROM reviews GROUP BY review_id HAVING count(*) >= 2))
+         AS repeated_review_ids
+FROM reviews
+"""
+
 DUPLICATE_REVIEWS_SQL = """
 SELECT review_id, count(*) AS n_rows, count(DISTINCT ingested_at) AS n_versions,
        min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at

@@ -45,6 +45,7 @@ CASES = {
         False,
     ),
     "duplicate_reviews": (lambda b, r, u: R.duplicate_reviews(r), R.DUPLICATE_REVIEWS_SQL, False),
+    "reviews_audit": (lambda b, r, u: R.reviews_audit(r), R.REVIEWS_AUDIT_SQL, False),
     "dedup_reviews": (lambda b, r, u: R.dedup_reviews(r), R.DEDUP_REVIEWS_SQL, False),
     "repeat_reviewers": (lambda b, r, u: R.repeat_reviewers(r), R.REPEAT_REVIEWERS_SQL, False),
     "reviews_with_user": (lambda b, r, u: R.reviews_with_user(r), R.REVIEWS_WITH_USER_SQL, False),
