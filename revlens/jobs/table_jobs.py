@@ -46,6 +46,10 @@ def business_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.business_categories(businesses(spark, data_dir))
 
 
+def businesses_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.businesses_audit(businesses(spark, data_dir))
+
+
 def normalize_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.normalize_ids(businesses(spark, data_dir), reviews(spark, data_dir))
 

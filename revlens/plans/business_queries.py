@@ -90,6 +90,40 @@ def business_categories(businesses: DataFrame) -> DataFrame:
     )
 
 
+def businesses_audit(businesses: DataFrame) -> DataFrame:
+    """One row of data-quality figures for the business table.
+
+    Rows; exact repeat rows; distinct cleaned ids and those with more than
+    one distinct version; rows with a padded id; rows whose address is
+    ``NaN``; rows whose categories are null or ``NaN``; rows without a city.
+    Built as a chain of grouped aggregations -- per distinct row, per cleaned
+    id, then one global row -- so no business's rows meet in one task.
+    """
+    flags = {
+        "padded_ids": F.col("business_id") != strip_id("business_id"),
+        "unknown_addresses": ~known_text("full_address"),
+        "unknown_categories": ~known_text("categories"),
+        "missing_cities": F.col("city").isNull(),
+    }
+    per_row = businesses.groupBy(*businesses.columns).agg(
+        F.count(F.lit(1)).alias("copies"),
+        *[F.count(F.when(cond, 1)).alias(name) for name, cond in flags.items()],
+    )
+    per_id = per_row.groupBy(strip_id("business_id").alias("id")).agg(
+        F.sum("copies").alias("rows"),
+        F.sum(F.col("copies") - 1).alias("repeat_rows"),
+        F.count(F.lit(1)).alias("versions"),
+        *[F.sum(name).alias(name) for name in flags],
+    )
+    return per_id.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.sum("repeat_rows"), F.lit(0)).cast("long").alias("repeat_rows"),
+        F.count(F.lit(1)).alias("distinct_ids"),
+        F.count(F.when(F.col("versions") >= 2, 1)).alias("ids_with_versions"),
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name in flags],
+    )
+
+
 def normalize_ids(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every distinct raw business id of either table with its cleaned form."""
     raw = (
@@ -155,6 +189,22 @@ cats AS (
 
 BUSINESS_CATEGORIES_SQL = "WITH " + BUSINESS_CATEGORIES_CTE + "SELECT business_id, category FROM cats"
 
+BUSINESSES_AUDIT_SQL = f"""
+SELECT
+  (SELECT count(*) FROM businesses) AS rows,
+  (SELECT coalesce(sum(copies - 1), 0) FROM (SELECT count(*) AS copies FROM businesses
+     GROUP BY business_id, name, full_address, city, state, categories, latitude, longitude, stars,
+              review_count, is_open, updated_at)) AS repeat_rows,
+  (SELECT count(DISTINCT {STRIP_SQL.format('business_id')}) FROM businesses) AS distinct_ids,
+  (SELECT count(*) FROM (
+     SELECT {STRIP_SQL.format('business_id')} AS id FROM (
+       SELECT DISTINCT * FROM businesses) GROUP BY 1 HAVING count(*) >= 2)) AS ids_with_versions,
+  (SELECT count(*) FROM businesses WHERE business_id <> {STRIP_SQL.format('business_id')}) AS padded_ids,
+  (SELECT count(*) FROM businesses WHERE full_address IS NULL OR full_address = 'NaN') AS unknown_addresses,
+  (SELECT count(*) FROM businesses WHERE categories IS NULL OR categories = 'NaN') AS unknown_categories,
+  (SELECT count(*) FROM businesses WHERE city IS NULL) AS missing_cities
+"""
+
 NORMALIZE_IDS_SQL = f"""
 SELECT raw_id, {STRIP_SQL.format('raw_id')} AS clean_id, raw_id <> {STRIP_SQL.format('raw_id')} AS padded
 FROM (SELECT business_id AS raw_id FROM businesses UNION SELECT business_id FROM reviews)
