@@ -62,7 +62,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     if nodes is not None:
         names = names.union(nodes.select("node"))
     coded = checkpointed(names.distinct().select("node", F.xxhash64("node").alias("code")))
-    if coded.select("code").distinct().count() != coded.count():
+    sizes = coded.agg(F.count(F.lit(1)).alias("nodes"), F.count_distinct("code").alias("codes")).first()
+    if sizes["codes"] != sizes["nodes"]:
         return _components(edges, nodes)
     code_of = coded.select(F.col("node").alias("name"), "code")
     hashed = (
