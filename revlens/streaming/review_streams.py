@@ -154,10 +154,7 @@ def run_dedup_reviews(stream: DataFrame, out_root: str, checkpoint: str, availab
         this_time = updated.agg(F.max("last_seen")).first()[0]
         previous = versioned.read_latest(spark, out_root, "batch_time")
         previous_time = previous.first()[0] if previous is not None else None
-        if this_time is not None and previous_time is not None and this_time <= previous_time:
-            new = updated.join(first_arrivals(spark, out_root).select("review_id"), "review_id", "left_anti")
-        else:
-            new = updated.where(F.col("first_seen") == F.col("last_seen"))
+        new = new_arrivals(updated, this_time, previous_time, lambda: first_arrivals(spark, out_root))
         rows = new.select("review_id", "first.business_id", "first.stars", "first.ingested_at")
         marker_time = this_time if this_time is not None else previous_time
         marker = spark.createDataFrame([(marker_time,)], "batch_time timestamp")
@@ -167,6 +164,19 @@ def run_dedup_reviews(stream: DataFrame, out_root: str, checkpoint: str, availab
     return _run(writer, available_now)
 
 
+def new_arrivals(updated: DataFrame, this_time, previous_time, published) -> DataFrame:
+    """Ids of a batch's aggregate output that arrived for the first time in that batch.
+
+    Normally an id is new when the first and the last batch time it was seen
+    in are equal (both are this batch's time).  If this batch's time does not
+    exceed the previous batch's, batch times cannot tell batches apart, and
+    the ids already published (``published()``) are removed instead.
+    """
+    if this_time is not None and previous_time is not None and this_time <= previous_time:
+        return updated.join(published().select("review_id"), "review_id", "left_anti")
+    return updated.where(F.col("first_seen") == F.col("last_seen"))
+
+
 def first_arrivals(spark: SparkSession, out_root: str) -> DataFrame:
     """Every first arrival published so far (the union of the committed batches)."""
     paths = [f"{path}/{versioned.DATA}" for _, path in versioned.committed_versions(spark, out_root)]

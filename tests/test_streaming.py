@@ -142,3 +142,16 @@ def test_dump_ingest_replay_writes_each_line_once(spark, folders):
     DS.run_dump_ingest(dump_stream(spark, folders["landing"]), folders["out"], folders["ckpt"])
     loaded = DS.ingested_tables(spark, folders["out"])
     assert loaded.count() == loaded.select("line_id").distinct().count() == len(rows)
+
+
+def test_new_arrivals_falls_back_when_batch_times_tie(spark):
+    # Made-up aggregate output of one batch: r1 was first seen in an earlier batch with the same time.
+    t = dt.datetime(2020, 1, 1)
+    updated = spark.createDataFrame(
+        [("r1", t, t), ("r2", t, t)], "review_id string, first_seen timestamp, last_seen timestamp"
+    )
+    published = spark.createDataFrame([("r1",)], "review_id string")
+    normal = {r.review_id for r in RS.new_arrivals(updated, t, t - dt.timedelta(seconds=1), lambda: published).collect()}
+    assert normal == {"r1", "r2"}
+    tied = {r.review_id for r in RS.new_arrivals(updated, t, t, lambda: published).collect()}
+    assert tied == {"r2"}
