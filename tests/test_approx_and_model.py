@@ -79,3 +79,10 @@ def test_rating_model_beats_baseline_and_is_deterministic(spark):
     again = M.star_rating_from_text(table)
     assert sorted(tuple(r) for r in first.collect()) == sorted(tuple(r) for r in again.collect())
     assert {r[0] for r in first.select("predicted").distinct().collect()} <= {1, 2, 3, 4, 5}
+
+
+def test_rating_model_needs_training_rows(spark):
+    from revlens.sources.tables import REVIEWS_SCHEMA
+
+    with pytest.raises(ValueError, match="no usable reviews"):
+        M.star_rating_from_text(spark.createDataFrame([], REVIEWS_SCHEMA))
