@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.jobs._common import out_folder, write_figures
+from revlens.operators.figures import counting_rows
 from revlens.plans import dump_queries as Q
 from revlens.sources import dump as D
 from revlens.sources import versioned
@@ -131,8 +132,7 @@ def reviews_by_location(
     job runs and recorded as the ``lines_read`` figure.
     """
     folder = out_folder(spark, "reviews_by_location", out_dir)
-    observation = Observation("reviews_by_location")
-    probe = dump_lines(spark, data_dir).observe(observation, F.count(F.lit(1)).alias("lines_read"))
+    probe, observation = counting_rows(dump_lines(spark, data_dir), "reviews_by_location", "lines_read")
     lookup_source = dump_lines(spark, data_dir)
     result = Q.reviews_by_location_split(probe, lookup_source, needle)
     write_tsv(result, f"{folder}/rows")
