@@ -88,17 +88,20 @@ def star_rating_from_text(reviews: DataFrame, train_before: str = TRAIN_BEFORE)
     return predict(train(training), scoring)
 
 
-def evaluate(predictions: DataFrame, reviews: DataFrame, train_before: str = TRAIN_BEFORE) -> dict:
-    """Exact-hit share and mean absolute error against the stars, and the same for the
-    most-common-training-label baseline."""
+def evaluate(reviews: DataFrame, train_before: str = TRAIN_BEFORE) -> dict:
+    """Train, score every held-out row, and compare with the most-common-label baseline.
+
+    Returns the exact-hit share and mean absolute error of the model and of
+    always predicting the most common training label, judged against stars.
+    """
     training, scoring = split_by_time(reviews, train_before)
     mode_row = training.groupBy("stars").count().orderBy(F.desc("count"), "stars").first()
     mode = int(mode_row["stars"]) if mode_row else 5
-    truth = scoring.select("review_id", F.col("stars").cast("int").alias("stars"))
-    # Rows sharing a review_id are repeats or versions; compare position-free by id and star.
-    pred = predictions.groupBy("review_id").agg(F.first("predicted").alias("predicted"))
-    joined = truth.join(pred, "review_id")
-    stats = joined.agg(
+    model = train(training)
+    scored = model.transform(scoring.select("text", "stars")).select(
+        F.col("stars").cast("int").alias("stars"), (F.col("prediction") + 1).cast("int").alias("predicted")
+    )
+    stats = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("predicted") == F.col("stars")).cast("double")).alias("hits"),
         F.avg(F.abs(F.col("predicted") - F.col("stars"))).alias("mae"),

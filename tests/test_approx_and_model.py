@@ -73,7 +73,7 @@ def test_approx_median_rank_error(spark, scale):
 def test_rating_model_beats_baseline_and_is_deterministic(spark):
     table = reviews(spark, data_dir("sf0.01"))
     first = M.star_rating_from_text(table)
-    stats = M.evaluate(first, table)
+    stats = M.evaluate(table)
     assert stats["hits"] >= stats["baseline_hits"]
     assert stats["mae"] <= stats["baseline_mae"]
     again = M.star_rating_from_text(table)
