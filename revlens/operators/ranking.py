@@ -54,7 +54,7 @@ def competition_rank(
     map lookup.  ``value`` must not be null.
     """
     spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or _shuffle_partitions(spark)
     desc = F.desc(value)
     rng = "_range"
     ranged = checkpointed(df.repartitionByRange(parts, desc).withColumn(rng, F.spark_partition_id()))
@@ -69,5 +69,10 @@ def competition_rank(
     return ranked_with(ranged, local + offset, rank_column).drop(rng)
 
 
+def _shuffle_partitions(spark) -> int:
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+
+
 def ranked_with(df: DataFrame, rank: Column, rank_column: str) -> DataFrame:
     return df.withColumn(rank_column, rank.cast("long"))
