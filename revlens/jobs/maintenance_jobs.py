@@ -1,71 +1,38 @@
-"""Jobs that maintain tables by merging deliveries into them."""
+"""Jobs that maintain tables by merging deliveries into them.
+
+Each job run is one merge: the delivery is read from the data folder and
+folded into the maintained table under ``out_dir``, which holds its committed
+versions.  Running a job again with the same delivery leaves the same table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revlens.jobs._common import out_folder
-from revlens.functions.time import before
 from revlens.plans import maintenance as M
 from revlens.sources import versioned
 from revlens.sources.tables import businesses, reviews
 
-# Delivery cut-offs used when a whole table is replayed as several deliveries.
-REPLAY_CUTOFFS = ("2013-01-01", "2020-01-01")
-
-
-def _deliveries(df: DataFrame, column: str, cutoffs: tuple[str, ...]) -> list[DataFrame]:
-    """Split a table into consecutive deliveries at the given times (together: every row)."""
-    bounds = [None, *cutoffs, None]
-    parts = []
-    for lo, hi in zip(bounds, bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & ~before(column, lo)
-        if hi is not None:
-            cond = cond & before(column, hi)
-        parts.append(df.where(cond))
-    return parts
-
 
 def dedup_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the reviews, delivered in ingestion-time slices, into a clean table keyed by review_id.
-
-    Each slice is merged as one delivery (a newer ingested_at replaces the
-    stored row) and committed as a new version; the last slice is then merged
-    a second time, as a rerun after a stop would, which leaves the same table.
-    """
+    """Merge the review rows into a clean table keyed by review_id (a newer ingested_at wins)."""
     root = out_folder(spark, "dedup_reviews", out_dir)
-    slices = _deliveries(reviews(spark, data_dir), "ingested_at", REPLAY_CUTOFFS)
-    for delivery in slices + slices[-1:]:
-        M.upsert(spark, root, delivery, M.merge_review_deliveries)
+    M.upsert(spark, root, reviews(spark, data_dir), M.merge_review_deliveries)
     return versioned.read_latest(spark, root).select(*M.REVIEW_COLUMNS)
 
 
 def upsert_current_businesses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge business rows as updates, in an order unrelated to time, into a current-business table."""
+    """Merge business rows as updates into a current-business table keyed by cleaned id."""
     root = out_folder(spark, "upsert_current_businesses", out_dir)
-    slices = _deliveries(businesses(spark, data_dir), "updated_at", REPLAY_CUTOFFS)
-    # Newest slice first, then the oldest, then the middle one, then a repeat.
-    order = [slices[-1], slices[0], *slices[1:-1], slices[0]]
-    for updates in order:
-        M.upsert(spark, root, updates, M.merge_business_updates)
-    current = versioned.read_latest(spark, root)
-    return current.select("business_id", *M.BUSINESS_COLUMNS)
+    M.upsert(spark, root, businesses(spark, data_dir), M.merge_business_updates)
+    return versioned.read_latest(spark, root).select("business_id", *M.BUSINESS_COLUMNS)
 
 
 def incremental_business_means(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, stops: tuple[str, ...] = REPLAY_CUTOFFS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, through: str | None = None
 ) -> DataFrame:
-    """Apply the daily review batches in date order across several runs, then once more.
-
-    Each run applies every pending day up to its stop date; the last run has
-    no stop.  A final repeated run finds nothing pending and changes nothing.
-    """
+    """Apply every not yet applied daily review batch up to ``through`` and return the sums."""
     root = out_folder(spark, "incremental_business_means", out_dir)
-    table = reviews(spark, data_dir)
-    for stop in [*stops, None, None]:
-        M.apply_daily_batches(spark, root, table, through=stop)
-    state = versioned.read_latest(spark, root, "state")
-    return M.business_means_view(state)
+    M.apply_daily_batches(spark, root, reviews(spark, data_dir), through=through)
+    return M.business_means_view(versioned.read_latest(spark, root, "state"))

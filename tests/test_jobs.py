@@ -137,3 +137,25 @@ def test_businesses_by_address_keeps_address_order(spark, tmp_path):
     expected = [r[0] for r in Q.businesses_by_address(dump_lines(spark, data_dir("sf0.01"))).collect()]
     assert got == expected
     assert text_of(f"{folder}/ids").splitlines() == expected
+
+
+def test_maintenance_jobs_are_idempotent(spark, tmp_path):
+    from revlens.jobs import maintenance_jobs
+    from revlens.plans import business_queries as B
+    from revlens.plans import review_queries as R
+    from revlens.sources.tables import businesses
+
+    folder = data_dir("odd")
+    for job, expected in [
+        (maintenance_jobs.dedup_reviews, R.dedup_reviews(reviews(spark, folder))),
+        (maintenance_jobs.upsert_current_businesses, B.current_businesses(businesses(spark, folder))),
+    ]:
+        out = str(tmp_path / job.__name__)
+        first = rows_of(job(spark, folder, out_dir=out))
+        again = rows_of(job(spark, folder, out_dir=out))
+        assert sorted(first, key=repr) == sorted(again, key=repr) == sorted(rows_of(expected), key=repr)
+    out = str(tmp_path / "sums")
+    maintenance_jobs.incremental_business_means(spark, folder, out_dir=out, through="2015-12-31")
+    result = rows_of(maintenance_jobs.incremental_business_means(spark, folder, out_dir=out))
+    expected = rows_of(R.usable_stats(reviews(spark, folder)).select("business_id", "n_rated", "sum_stars", "avg_stars"))
+    assert sorted(result, key=repr) == sorted(expected, key=repr)
