@@ -65,3 +65,16 @@ def test_results_do_not_depend_on_partitions(spark, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert_same_rows(results[0], results[1])
+
+
+def test_no_window_runs_in_a_single_partition(spark):
+    folder = data_dir("sf0.01")
+    dump = dump_lines(spark, folder)
+    b, r, u = businesses(spark, folder), reviews(spark, folder), reviewers(spark, folder)
+    plans = [build(dump) for _, build, _, _ in DUMP_CASES]
+    plans += [build(b, r, u) for build, _, _ in TYPED_CASES.values()]
+    for df in plans:
+        text = plan_text(df)
+        # A single-partition exchange is fine for merging one partial row per task,
+        # never as the input of a window.
+        assert not ("SinglePartition" in text and "Window" in text), text
