@@ -19,6 +19,7 @@ from revlens.session import build_session
 
 
 def available_jobs() -> dict:
+    """Every job of the job modules that takes (spark, data_dir), by name."""
     jobs = {}
     for module in (dump_jobs, table_jobs, maintenance_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -29,6 +30,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and show, save or explain its result."""
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="revlens", description=__doc__)
     parser.add_argument("job", choices=sorted(jobs))

@@ -20,4 +20,5 @@ def strip_id(c: str | Column) -> Column:
 
 
 def is_padded(c: str | Column) -> Column:
+    """True when the id carries characters up to U+0020 at either end."""
     return _col(c) != strip_id(c)

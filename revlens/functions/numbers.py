@@ -19,6 +19,7 @@ def _col(c: str | Column) -> Column:
 
 
 def reads_as_number(c: str | Column) -> Column:
+    """True for a plain decimal or the text `NaN`."""
     col = _col(c)
     return col.rlike(DECIMAL_PATTERN) | (col == F.lit(NAN_TEXT))
 

@@ -26,6 +26,7 @@ def utc_date(c: str | Column) -> Column:
 
 
 def utc_year(c: str | Column) -> Column:
+    """The UTC calendar year of a timestamp."""
     return F.year(utc_date(c))
 
 

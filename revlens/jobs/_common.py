@@ -13,6 +13,7 @@ log = logging.getLogger("revlens.jobs")
 
 
 def out_folder(spark: SparkSession, label: str, out_dir: str | None) -> str:
+    """The folder a job writes to: ``out_dir`` when given, else a fresh shared folder."""
     return out_dir.rstrip("/") if out_dir else fresh_dir(spark, label)
 
 

@@ -1,4 +1,8 @@
-"""Jobs over the raw ``::`` dump."""
+"""Jobs over the raw ``::`` dump.
+
+A job without its own docstring reads the dump and returns the plan of the
+same name in :mod:`revlens.plans.dump_queries`.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,9 @@
-"""Jobs over the typed business, review and reviewer tables."""
+"""Jobs over the typed business, review and reviewer tables.
+
+A job without its own docstring reads the tables it needs and returns the
+plan of the same name in :mod:`revlens.plans`, whose docstring says what it
+computes.
+"""
 
 from __future__ import annotations
 

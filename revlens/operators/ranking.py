@@ -75,4 +75,5 @@ def _shuffle_partitions(spark) -> int:
 
 
 def ranked_with(df: DataFrame, rank: Column, rank_column: str) -> DataFrame:
+    """Add the rank expression as a bigint column."""
     return df.withColumn(rank_column, rank.cast("long"))

@@ -136,6 +136,7 @@ def apply_daily_batches(
 
 
 def business_means_view(state: DataFrame) -> DataFrame:
+    """The stored per-business sums with their mean."""
     return state.select(
         "business_id",
         F.col("n_rated").cast("long").alias("n_rated"),

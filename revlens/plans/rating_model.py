@@ -82,6 +82,7 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def star_rating_from_text(reviews: DataFrame, train_before: str = TRAIN_BEFORE) -> DataFrame:
+    """Train on reviews written before ``train_before`` and predict whole stars for the newer ones."""
     training, scoring = split_by_time(reviews, train_before)
     if training.limit(1).count() == 0:
         raise ValueError(f"no usable reviews written before {train_before} to learn from")

@@ -17,6 +17,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at ``path``."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
 

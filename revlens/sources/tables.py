@@ -113,16 +113,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw dump, one row per line."""
     return read_table(spark, data_dir, DUMP_LINES)
 
 
 def businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business rows, one per version."""
     return read_table(spark, data_dir, BUSINESSES)
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows, one per delivery."""
     return read_table(spark, data_dir, REVIEWS)
 
 
 def reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewer profiles."""
     return read_table(spark, data_dir, REVIEWERS)

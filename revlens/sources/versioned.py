@@ -40,6 +40,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest committed version, or None."""
     versions = committed_versions(spark, root)
     return versions[-1][1] if versions else None
 
@@ -50,6 +51,7 @@ def read(spark: SparkSession, version: str | None, name: str = DATA) -> DataFram
 
 
 def read_latest(spark: SparkSession, root: str, name: str = DATA) -> DataFrame | None:
+    """Dataset ``name`` of the newest committed version, or None."""
     return read(spark, latest_version(spark, root), name)
 
 

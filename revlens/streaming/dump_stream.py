@@ -37,5 +37,6 @@ def ingested_tables(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def accepted_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The accepted lines the sink has committed, in the typed record layout."""
     loaded = ingested_tables(spark, out_dir)
     return loaded.where(F.col("table") != F.lit("quarantine")).select(*RECORD_COLUMNS)

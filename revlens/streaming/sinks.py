@@ -16,6 +16,7 @@ from revlens.sources import versioned
 
 
 def batch_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    """Whether ``batch_id`` already has a committed version under ``root``."""
     return any(number == batch_id + 1 for number, _ in versioned.committed_versions(spark, root))
 
 

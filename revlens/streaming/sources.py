@@ -16,8 +16,10 @@ def landing_stream(spark: SparkSession, landing_dir: str, schema, files_per_batc
 
 
 def review_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Stream of review rows landing in ``landing_dir``."""
     return landing_stream(spark, landing_dir, REVIEWS_SCHEMA, files_per_batch)
 
 
 def dump_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Stream of dump lines landing in ``landing_dir``."""
     return landing_stream(spark, landing_dir, DUMP_LINES_SCHEMA, files_per_batch)
