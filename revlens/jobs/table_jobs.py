@@ -51,6 +51,10 @@ def business_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.business_categories(businesses(spark, data_dir))
 
 
+def business_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.business_version_changes(businesses(spark, data_dir))
+
+
 def businesses_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.businesses_audit(businesses(spark, data_dir))
 

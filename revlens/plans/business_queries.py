@@ -8,7 +8,7 @@ latest version; jobs about rows keep every row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.categories import parse_categories
@@ -90,6 +90,35 @@ def business_categories(businesses: DataFrame) -> DataFrame:
     )
 
 
+def business_version_changes(businesses: DataFrame) -> DataFrame:
+    """For each later version of a business, which of address, categories, name and open flag changed.
+
+    Versions are the distinct rows of a cleaned id (copies under a padded id
+    collapse), in ``updated_at`` order; each version after the first is
+    compared with the one before it, null-safely.  The window runs per
+    business over its handful of versions.
+    """
+    tracked = ["full_address", "categories", "name", "is_open"]
+    versions = businesses.select(
+        strip_id("business_id").alias("business_id"), "updated_at", *tracked
+    ).distinct()
+    w = Window.partitionBy("business_id").orderBy("updated_at")
+    compared = versions.select(
+        "business_id",
+        F.col("updated_at").alias("changed_at"),
+        F.lag("updated_at").over(w).alias("previous_at"),
+        *[(~F.col(c).eqNullSafe(F.lag(c).over(w))).alias(f"{c}_changed") for c in tracked],
+    )
+    return compared.where(F.col("previous_at").isNotNull()).select(
+        "business_id",
+        "changed_at",
+        F.col("full_address_changed").alias("address_changed"),
+        "categories_changed",
+        "name_changed",
+        F.col("is_open_changed").alias("open_changed"),
+    )
+
+
 def businesses_audit(businesses: DataFrame) -> DataFrame:
     """One row of data-quality figures for the business table.
 
@@ -189,6 +218,24 @@ cats AS (
 
 BUSINESS_CATEGORIES_SQL = "WITH " + BUSINESS_CATEGORIES_CTE + "SELECT business_id, category FROM cats"
 
+BUSINESS_VERSION_CHANGES_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT {STRIP_SQL.format('business_id')} AS business_id, updated_at, full_address, categories, name, is_open
+  FROM businesses
+),
+c AS (
+  SELECT business_id, updated_at AS changed_at,
+         lag(updated_at) OVER w AS previous_at,
+         full_address IS DISTINCT FROM lag(full_address) OVER w AS address_changed,
+         categories IS DISTINCT FROM lag(categories) OVER w AS categories_changed,
+         name IS DISTINCT FROM lag(name) OVER w AS name_changed,
+         is_open IS DISTINCT FROM lag(is_open) OVER w AS open_changed
+  FROM v WINDOW w AS (PARTITION BY business_id ORDER BY updated_at)
+)
+SELECT business_id, changed_at, address_changed, categories_changed, name_changed, open_changed
+FROM c WHERE previous_at IS NOT NULL
+"""
+
 BUSINESSES_AUDIT_SQL = f"""
 SELECT
   (SELECT count(*) FROM businesses) AS rows,

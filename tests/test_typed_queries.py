@@ -25,6 +25,11 @@ CASES = {
     "business_categories": (lambda b, r, u: B.business_categories(b), B.BUSINESS_CATEGORIES_SQL, False),
     "normalize_ids": (lambda b, r, u: B.normalize_ids(b, r), B.NORMALIZE_IDS_SQL, False),
     "businesses_audit": (lambda b, r, u: B.businesses_audit(b), B.BUSINESSES_AUDIT_SQL, False),
+    "business_version_changes": (
+        lambda b, r, u: B.business_version_changes(b),
+        B.BUSINESS_VERSION_CHANGES_SQL,
+        False,
+    ),
     "tag_and_untag_rows": (lambda b, r, u: B.tag_and_untag_rows(b), B.TAG_AND_UNTAG_ROWS_SQL, False),
     "business_means": (lambda b, r, u: R.business_means(r), R.BUSINESS_MEANS_SQL, False),
     "export_review_counts": (lambda b, r, u: R.review_counts(r), R.EXPORT_REVIEW_COUNTS_SQL, False),
