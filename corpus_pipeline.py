@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import bpe, mixing, order_minhash, quality, toxicity
+from revlens.llm.near_texts import one_per_class
 from revlens.sources.workspace import fresh_dir
 
 
@@ -27,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each class of near-duplicates."""
-    return order_minhash.without_near_duplicates(docs)
+    return one_per_class(docs, order_minhash.near_duplicate_classes(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

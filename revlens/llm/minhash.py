@@ -14,12 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.llm.near_texts import text_classes
 from revlens.llm.words import SHINGLE_WORDS, chunks, shingle_hashes, word_hashes
-from revlens.sources.workspace import checkpointed
 
 HASHES = 128
-#: Values of a fingerprint in one band: two texts of similarity s share a given band with odds s**8.
-BAND_VALUES = 8
+#: Values of a fingerprint in one band: two texts of similarity s share a given band with odds s**4.
+BAND_VALUES = 4
 SIMILARITY = 0.8
 #: Documents dealt together when each is joined to the next, and most such groups.
 GROUP_ROWS = 2_000
@@ -61,6 +61,29 @@ def fingerprinted(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("fingerprint", fingerprint(F.col(text)))
 
 
+def bands(texts: list[str]) -> list[np.ndarray]:
+    """The bands of each text's fingerprint, one 64-bit number each; a text without words has none."""
+    values = fingerprints(texts)
+    rows = np.ascontiguousarray(values).view(">i8").astype(np.int64)
+    return [row if text.strip() else row[:0] for text, row in zip(texts, rows)]
+
+
+def jaccard(a: str, b: str) -> float:
+    """Exact similarity of two texts' shingle sets; 1 if both have none."""
+    shingles, bounds = shingle_hashes(*word_hashes([x.lower().encode("utf-8", "surrogatepass") for x in (a, b)]))
+    one, two = np.unique(shingles[: bounds[1]]), np.unique(shingles[bounds[1] :])
+    both = len(np.intersect1d(one, two, assume_unique=True))
+    return both / (len(one) + len(two) - both) if len(one) + len(two) else 1.0
+
+
+def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``text_key, class_id, keeper_key`` of every different text; see ``near_texts.text_classes``.
+
+    Texts that share a band are compared, and linked from ``similarity`` on.
+    """
+    return text_classes(docs, bands, lambda a, b: jaccard(a, b) >= similarity)
+
+
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``docs`` with ``next_<column>`` from the document that follows by ``doc_id``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import block_topk, bpe, html_text, licences, minhash, mixing, order_minhash, quality, toxicity
+from revlens.llm.near_texts import document_classes
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,4 +67,5 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near-duplicates of every document: ``doc_id, class_id``."""
-    return order_minhash.document_classes(_table(spark, data_dir, "documents"))
+    docs = _table(spark, data_dir, "documents")
+    return document_classes(docs, order_minhash.near_duplicate_classes(docs))
