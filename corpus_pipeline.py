@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    tokens = bpe.decoded(bpe.encoded(docs.select("doc_id", "lang", "source", "text")))
+    tokens = bpe.round_trip(docs.select("doc_id", "lang", "source", "text"))
     return tokens.select(
         "doc_id",
         "lang",

@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 VOCABULARY_FILE = "byte_bpe_50k.json"
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words a Python worker remembers between batches; when full it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 #: Words of several texts that are looked up together.
 CHUNK_WORDS = 100_000
+#: Texts whose ids a Python worker returns at once.
+SLICE_TEXTS = 256
 
 
 def default_vocabulary() -> str:
@@ -348,6 +350,13 @@ def share_lexicon(spark: SparkSession, vocabulary: str) -> str:
     return name
 
 
+def _slices(batches: Iterator[pd.Series]) -> Iterator[list[str | None]]:
+    """Texts a few at a time, so that a worker never holds the ids of a whole Arrow batch."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_TEXTS):
+            yield batch.iloc[start : start + SLICE_TEXTS].tolist()
+
+
 def encoded(docs: DataFrame, vocabulary: str | None = None, text: str = "text") -> DataFrame:
     """``docs`` with ``ids``, the token ids of each whole text (none for a null or empty one)."""
     vocabulary = vocabulary or default_vocabulary()
@@ -356,12 +365,27 @@ def encoded(docs: DataFrame, vocabulary: str | None = None, text: str = "text")
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = worker_codec(vocabulary, lexicon)
-        for batch in batches:
-            yield pd.Series(codec.encode(batch.tolist()), dtype=object)
+        for part in _slices(batches):
+            yield pd.Series(codec.encode(part), dtype=object)
 
     return docs.withColumn("ids", ids(F.col(text)))
 
 
+def round_trip(docs: DataFrame, vocabulary: str | None = None, text: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` as in ``encoded`` and ``decoded``, the text made from those ids."""
+    vocabulary = vocabulary or default_vocabulary()
+    lexicon = share_lexicon(docs.sparkSession, vocabulary)
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = worker_codec(vocabulary, lexicon)
+        for part in _slices(batches):
+            ids = codec.encode(part)
+            yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(x) for x in ids]})
+
+    return docs.withColumn("both", both(F.col(text))).select(*docs.columns, "both.*")
+
+
 def decoded(tokens: DataFrame, vocabulary: str | None = None, ids: str = "ids") -> DataFrame:
     """``tokens`` with ``decoded``, the text of each row's ids (empty for null)."""
     vocabulary = vocabulary or default_vocabulary()

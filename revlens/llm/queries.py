@@ -49,8 +49,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
-    tokens = bpe.encoded(_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "ids")
-    return bpe.token_digests(bpe.decoded(tokens)).drop("ids", "decoded")
+    tokens = bpe.round_trip(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return bpe.token_digests(tokens).drop("text", "ids", "decoded")
 
 
 def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
