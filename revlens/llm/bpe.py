@@ -191,8 +191,8 @@ class Lexicon:
         return self.outputs[self.output_bounds[rank] : self.output_bounds[rank + 1]]
 
 
-def write_lexicon(vocabulary: str, path: str) -> None:
-    """Compile the whole words of a vocabulary and save the arrays as one flat file."""
+def flat_lexicon(vocabulary: str) -> np.ndarray:
+    """Compile the whole words of a vocabulary into one flat array."""
     spec = json.loads(open(vocabulary, encoding="utf-8").read())
     merger = Merger(spec)
     as_byte = {s: b for b, s in enumerate(merger.to_symbols)}
@@ -211,14 +211,14 @@ def write_lexicon(vocabulary: str, path: str) -> None:
     arrays = {k: np.ascontiguousarray(v, dtype=np.int64) for k, v in compile_lexicon(words).items()}
     names = sorted(arrays)
     head = np.array([len(arrays[n]) for n in names], dtype=np.int64)
-    np.save(path, np.concatenate([head, *(arrays[n] for n in names)]))
+    return np.concatenate([head, *(arrays[n] for n in names)])
 
 
 LEXICON_ARRAYS = ("final", "labels", "output_bounds", "outputs", "root", "skipped", "targets")
 
 
 def read_lexicon(path: str) -> Lexicon:
-    """Memory-map a file of ``write_lexicon``."""
+    """Memory-map a saved ``flat_lexicon``."""
     flat = np.load(path, mmap_mode="r")
     n = len(LEXICON_ARRAYS)
     ends = n + np.cumsum(flat[:n])
@@ -337,15 +337,18 @@ def worker_codec(vocabulary: str, lexicon_file: str) -> Codec:
 
 
 def share_lexicon(spark: SparkSession, vocabulary: str) -> str:
-    """Compile the lexicon on the driver and let Spark copy it to each executor; returns its name.
+    """Compile the lexicon in a task and let Spark copy it to each executor; returns its name.
 
-    Its size follows the vocabulary, not the data.
+    Its size, about 2 MB, follows the vocabulary and not the data.
     """
     stamp = hashlib.sha256(open(vocabulary, "rb").read()).hexdigest()[:16]
     name = f"lexicon-{stamp}.npy"
     if not any(f.endswith(name) for f in spark.sparkContext.listFiles):
         path = os.path.join(os.path.realpath(tempfile.mkdtemp()), name)
-        write_lexicon(vocabulary, path)
+        compiled = spark.range(1).repartition(1).mapInPandas(
+            lambda _: iter([pd.DataFrame({"lexicon": [flat_lexicon(vocabulary).tobytes()]})]), "lexicon binary"
+        )
+        np.save(path, np.frombuffer(compiled.first()["lexicon"], dtype=np.int64))
         spark.sparkContext.addFile(path)
     return name
 

@@ -189,16 +189,15 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
     scored = checkpointed(narrow)
     reference = scored.where(F.col("good") & ~_for_counting(F.col("doc_id")) & F.col("log_perplexity").isNotNull())
-    quartiles = F.percentile("log_perplexity", F.array(F.lit(0.25), F.lit(0.75), F.lit(0.5)))
+    quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75, 0.5], 10_000)
     limits = (F.col("q")[1] + FENCE * (F.col("q")[1] - F.col("q")[0])).alias("log_limit"), F.col("q")[2].alias("middle")
     overall = reference.agg(quartiles.alias("q")).select(*limits).first()
-    # One row per language code; Spark broadcasts it if it is as small as it should be.
-    by_language = reference.groupBy("lang").agg(quartiles.alias("q")).select(F.col("lang").alias("of_lang"), *limits)
+    by_language = reference.groupBy("lang").agg(quartiles.alias("q")).select("lang", *limits)
     log_limit = F.coalesce("log_limit", F.lit(overall["log_limit"]).cast("double"), F.lit(float("inf")))
     middle = F.coalesce("middle", F.lit(overall["middle"]).cast("double"), F.lit(0.0))
     steadied = (F.col("log_perplexity") * F.col("n_chars") + middle * STEADYING_CHARS) / (F.col("n_chars") + STEADYING_CHARS)
     return (
-        scored.join(by_language, F.col("lang") == F.col("of_lang"), "left")
+        lookup_join(scored, by_language, "lang", "left")
         .select(
             "doc_id",
             "lang",

@@ -166,13 +166,23 @@ def train(docs: DataFrame, labels: DataFrame, prior: float | None = None) -> Tox
     sample = toxic.withColumn("is_toxic", F.lit(True)).union(
         first_by_hash(rest, MAX_UNLABELLED, 2).withColumn("is_toxic", F.lit(False))
     )
-    slots = F.pandas_udf(lambda s: pd.Series(_distinct_slots(s.tolist()), dtype=object), "array<int>")
-    # At most MAX_TOXIC + MAX_UNLABELLED ids are broadcast.
-    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    rows = chosen.select("is_toxic", slots("text").alias("slots")).toArrow()
-    flags = rows["is_toxic"].to_pylist()
-    found = [np.asarray(r.values, dtype=np.int64) for r in rows["slots"]]
-    return fit([s for f, s in zip(flags, found) if f], [s for f, s in zip(flags, found) if not f], prior)
+    @F.pandas_udf("array<int>")
+    def slots(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series(_distinct_slots(batch.tolist()), dtype=object)
+
+    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: dict[bool, list[np.ndarray]] = {True: [], False: []}
+        for batch in batches:
+            for flag, row in zip(batch["is_toxic"], batch["slots"]):
+                found[bool(flag)].append(row)
+        model = fit(found[True], found[False], prior)
+        yield pd.DataFrame({"slot": np.append(model.slots, -1), "weight": np.append(model.weights, model.bias)})
+
+    # At most MAX_TOXIC + MAX_UNLABELLED documents are broadcast by id and fitted in one task.
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("is_toxic", slots("text").alias("slots"))
+    rows = chosen.repartition(1).mapInPandas(fitted, "slot long, weight double").orderBy("slot").toPandas()
+    return ToxicityModel(rows["slot"].to_numpy()[1:], rows["weight"].to_numpy()[1:], float(rows["weight"].iloc[0]))
 
 
 def scored(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
