@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regular expressions: a separator run, and one word character.
+# Java regular expression of a separator run.
 SEPARATOR_RUN = r"[^\p{L}\p{N}]+"
-WORD_CHAR = r"[\p{L}\p{N}]"
 
 
 def _col(c: str | Column) -> Column:
@@ -20,12 +19,11 @@ def _col(c: str | Column) -> Column:
 
 def words(c: str | Column) -> Column:
     """Array of the lower-cased words of a text (empty strings removed)."""
-    parts = F.split(F.lower(_col(c)), SEPARATOR_RUN, -1)
-    return F.array_remove(parts, "")
+    # Lower-casing can add marks to a letter, so words are cut first.
+    parts = F.array_remove(F.split(_col(c), SEPARATOR_RUN, -1), "")
+    return F.transform(parts, F.lower)
 
 
 def has_word(c: str | Column, word: str) -> Column:
     """True when the text holds ``word`` as a whole word, ignoring case."""
-    literal = r"\Q" + word.lower().replace(r"\E", r"\E\\E\Q") + r"\E"
-    pattern = f"(?<!{WORD_CHAR}){literal}(?!{WORD_CHAR})"
-    return F.lower(_col(c)).rlike(pattern)
+    return F.array_contains(words(c), word.lower())

@@ -10,35 +10,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from revlens.jobs._common import out_folder, write_figures
 from revlens.operators.figures import counting_rows
 from revlens.plans import dump_queries as Q
 from revlens.sources import dump as D
 from revlens.sources import versioned
+from revlens.sources.fs import exists
 from revlens.sources.tables import dump_lines
-from revlens.sources.text import read_tsv, write_lines, write_tsv
+from revlens.sources.text import write_lines, write_tsv
 from revlens.sources.workspace import checkpointed
 
-COUNT_SCHEMA = T.StructType([T.StructField("type", T.StringType()), T.StructField("n", T.LongType())])
-MEANS_SCHEMA = T.StructType(
-    [T.StructField("business_id", T.StringType()), T.StructField("avg_stars", T.DoubleType())]
-)
-DETAILS_SCHEMA = T.StructType(
-    [
-        T.StructField("business_id", T.StringType()),
-        T.StructField("full_address", T.StringType()),
-        T.StructField("categories", T.StringType()),
-        T.StructField("avg_stars", T.DoubleType()),
-    ]
-)
-LOCATION_SCHEMA = T.StructType(
-    [T.StructField("user_id", T.StringType()), T.StructField("text", T.StringType())]
-)
-
-INGEST_TABLES = ("business", "review", "user", "quarantine")
-
 
 def parse_dump_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.parse_dump_fields(dump_lines(spark, data_dir))
@@ -47,7 +29,9 @@ def parse_dump_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify every line and write the rejected ones, with their reason, to a quarantine table."""
     folder = out_folder(spark, "line_validation", out_dir)
-    classified = checkpointed(D.classify(dump_lines(spark, data_dir)).select("line_id", "line", "type", "reason"))
+    # The text of accepted lines is not kept.
+    rejected_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    classified = checkpointed(D.classify(dump_lines(spark, data_dir)).select("line_id", rejected_line, "type", "reason"))
     rejected = classified.where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
     rejected.write.mode("errorifexists").parquet(f"{folder}/quarantine")
     return classified.select("line_id", "type", F.col("reason").isNull().alias("valid"), "reason")
@@ -55,8 +39,9 @@ def line_validation(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def _count_job(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None) -> DataFrame:
     folder = out_folder(spark, f"{kind}_count", out_dir)
-    write_tsv(Q.kind_count(dump_lines(spark, data_dir), kind), f"{folder}/counts")
-    return read_tsv(spark, f"{folder}/counts", COUNT_SCHEMA)
+    result = checkpointed(Q.kind_count(dump_lines(spark, data_dir), kind))
+    write_tsv(result, f"{folder}/counts")
+    return result
 
 
 def review_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -98,9 +83,9 @@ def businesses_by_address(
 def top_rated(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
     """Best ``k`` means, written as ``business_id<TAB>avg_stars`` lines."""
     folder = out_folder(spark, "top_rated", out_dir)
-    result = Q.top_rated(dump_lines(spark, data_dir), k)
+    result = checkpointed(Q.top_rated(dump_lines(spark, data_dir), k))
     write_tsv(result.coalesce(1), f"{folder}/top")  # at most k rows: one ordered file
-    return read_tsv(spark, f"{folder}/top", MEANS_SCHEMA).orderBy(F.desc("avg_stars"), "business_id")
+    return result
 
 
 def business_address_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,10 +106,10 @@ def top_rated_details(
     dump = dump_lines(spark, data_dir)
     version, _ = versioned.write_once(spark, f"{folder}/means", {"data": Q.dump_means(dump, strip=True)})
     means = versioned.read(spark, version)
-    result = Q.top_rated_details(means, Q.known_dump_businesses(dump), k)
+    result = checkpointed(Q.top_rated_details(means, Q.known_dump_businesses(dump), k))
     text_dir = f"{folder}/top-{uuid.uuid4().hex[:12]}"
     write_tsv(result.coalesce(1), text_dir)  # at most k rows: one ordered file
-    return read_tsv(spark, text_dir, DETAILS_SCHEMA, free_column=1)
+    return result
 
 
 def reviews_by_location(
@@ -138,10 +123,10 @@ def reviews_by_location(
     folder = out_folder(spark, "reviews_by_location", out_dir)
     probe, observation = counting_rows(dump_lines(spark, data_dir), "reviews_by_location", "lines_read")
     lookup_source = dump_lines(spark, data_dir)
-    result = Q.reviews_by_location_split(probe, lookup_source, needle)
+    result = checkpointed(Q.reviews_by_location_split(probe, lookup_source, needle))
     write_tsv(result, f"{folder}/rows")
     write_figures(spark, f"{folder}/_figures", observation.get)
-    return read_tsv(spark, f"{folder}/rows", LOCATION_SCHEMA, free_column=1)
+    return result
 
 
 def ingest_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -155,11 +140,12 @@ def ingest_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     folder = out_folder(spark, "ingest_dump", out_dir)
     dump = dump_lines(spark, data_dir)
     rows = Q.ingest_rows(dump)
-    version, written = versioned.write_once(
+    version, _ = versioned.write_once(
         spark, f"{folder}/tables", {"data": rows}, partition_by={"data": ["table"]}
     )
     loaded = versioned.read(spark, version)
-    if written:
+    # A stop after the commit leaves a load without figures; the rerun adds them.
+    if not exists(spark, f"{version}/_figures"):
         counts = {r["table"]: r["n"] for r in loaded.groupBy("table").agg(F.count(F.lit(1)).alias("n")).collect()}
         accepted = sum(v for k, v in counts.items() if k != "quarantine")
         rejected = counts.get("quarantine", 0)

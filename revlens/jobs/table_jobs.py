@@ -18,6 +18,7 @@ from revlens.plans import review_queries as R
 from revlens.sources import versioned
 from revlens.sources.tables import businesses, reviewers, reviews
 from revlens.sources.text import read_tsv, write_tsv
+from revlens.sources.workspace import checkpointed
 
 COUNTS_SCHEMA = T.StructType(
     [T.StructField("business_id", T.StringType()), T.StructField("n", T.LongType())]
@@ -73,8 +74,9 @@ def tag_and_untag_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_review_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Review rows per business, written as ``business_id<TAB>n`` text lines (never overwriting)."""
     folder = out_folder(spark, "export_review_counts", out_dir)
-    write_tsv(R.review_counts(reviews(spark, data_dir)), f"{folder}/counts")
-    return read_tsv(spark, f"{folder}/counts", COUNTS_SCHEMA)
+    result = checkpointed(R.review_counts(reviews(spark, data_dir)))
+    write_tsv(result, f"{folder}/counts")
+    return result
 
 
 def reload_review_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.operators.joins import lookup_join
 from revlens.sources.workspace import checkpointed
 
 CHECKPOINT_EVERY = 1
@@ -25,9 +26,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     # For every node u: m = min(u, neighbours); link every neighbour v > u to m.
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     mins = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
+    # Joined after their own job: a join with an aggregation still to run never splits a hot node.
     return (
-        both.where(F.col("dst") > F.col("src"))
-        .join(mins, "src")
+        lookup_join(both.where(F.col("dst") > F.col("src")), mins, "src")
         .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
         .where(F.col("src") != F.col("dst"))
         .distinct()
@@ -39,8 +40,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     low = edges.select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     ).where(F.col("src") != F.col("dst"))
-    mins = low.groupBy("src").agg(F.min("dst").alias("m"))
-    relinked = low.join(mins, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    mins = checkpointed(low.groupBy("src").agg(F.min("dst").alias("m")))
+    relinked = lookup_join(low, mins, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     own = mins.select(F.col("src"), F.col("m").alias("dst"))
     return relinked.union(own).where(F.col("src") != F.col("dst")).distinct()
 
@@ -76,7 +77,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     labels = _components(hashed, hashed_nodes)
     named = labels.join(code_of, labels["node"] == code_of["code"]).select("name", "component")
     smallest = named.groupBy("component").agg(F.min("name").alias("label"))
-    return named.join(smallest, "component").select(F.col("name").alias("node"), F.col("label").alias("component"))
+    return lookup_join(named, smallest, "component").select(F.col("name").alias("node"), F.col("label").alias("component"))
 
 
 def _components(edges: DataFrame, nodes: DataFrame | None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.operators.joins import lookup_join
 from revlens.sources.workspace import checkpointed
 
 
@@ -45,28 +46,27 @@ def competition_rank(
 ) -> DataFrame:
     """Add ``1 + number of rows with a strictly better value`` (best = greatest, NaN first).
 
-    A global ``rank()`` window would pull every row into one task.  Instead the
-    rows are range-partitioned on the value -- equal values always land in the
-    same range -- and that layout is checkpointed to the shared checkpoint
-    folder, so every later pass sees the same ranges.  The rows per range (one
-    small row per range) give each range's offset; a window partitioned by
-    range computes the rank inside it, and the offset is added as a literal
-    map lookup.  ``value`` must not be null.
+    Rows are first counted per distinct value, so however many are tied they
+    are one row here.  A global window over the values would still pull them
+    into one task; instead they are range-partitioned and that layout is
+    checkpointed.  The rows per range (one small row per range) give each
+    range's offset, a window partitioned by range ranks inside it, and the
+    ranks are joined back by value.  ``value`` must not be null.
     """
-    spark = df.sparkSession
-    parts = num_partitions or _shuffle_partitions(spark)
-    desc = F.desc(value)
-    rng = "_range"
-    ranged = checkpointed(df.repartitionByRange(parts, desc).withColumn(rng, F.spark_partition_id()))
-    sizes = sorted((r[rng], r["count"]) for r in ranged.groupBy(rng).count().collect())
+    parts = num_partitions or _shuffle_partitions(df.sparkSession)
+    desc, rng, rows = F.desc(value), "_range", "_rows"
+    values = df.groupBy(value).agg(F.count(F.lit(1)).alias(rows))
+    ranged = checkpointed(values.repartitionByRange(parts, desc).withColumn(rng, F.spark_partition_id()))
+    sizes = sorted(tuple(r) for r in ranged.groupBy(rng).agg(F.sum(rows)).collect())
     offsets: list = []
-    running = 0
+    running = 1
     for range_id, size in sizes:
         offsets += [F.lit(range_id), F.lit(running)]
         running += size
-    offset = F.create_map(*offsets)[F.col(rng)] if offsets else F.lit(0)
-    local = F.rank().over(Window.partitionBy(rng).orderBy(desc))
-    return ranked_with(ranged, local + offset, rank_column).drop(rng)
+    offset = F.create_map(*offsets)[F.col(rng)] if offsets else F.lit(1)
+    better = Window.partitionBy(rng).orderBy(desc).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = ranked_with(ranged, offset + F.coalesce(F.sum(rows).over(better), F.lit(0)), rank_column)
+    return lookup_join(df, ranks.select(value, rank_column), value).select(*df.columns, rank_column)
 
 
 def _shuffle_partitions(spark) -> int:

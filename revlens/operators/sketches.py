@@ -1,6 +1,6 @@
 """Approximate aggregates with bounded memory per task.
 
-All three are Spark's own mergeable aggregates: each task builds a small
+Both are Spark's own mergeable aggregates: each task builds a small
 summary of its rows, summaries are shuffled and merged, and no task ever holds
 a whole group.
 """
@@ -12,34 +12,16 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct(
-    df: DataFrame, key: str | list[str], value: str, rsd: float = 0.01, alias: str = "approx_distinct"
+    df: DataFrame, key: str | list[str], value: str, precision: int = 12, alias: str = "approx_distinct"
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per key (relative std. deviation ``rsd``).
+    """HyperLogLog estimate of distinct ``value`` per key, with 2**``precision`` registers.
 
-    Small groups are counted exactly by the sketch's sparse form, so the
-    error bound holds for every group size; duplicates never raise it.
+    The sketch of a small group lists its values, so a handful is counted
+    exactly; large groups are off by about 1.6% (one standard deviation) at
+    the default precision.  Duplicates never raise the estimate.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias(alias))
-
-
-def approx_median(
-    df: DataFrame,
-    key: str | list[str],
-    value: str,
-    accuracy: int = 10_000,
-    alias: str = "median",
-) -> DataFrame:
-    """Greenwald-Khanna style ``percentile_approx`` at 0.5 per key, plus the exact count.
-
-    The returned value is one of the group's values whose rank is within
-    ``n / accuracy`` of the middle.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(
-        F.percentile_approx(value, 0.5, accuracy).alias(alias),
-        F.count(value).alias("n"),
-    )
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, precision)).alias(alias))
 
 
 def heavy_hitters(df: DataFrame, key: str | Column, share: float, alias: str = "n") -> DataFrame:

@@ -17,6 +17,7 @@ from revlens.functions.time import utc_date
 from revlens.operators.aggregates import latest_per_key
 from revlens.operators.joins import measured_dimension
 from revlens.sources import versioned
+from revlens.sources.workspace import checkpointed
 
 BUSINESS_COLUMNS = ["name", "full_address", "city", "categories", "stars", "is_open", "updated_at"]
 REVIEW_COLUMNS = [
@@ -92,12 +93,12 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame, merge) -> str:
     return versioned.commit(spark, root, {versioned.DATA: merge(stored, updates)})
 
 
-def rating_sums(reviews: DataFrame) -> DataFrame:
-    """Per cleaned id: usable ratings and their sum."""
+def rating_sums(reviews: DataFrame, *keys: str) -> DataFrame:
+    """Per cleaned id (and ``keys``): usable ratings and their sum."""
     value = rating_or_null("stars")
     return (
         reviews.where(value.isNotNull())
-        .groupBy(strip_id("business_id").alias("business_id"))
+        .groupBy(*keys, strip_id("business_id").alias("business_id"))
         .agg(F.count(value).alias("n_rated"), F.sum(value).alias("sum_stars"))
     )
 
@@ -105,39 +106,41 @@ def rating_sums(reviews: DataFrame) -> DataFrame:
 def apply_daily_batches(
     spark: SparkSession, root: str, reviews: DataFrame, through: str | None = None
 ) -> tuple[str | None, bool]:
-    """Merge every not yet applied daily batch (UTC date of ingested_at) up to ``through``.
-
-    The stored version holds the running ``state`` (per-id sums and counts)
-    and the ``applied`` ledger of batch dates.  Pending batches are found by an
-    anti-join with the ledger, so a batch is never applied twice, and are
-    folded into the state in one grouped merge -- sums and counts are
-    associative, so the result equals applying them one day at a time in date
-    order.  State and ledger are committed together.  Returns the version and
-    whether anything was applied.
+    """Bring the stored sums up to date with every daily batch (UTC date of ingested_at) up to ``through``.
+
+    The stored version holds the ``state``, one slice of per-id sums and counts
+    for each batch date, and the ``applied`` ledger of batch dates with their
+    number of rows.  A date whose number of rows differs from the ledger, such
+    as the day still filling up, has its slice computed afresh; all other slices
+    are kept.  Nothing is counted twice and no late row of a day is missed.
+    Returns the version and whether anything was applied.
     """
     latest = versioned.latest_version(spark, root)
     state = versioned.read(spark, latest, "state")
     applied = versioned.read(spark, latest, "applied")
     dated = reviews.withColumn("batch_date", utc_date("ingested_at"))
-    pending = dated if applied is None else dated.join(applied, "batch_date", "left_anti")
     if through is not None:
-        pending = pending.where(F.col("batch_date") <= F.lit(through).cast("date"))
-    new_dates = pending.select("batch_date").distinct()
-    if new_dates.limit(1).count() == 0:
+        dated = dated.where(F.col("batch_date") <= F.lit(through).cast("date"))
+    counts = dated.where(F.col("batch_date").isNotNull()).groupBy("batch_date").agg(F.count(F.lit(1)).alias("n_rows"))
+    changed = checkpointed(counts if applied is None else counts.join(applied, ["batch_date", "n_rows"], "left_anti"))
+    if changed.isEmpty():
         return latest, False
-    delta = rating_sums(pending)
-    merged = delta if state is None else state.select(delta.columns).unionByName(delta)
-    new_state = merged.groupBy("business_id").agg(
-        F.sum("n_rated").alias("n_rated"), F.sum("sum_stars").alias("sum_stars")
-    )
-    new_applied = new_dates if applied is None else applied.unionByName(new_dates)
-    version = versioned.commit(spark, root, {"state": new_state, "applied": new_applied})
+    # One row per day.
+    dates = F.broadcast(changed.select("batch_date"))
+    new_state = rating_sums(dated.join(dates, "batch_date", "left_semi"), "batch_date")
+    if state is not None:
+        new_state = state.join(dates, "batch_date", "left_anti").select(new_state.columns).unionByName(new_state)
+        changed = applied.join(dates, "batch_date", "left_anti").unionByName(changed)
+    version = versioned.commit(spark, root, {"state": new_state, "applied": changed})
     return version, True
 
 
-def business_means_view(state: DataFrame) -> DataFrame:
-    """The stored per-business sums with their mean."""
-    return state.select(
+def business_means_view(state: DataFrame, through: str | None = None) -> DataFrame:
+    """Per-business sums and mean over all stored batch dates, or those up to ``through``."""
+    if through is not None:
+        state = state.where(F.col("batch_date") <= F.lit(through).cast("date"))
+    sums = state.groupBy("business_id").agg(F.sum("n_rated").alias("n_rated"), F.sum("sum_stars").alias("sum_stars"))
+    return sums.select(
         "business_id",
         F.col("n_rated").cast("long").alias("n_rated"),
         F.col("sum_stars").cast("double").alias("sum_stars"),

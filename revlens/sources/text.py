@@ -44,15 +44,16 @@ def read_tsv(
 
     Values are not quoted, so at most one column may itself hold tabs: the
     ``free_column`` (by default the first) takes whatever the other,
-    tab-free columns leave.  Casts are strict, so a malformed number fails the
-    read instead of turning into null.
+    tab-free columns leave.  A line ends at a line feed only.  Lines of
+    another number of columns and malformed numbers fail the read.
     """
     groups = ["(.*)" if i == free_column else "([^\\t]*)" for i in range(len(schema.fields))]
     pattern = "(?s)^" + "\\t".join(groups) + "$"
-    lines = spark.read.text(path)
+    lines = spark.read.option("lineSep", "\n").text(path)
+    wrong = F.raise_error(F.concat(F.lit("not a line of this table: "), F.substring("value", 1, 80))).cast("string")
     return lines.select(
         *[
-            F.regexp_extract(F.col("value"), pattern, i + 1).cast(field.dataType).alias(field.name)
+            F.when(F.col("value").rlike(pattern), F.regexp_extract(F.col("value"), pattern, i + 1)).otherwise(wrong).cast(field.dataType).alias(field.name)
             for i, field in enumerate(schema.fields)
         ]
     )
