@@ -25,10 +25,11 @@ MAX_ROUNDS = 100
 def _large_star(edges: DataFrame) -> DataFrame:
     # For every node u: m = min(u, neighbours); link every neighbour v > u to m.
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    mins = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
-    # Joined after their own job: a join with an aggregation still to run never splits a hot node.
+    # Materialised first: Spark never splits a hot node's edges in a join with an unfinished aggregation.
+    mins = checkpointed(both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m")))
     return (
-        lookup_join(both.where(F.col("dst") > F.col("src")), mins, "src")
+        both.where(F.col("dst") > F.col("src"))
+        .join(mins, "src")
         .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
         .where(F.col("src") != F.col("dst"))
         .distinct()
@@ -41,7 +42,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     ).where(F.col("src") != F.col("dst"))
     mins = checkpointed(low.groupBy("src").agg(F.min("dst").alias("m")))
-    relinked = lookup_join(low, mins, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+    relinked = low.join(mins, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     own = mins.select(F.col("src"), F.col("m").alias("dst"))
     return relinked.union(own).where(F.col("src") != F.col("dst")).distinct()
 

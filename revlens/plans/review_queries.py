@@ -269,10 +269,10 @@ def reviews_with_user(reviews: DataFrame) -> DataFrame:
     return reviews.where(usable_user("user_id")).select("review_id", "user_id", "business_id")
 
 
-def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.03) -> DataFrame:
+def approx_distinct_reviewers(reviews: DataFrame) -> DataFrame:
     """HyperLogLog estimate of distinct reviewers per business."""
     used = clean_ids(reviews).where(usable_user("user_id"))
-    return approx_distinct(used, "business_id", "user_id", rsd, alias="approx_reviewers")
+    return approx_distinct(used, "business_id", "user_id", alias="approx_reviewers")
 
 
 def approx_heavy_businesses(reviews: DataFrame, share: float = 0.01) -> DataFrame:

@@ -86,3 +86,10 @@ def test_rating_model_needs_training_rows(spark):
 
     with pytest.raises(ValueError, match="no usable reviews"):
         M.star_rating_from_text(spark.createDataFrame([], REVIEWS_SCHEMA))
+
+
+def test_small_groups_are_counted_within_a_quarter(spark):
+    rows = spark.range(60_000).selectExpr("id div 3 AS k", "md5(string(id)) AS v")
+    from revlens.operators.sketches import approx_distinct
+
+    assert approx_distinct(rows, "k", "v").where("approx_distinct != 3").count() == 0

@@ -94,3 +94,12 @@ def test_utc_parts_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert (row.d, row.m, row.y, row.b) == (dt.date(2020, 12, 31), dt.date(2020, 12, 1), 2020, True)
+
+
+def test_a_letter_that_gains_a_mark_in_lower_case_stays_in_its_word(spark):
+    from revlens.functions.words import has_word, words
+
+    row = spark.createDataFrame([("İstanbul İservice Good",)], "t string").select(
+        words("t").alias("w"), has_word("t", "service").alias("s"), has_word("t", "good").alias("g")
+    ).first()
+    assert len(row.w) == 3 and not row.s and row.g

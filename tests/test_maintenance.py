@@ -51,3 +51,16 @@ def test_daily_batches_resume_without_double_counting(spark, odd, tmp_path):
     applied_dates = versioned.read_latest(spark, root, "applied")
     assert applied_dates.count() == applied_dates.distinct().count()
     assert applied_dates.where(applied_dates.batch_date > dt.date(2030, 1, 1)).count() == 0
+
+
+def test_rows_arriving_later_on_an_applied_day_are_counted(spark, tmp_path):
+    rows = [("b", 4.0, dt.datetime(2020, 5, 1, 8)), ("b", 2.0, dt.datetime(2020, 5, 1, 20)), ("b", 3.0, dt.datetime(2020, 5, 2, 1))]
+    table = spark.createDataFrame(rows, "business_id string, stars double, ingested_at timestamp")
+    root = str(tmp_path / "means")
+    for hour, n in (("2020-05-01 12:00", 1), ("2020-05-01 23:00", 2), ("2020-05-03", 3)):
+        _, applied = M.apply_daily_batches(spark, root, table.where(f"ingested_at < '{hour}'"))
+        assert applied
+        assert [r.n_rated for r in M.business_means_view(versioned.read_latest(spark, root, "state")).collect()] == [n]
+    state = versioned.read_latest(spark, root, "state")
+    assert [r.avg_stars for r in M.business_means_view(state, through="2020-05-01").collect()] == [3.0]
+    assert not M.apply_daily_batches(spark, root, table)[1]
