@@ -88,7 +88,8 @@ def _components(edges: DataFrame, nodes: DataFrame | None) -> DataFrame:
         .distinct()
     )
     for round_no in range(1, MAX_ROUNDS + 1):
-        nxt = _small_star(_large_star(current))
+        # The small star reads its edges twice.
+        nxt = _small_star(checkpointed(_large_star(current)))
         if round_no % CHECKPOINT_EVERY == 0:
             nxt = checkpointed(nxt)
         current = nxt
