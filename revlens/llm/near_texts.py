@@ -55,7 +55,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, bodies: DataFrame, test: Test) -> DataFrame:
-    """``src, dst`` of the pairs whose texts pass the test."""
+    """The ``pairs`` of nodes ``a`` and ``b`` whose texts pass the test."""
 
     @F.pandas_udf("boolean")
     def passed(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -63,8 +63,33 @@ def _verified(pairs: DataFrame, bodies: DataFrame, test: Test) -> DataFrame:
 
     one = bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     two = bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    both = pairs.select("a", "b").join(one, "a").join(two, "b")
-    return both.where(passed("text_a", "text_b")).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    return pairs.join(one, "a").join(two, "b").where(passed("text_a", "text_b")).select(*pairs.columns)
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """``node, root``: where the chain that starts with each node's link ends.
+
+    ``links`` gives every ``node`` one smaller node as its ``root``.  Each step
+    replaces it by that node's own root, so a chain halves with every step.
+    """
+    while True:
+        following = links.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        steps = links.join(following, "root", "left")
+        stepped = checkpointed(
+            steps.select("node", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
+        )
+        links = stepped.drop("moved")
+        if not stepped.agg(F.max("moved")).first()[0]:
+            return links
+
+
+def _class_of(texts: DataFrame, roots: DataFrame, bridges: DataFrame) -> DataFrame:
+    """``texts`` with ``class``: the root of each text, or the smallest root that bridges lead to."""
+    classed = texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    if bridges.isEmpty():
+        return classed.withColumnRenamed("root", "class")
+    merged = connected_components(bridges).select(F.col("node").alias("root"), "component")
+    return lookup_join(classed, merged, "root", "left").withColumn("class", F.coalesce("component", "root"))
 
 
 def text_classes(docs: DataFrame, sketcher: Sketcher, test: Test) -> DataFrame:
@@ -86,24 +111,21 @@ def text_classes(docs: DataFrame, sketcher: Sketcher, test: Test) -> DataFrame:
 
     # Each text first meets the one it shares most sketches with; other pairs
     # matter only where they would join two classes.
-    closest = pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
-    edges = checkpointed(_verified(closest, bodies, test))
-    classes = checkpointed(connected_components(edges))
-    class_of = classes.select(F.col("node").alias("a"), F.col("component").alias("class_a"))
-    rest = pairs.join(closest, ["a", "b"], "left_anti").join(class_of, "a", "left")
-    rest = rest.join(class_of.toDF("b", "class_b"), "b", "left")
-    rest = rest.where(~F.coalesce(F.col("class_a") == F.col("class_b"), F.lit(False)))
-    edges = checkpointed(edges.union(_verified(rest, bodies, test)))
-    classes = connected_components(edges)
-
-    named = checkpointed(
-        texts.drop("sketches").join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
-    )
+    closest = checkpointed(pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
+    roots = _roots(checkpointed(_verified(closest, bodies, test).toDF("node", "root")))
+    rest = pairs.join(closest, ["a", "b"], "left_anti")
+    for end in ("a", "b"):
+        rest = rest.join(roots.toDF(end, f"root_{end}"), end, "left")
+        rest = rest.withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
+    bridges = _verified(rest.where("root_a != root_b").drop("shared"), bodies, test)
+    bridges = checkpointed(bridges.select(F.col("root_a").alias("src"), F.col("root_b").alias("dst")).distinct())
+
+    named = checkpointed(_class_of(texts.drop("sketches"), roots, bridges))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     keepers = named.groupBy("class").agg(
         F.min("doc_id").alias("class_id"), F.min_by("text_key", order).alias("keeper_key")
     )
-    return named.select("text_key", "class").join(keepers, "class").select("text_key", "class_id", "keeper_key")
+    return lookup_join(named.select("text_key", "class"), keepers, "class").select("text_key", "class_id", "keeper_key")
 
 
 def document_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
