@@ -1,7 +1,9 @@
-"""Command line: ``python -m revlens JOB DATA_DIR [--out DIR] [--show N] [--write DIR] [--explain]``.
+"""Command line: ``python -m revlens JOB DATA_DIR [--needle TEXT] [--k N] [--lookup DIR] [--out DIR] [--show N] [--write DIR] [--explain]``.
 
 Runs one job against the tables in DATA_DIR (a folder holding
-``<table>.parquet``).  ``--write`` saves the result as Parquet; ``--show``
+``<table>.parquet``; jobs over the dump also take a folder of ``::`` text files).
+``--needle``, ``--k`` and ``--lookup`` set the search text, the number of rows and
+the dump that addresses are looked up in, for jobs that have them.  ``--write`` saves the result as Parquet; ``--show``
 prints the first rows; ``--explain`` prints the formatted physical plan of the
 result instead of computing it (jobs that must write first still do).  On a
 cluster, ship the package with ``spark-submit --py-files revlens.zip
@@ -36,14 +38,23 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("data_dir")
     parser.add_argument("--out", help="folder for the job's own outputs (default: under spark.checkpoint.dir)")
+    parser.add_argument("--needle", help="text to search for")
+    parser.add_argument("--k", type=int, help="number of best rows")
+    parser.add_argument("--lookup", help="dump that holds the businesses, if not DATA_DIR")
     parser.add_argument("--write", help="save the result as Parquet in this new folder")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--explain", action="store_true", help="print the physical plan and stop")
     args = parser.parse_args(argv)
 
-    spark = build_session()
     fn = jobs[args.job]
-    kwargs = {"out_dir": args.out} if args.out and "out_dir" in inspect.signature(fn).parameters else {}
+    given = {"out_dir": args.out, "needle": args.needle, "k": args.k, "lookup_dir": args.lookup}
+    kwargs = {name: value for name, value in given.items() if value is not None}
+    unknown = kwargs.keys() - inspect.signature(fn).parameters.keys() - {"out_dir"}
+    if unknown:
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
+    if "out_dir" not in inspect.signature(fn).parameters:
+        kwargs.pop("out_dir", None)
+    spark = build_session()
     result = fn(spark, args.data_dir, **kwargs)
     if args.explain:
         result.explain("formatted")

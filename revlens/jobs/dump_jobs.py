@@ -1,4 +1,4 @@
-"""Jobs over the raw ``::`` dump.
+"""Jobs over the raw ``::`` dump, given as a table or as text files.
 
 A job without its own docstring reads the dump and returns the plan of the
 same name in :mod:`revlens.plans.dump_queries`.
@@ -17,13 +17,12 @@ from revlens.plans import dump_queries as Q
 from revlens.sources import dump as D
 from revlens.sources import versioned
 from revlens.sources.fs import exists
-from revlens.sources.tables import dump_lines
 from revlens.sources.text import write_lines, write_tsv
 from revlens.sources.workspace import checkpointed
 
 
 def parse_dump_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.parse_dump_fields(dump_lines(spark, data_dir))
+    return Q.parse_dump_fields(D.read_dump(spark, data_dir))
 
 
 def line_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,7 +30,7 @@ def line_validation(spark: SparkSession, data_dir: str, out_dir: str | None = No
     folder = out_folder(spark, "line_validation", out_dir)
     # The text of accepted lines is not kept.
     rejected_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
-    classified = checkpointed(D.classify(dump_lines(spark, data_dir)).select("line_id", rejected_line, "type", "reason"))
+    classified = checkpointed(D.classify(D.read_dump(spark, data_dir)).select("line_id", rejected_line, "type", "reason"))
     rejected = classified.where(F.col("reason").isNotNull()).select("line_id", "line", "reason")
     rejected.write.mode("errorifexists").parquet(f"{folder}/quarantine")
     return classified.select("line_id", "type", F.col("reason").isNull().alias("valid"), "reason")
@@ -39,7 +38,7 @@ def line_validation(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def _count_job(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None) -> DataFrame:
     folder = out_folder(spark, f"{kind}_count", out_dir)
-    result = checkpointed(Q.kind_count(dump_lines(spark, data_dir), kind))
+    result = checkpointed(Q.kind_count(D.read_dump(spark, data_dir), kind))
     write_tsv(result, f"{folder}/counts")
     return result
 
@@ -58,15 +57,15 @@ def user_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.kind_counts(dump_lines(spark, data_dir))
+    return Q.kind_counts(D.read_dump(spark, data_dir))
 
 
 def kind_counts_ci(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.kind_counts_ci(dump_lines(spark, data_dir))
+    return Q.kind_counts_ci(D.read_dump(spark, data_dir))
 
 
 def dump_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.dump_line_audit(dump_lines(spark, data_dir))
+    return Q.dump_line_audit(D.read_dump(spark, data_dir))
 
 
 def businesses_by_address(
@@ -75,7 +74,7 @@ def businesses_by_address(
     """Ids of matching business lines, written one bare id per line in address order."""
     folder = out_folder(spark, "businesses_by_address", out_dir)
     # Sorted once: the checkpoint keeps the range-ordered partitions for both the file and the result.
-    result = checkpointed(Q.businesses_by_address(dump_lines(spark, data_dir), needle))
+    result = checkpointed(Q.businesses_by_address(D.read_dump(spark, data_dir), needle))
     write_lines(result, "business_id", f"{folder}/ids")
     return result
 
@@ -83,13 +82,13 @@ def businesses_by_address(
 def top_rated(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
     """Best ``k`` means, written as ``business_id<TAB>avg_stars`` lines."""
     folder = out_folder(spark, "top_rated", out_dir)
-    result = checkpointed(Q.top_rated(dump_lines(spark, data_dir), k))
+    result = checkpointed(Q.top_rated(D.read_dump(spark, data_dir), k))
     write_tsv(result.coalesce(1), f"{folder}/top")  # at most k rows: one ordered file
     return result
 
 
 def business_address_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.business_address_lookup(dump_lines(spark, data_dir))
+    return Q.business_address_lookup(D.read_dump(spark, data_dir))
 
 
 def top_rated_details(
@@ -103,7 +102,7 @@ def top_rated_details(
     own ``top-<run>`` folder.
     """
     folder = out_folder(spark, "top_rated_details", out_dir)
-    dump = dump_lines(spark, data_dir)
+    dump = D.read_dump(spark, data_dir)
     version, _ = versioned.write_once(spark, f"{folder}/means", {"data": Q.dump_means(dump, strip=True)})
     means = versioned.read(spark, version)
     result = checkpointed(Q.top_rated_details(means, Q.known_dump_businesses(dump), k))
@@ -113,16 +112,22 @@ def top_rated_details(
 
 
 def reviews_by_location(
-    spark: SparkSession, data_dir: str, needle: str = "stanford", out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    needle: str = "stanford",
+    out_dir: str | None = None,
+    lookup_dir: str | None = None,
 ) -> DataFrame:
     """User ids and texts for lines at ``needle``, written as ``user_id<TAB>text`` lines.
 
+    Addresses are looked up in the dump ``lookup_dir``, by default the same one.
+
     Every line read -- blank and rejected ones too -- is counted while the
     job runs and recorded as the ``lines_read`` figure.
     """
     folder = out_folder(spark, "reviews_by_location", out_dir)
-    probe, observation = counting_rows(dump_lines(spark, data_dir), "reviews_by_location", "lines_read")
-    lookup_source = dump_lines(spark, data_dir)
+    probe, observation = counting_rows(D.read_dump(spark, data_dir), "reviews_by_location", "lines_read")
+    lookup_source = D.read_dump(spark, lookup_dir or data_dir)
     result = checkpointed(Q.reviews_by_location_split(probe, lookup_source, needle))
     write_tsv(result, f"{folder}/rows")
     write_figures(spark, f"{folder}/_figures", observation.get)
@@ -138,7 +143,7 @@ def ingest_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     (lines read, accepted, rejected) are recorded next to the tables.
     """
     folder = out_folder(spark, "ingest_dump", out_dir)
-    dump = dump_lines(spark, data_dir)
+    dump = D.read_dump(spark, data_dir)
     rows = Q.ingest_rows(dump)
     version, _ = versioned.write_once(
         spark, f"{folder}/tables", {"data": rows}, partition_by={"data": ["table"]}

@@ -157,6 +157,14 @@ def repeat_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.repeat_reviewers(reviews(spark, data_dir))
 
 
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.reviewer_retention(reviews(spark, data_dir))
+
+
+def search_reviews(spark: SparkSession, data_dir: str, needle: str = "café service", k: int = 20) -> DataFrame:
+    return R.search_reviews(reviews(spark, data_dir), needle, k)
+
+
 def reviews_with_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.reviews_with_user(reviews(spark, data_dir))
 

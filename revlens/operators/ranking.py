@@ -69,6 +69,24 @@ def competition_rank(
     return lookup_join(df, ranks.select(value, rank_column), value).select(*df.columns, rank_column)
 
 
+def row_positions(df: DataFrame, column: str = "pos") -> DataFrame:
+    """Number the rows of an ordered, checkpointed result 1, 2, ... without moving them.
+
+    Row ids count up within a partition, so only the number of rows in the
+    partitions before it has to be added: one small row per partition.
+    """
+    row_id = F.monotonically_increasing_id()
+    placed = df.withColumn("_id", row_id).withColumn("_part", F.shiftright("_id", 33))
+    sizes = sorted(tuple(r) for r in placed.groupBy("_part").count().collect())
+    offsets, running = [], 1
+    for part, rows in sizes:
+        offsets += [F.lit(part), F.lit(running)]
+        running += rows
+    offset = F.create_map(*offsets)[F.col("_part")] if offsets else F.lit(1)
+    within = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.withColumn(column, (offset + within).cast("int")).drop("_id", "_part")
+
+
 def _shuffle_partitions(spark) -> int:
     setting = spark.conf.get("spark.sql.shuffle.partitions")
     return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism

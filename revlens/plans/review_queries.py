@@ -8,6 +8,8 @@ aggregation, so a hot key never gathers its raw rows in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from revlens.functions.time import utc_month, utc_year
 from revlens.functions.words import has_word, words
 from revlens.operators.ranking import competition_rank, top_k
 from revlens.operators.sketches import approx_distinct, heavy_hitters
+from revlens.sources.workspace import checkpointed
 
 LATE_AFTER_SECONDS = 86_400
 
@@ -264,6 +267,56 @@ def repeat_reviewers(reviews: DataFrame) -> DataFrame:
     )
 
 
+def reviewer_retention(reviews: DataFrame) -> DataFrame:
+    """Share of the reviewers who started in a year that still wrote in each later year.
+
+    One row per starting year and year since, up to the last year with reviews;
+    years in which nobody wrote are zero.
+    """
+    years = reviews.where(usable_user("user_id")).groupBy("user_id").agg(F.collect_set(utc_year("created_at")).alias("years"))
+    spans = years.select(F.array_min("years").alias("cohort_year"), F.explode("years").alias("year"))
+    active = checkpointed(
+        spans.groupBy("cohort_year", (F.col("year") - F.col("cohort_year")).alias("years_since")).agg(
+            F.count(F.lit(1)).alias("n_active")
+        )
+    )
+    last = active.agg(F.max(F.col("cohort_year") + F.col("years_since"))).first()[0]
+    cohorts = active.where("years_since = 0").select(
+        "cohort_year",
+        F.col("n_active").alias("n_reviewers"),
+        F.explode(F.sequence(F.lit(0), F.lit(last).cast("int") - F.col("cohort_year"))).alias("years_since"),
+    )
+    n_active = F.coalesce("n_active", F.lit(0))
+    return cohorts.join(active, ["cohort_year", "years_since"], "left").select(
+        "cohort_year", "years_since", "n_reviewers", n_active.alias("n_active"), (n_active / F.col("n_reviewers")).alias("retention")
+    )
+
+
+def search_reviews(reviews: DataFrame, query: str = "café service", k: int = 20) -> DataFrame:
+    """The ``k`` latest review versions that best match the words of ``query``, by BM25.
+
+    Only lengths and the counts of the query's words leave the pass over the
+    texts.  A word's weight grows with its rarity; repeats count less and less,
+    and long reviews need more of them.
+    """
+    terms = reviews.sparkSession.range(1).select(F.array_sort(F.array_distinct(words(F.lit(query))))).first()[0]
+    found = latest_reviews(reviews, ["business_id", "text"]).withColumn("words", words("text")).where(F.size("words") > 0)
+    counts = [(F.size("words") - F.size(F.array_remove("words", t))).alias(f"tf{i}") for i, t in enumerate(terms)]
+    counted = checkpointed(found.select("review_id", "business_id", F.size("words").alias("len"), *counts))
+    having = [F.count_if(F.col(f"tf{i}") > 0).alias(f"df{i}") for i in range(len(terms))]
+    totals = counted.agg(F.count(F.lit(1)).alias("n"), F.avg("len").alias("avg_len"), *having).first()
+    score = F.lit(0.0)
+    for i in range(len(terms)):
+        tf, df = F.col(f"tf{i}"), totals[f"df{i}"]
+        weight = math.log(1 + (totals["n"] - df + 0.5) / (df + 0.5)) * 2.2
+        score += F.lit(weight) * tf / (tf + 0.3 + 0.9 * F.col("len") / F.lit(totals["avg_len"]))
+    matches = counted.where(sum((F.col(f"tf{i}") for i in range(len(terms))), F.lit(0)) > 0)
+    best = top_k(matches.withColumn("score", F.round(score, 6)), [F.desc("score"), F.asc("review_id")], k)
+    # At most k rows are numbered.
+    rank = F.row_number().over(Window.orderBy(F.desc("score"), "review_id"))
+    return best.select(rank.alias("rank"), "review_id", "business_id", "score")
+
+
 def reviews_with_user(reviews: DataFrame) -> DataFrame:
     """Reviews naming a usable author."""
     return reviews.where(usable_user("user_id")).select("review_id", "user_id", "business_id")
@@ -431,3 +484,41 @@ SELECT business_id,
             ELSE CAST(CAST(avg_stars AS FLOAT) AS VARCHAR) || '.0' END AS avg_text
 FROM means
 """
+
+REVIEWER_RETENTION_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT user_id, year(created_at) AS y FROM reviews WHERE {USABLE_USER_SQL}
+),
+cohorts AS (SELECT user_id, min(y) AS cohort FROM active GROUP BY 1),
+grid AS (
+  SELECT cohort, count(*) AS n, unnest(range(0, (SELECT max(y) FROM active) - cohort + 1)) AS since
+  FROM cohorts GROUP BY cohort
+)
+SELECT CAST(g.cohort AS INTEGER) AS cohort_year, CAST(since AS INTEGER) AS years_since, g.n AS n_reviewers,
+       count(a.user_id) AS n_active, count(a.user_id) / g.n AS retention
+FROM grid g JOIN cohorts c ON c.cohort = g.cohort
+LEFT JOIN active a ON a.user_id = c.user_id AND a.y = g.cohort + g.since
+GROUP BY g.cohort, since, g.n
+"""
+
+SEARCH_REVIEWS_SQL = "WITH " + LATEST_REVIEWS_CTE + """,
+texts AS (
+  SELECT review_id, business_id,
+         list_transform(list_filter(regexp_split_to_array(text, '[^\\p{L}\\p{N}]+'), lambda x: x <> ''), lambda x: lower(x)) AS w
+  FROM kept WHERE text IS NOT NULL
+),
+filled AS (SELECT * FROM texts WHERE len(w) > 0),
+totals AS (SELECT count(*) AS n, avg(len(w)) AS avglen FROM filled),
+hits AS (
+  SELECT review_id, business_id, len(w) AS len, term, len(list_filter(w, lambda x: x = term)) AS tf
+  FROM filled, (SELECT unnest(['café', 'service']) AS term)
+),
+found AS (SELECT *, count(*) OVER (PARTITION BY term) AS df FROM hits WHERE tf > 0),
+scored AS (
+  SELECT review_id, business_id,
+         round(sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 0.3 + 0.9 * len / avglen)), 6) AS score
+  FROM found, totals GROUP BY 1, 2
+)
+SELECT row_number() OVER (ORDER BY score DESC, review_id) AS rank, review_id, business_id, score
+FROM scored ORDER BY rank LIMIT 20
+"""

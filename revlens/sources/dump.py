@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from revlens.functions.ids import strip_id
 from revlens.functions.numbers import DECIMAL_PATTERN, reads_as_number
+from revlens.sources.fs import list_names
+from revlens.sources.tables import dump_lines
 
 SEPARATOR = "::"
 READ_ORDER = "read_order"
@@ -56,10 +58,10 @@ def read_text_dump(spark: SparkSession, path: str) -> DataFrame:
     ``line_id`` is unique; ``read_order`` sorts lines in read order -- files
     by path, then split start, then position -- however the splits are
     packed into tasks.  Jobs where a later line wins order by ``read_order``
-    when it is present.
+    when it is present.  A line ends at a line feed only.
     """
     seq = F.monotonically_increasing_id()
-    return spark.read.text(path).select(
+    return spark.read.option("lineSep", "\n").text(path).select(
         seq.alias("line_id"),
         F.col("value").alias("line"),
         F.struct(
@@ -70,6 +72,13 @@ def read_text_dump(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_dump(spark: SparkSession, path: str) -> DataFrame:
+    """The dump of a data folder: its dump table, or raw text if it holds no Parquet tables."""
+    if any(name.endswith(".parquet") for name in list_names(spark, path)):
+        return dump_lines(spark, path)
+    return read_text_dump(spark, path)
+
+
 def split_fields(line: Column, sep: str = SEPARATOR) -> Column:
     """All fields of a line, left to right, empty ones (trailing too) kept."""
     return F.split(line, re.escape(sep), -1)

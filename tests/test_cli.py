@@ -16,3 +16,24 @@ def test_main_writes_result(spark, tmp_path):
     out = str(tmp_path / "result")
     main(["kind_counts", data_dir("odd"), "--write", out, "--show", "0"])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_text_folders_with_search_text_and_own_lookup(spark, tmp_path):
+    # Made-up dump lines: a review file and a separate business file.
+    def line(**at):
+        fields = {"text": 1, "business_id": 2, "full_address": 3, "user_id": 8, "stars": 20, "type": 22}
+        row = ["x"] * 24
+        for name, value in at.items():
+            row[fields[name]] = value
+        return "::".join(row)
+
+    (tmp_path / "reviews").mkdir()
+    (tmp_path / "businesses").mkdir()
+    lines = [line(type="review", business_id=b, user_id="u" + b, text="a\tb\r", stars=s) for b, s in (("1", "5"), ("2", "4"))]
+    (tmp_path / "reviews" / "a.csv").write_text("\n".join(lines) + "\n", newline="")
+    (tmp_path / "businesses" / "b.csv").write_text(line(type="business", business_id="2", full_address="12 Elm Road") + "\n")
+    out = str(tmp_path / "located")
+    main(["reviews_by_location", str(tmp_path / "reviews"), "--lookup", str(tmp_path / "businesses"), "--needle", "elm", "--write", out])
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [("u2", "a\tb\r")]
+    main(["top_rated", str(tmp_path / "reviews"), "--k", "1", "--write", str(tmp_path / "top")])
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "top")).collect()] == [("1", 5.0)]

@@ -54,6 +54,8 @@ CASES = {
     "reviews_audit": (lambda b, r, u: R.reviews_audit(r), R.REVIEWS_AUDIT_SQL, False),
     "dedup_reviews": (lambda b, r, u: R.dedup_reviews(r), R.DEDUP_REVIEWS_SQL, False),
     "repeat_reviewers": (lambda b, r, u: R.repeat_reviewers(r), R.REPEAT_REVIEWERS_SQL, False),
+    "reviewer_retention": (lambda b, r, u: R.reviewer_retention(r), R.REVIEWER_RETENTION_SQL, False),
+    "search_reviews": (lambda b, r, u: R.search_reviews(r), R.SEARCH_REVIEWS_SQL, True),
     "reviews_with_user": (lambda b, r, u: R.reviews_with_user(r), R.REVIEWS_WITH_USER_SQL, False),
     "reviews_with_business": (lambda b, r, u: C.reviews_with_business(r, b), C.REVIEWS_WITH_BUSINESS_SQL, False),
     "reviews_enriched_address": (
