@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from revlens.jobs._common import out_folder
 from revlens.plans import business_queries as B
 from revlens.plans import combined_queries as C
-from revlens.plans import rating_model
+from revlens.plans import fair_ratings, rating_model, recommendations, warehouse
 from revlens.plans import review_queries as R
 from revlens.sources import versioned
 from revlens.sources.tables import businesses, reviewers, reviews
@@ -264,7 +264,33 @@ def co_review_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.co_review_components(reviews(spark, data_dir))
 
 
-# Rating model ----------------------------------------------------------------
+def review_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write business versions, reviewers and reviews as three tables and return the reviews.
+
+    Each table is written once: a rerun with the same ``out_dir`` goes on where
+    a stopped run ended.
+    """
+    out = out_folder(spark, "review_warehouse", out_dir)
+    versions, _ = versioned.write_once(
+        spark, f"{out}/business_versions", {versioned.DATA: warehouse.business_versions(businesses(spark, data_dir))}
+    )
+    people, _ = versioned.write_once(spark, f"{out}/reviewers", {versioned.DATA: reviewers(spark, data_dir)})
+    facts = warehouse.review_facts(
+        reviews(spark, data_dir), versioned.read(spark, versions), versioned.read(spark, people)
+    )
+    written, _ = versioned.write_once(spark, f"{out}/reviews", {versioned.DATA: facts})
+    return versioned.read(spark, written)
+
+
+# Models of ratings and tastes --------------------------------------------------
+
+
+def reviewer_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fair_ratings.reviewer_adjusted_ratings(reviews(spark, data_dir))
+
+
+def recommend_businesses(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return recommendations.recommend_businesses(reviews(spark, data_dir), k)
 
 
 def star_rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,18 @@ processing-time trigger.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.ids import strip_id
-from revlens.functions.predicates import usable_user
+from revlens.functions.predicates import is_rating, usable_user
 from revlens.functions.time import utc_date
 from revlens.operators.joins import measured_dimension
 from revlens.plans.combined_queries import located_at
 from revlens.sources import versioned
+from revlens.sources.workspace import checkpointed
 from revlens.streaming.sinks import batch_committed, commit_batch, drain
 
 TOP_K = 10
@@ -121,9 +123,17 @@ def run_location_reviews(
 
 
 FIRST_ARRIVAL_COLUMNS = ["review_id", "business_id", "stars", "ingested_at"]
+FIRST_ARRIVALS = "review_id string, business_id string, stars float, ingested_at timestamp"
+ALERTS = "business_id string, review_id string, ingested_at timestamp, recent_avg double"
 
 
-def run_dedup_reviews(stream: DataFrame, out_root: str, checkpoint: str, available_now: bool = True):
+def run_dedup_reviews(
+    stream: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    derive: Callable[[DataFrame], dict[str, DataFrame]] = lambda arrivals: {},
+):
     """Pass each review id through once, at its first arrival; later repeats and versions are dropped.
 
     Seen ids live in the keyed state of a streaming aggregation (in the
@@ -133,7 +143,8 @@ def run_dedup_reviews(stream: DataFrame, out_root: str, checkpoint: str, availab
     both times equal that batch's time; its earliest row is then published.
     Each batch commits under its batch id, so a replayed batch publishes
     nothing twice.  Should two batches ever carry the same time, that batch
-    falls back to an anti-join with the ids already published.
+    falls back to an anti-join with the ids already published.  ``derive`` makes
+    further tables from a batch's first arrivals, committed together with them.
     """
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     firsts = stamped.groupBy("review_id").agg(
@@ -158,7 +169,7 @@ def run_dedup_reviews(stream: DataFrame, out_root: str, checkpoint: str, availab
         rows = new.select("review_id", "first.business_id", "first.stars", "first.ingested_at")
         marker_time = this_time if this_time is not None else previous_time
         marker = spark.createDataFrame([(marker_time,)], "batch_time timestamp")
-        commit_batch(spark, out_root, batch_id, {versioned.DATA: rows, "batch_time": marker})
+        commit_batch(spark, out_root, batch_id, {versioned.DATA: rows, "batch_time": marker, **derive(rows)})
 
     writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _run(writer, available_now)
@@ -177,12 +188,59 @@ def new_arrivals(updated: DataFrame, this_time, previous_time, published) -> Dat
     return updated.where(F.col("first_seen") == F.col("last_seen"))
 
 
+def _all_batches(spark: SparkSession, out_root: str, name: str, schema: str) -> DataFrame:
+    paths = [f"{path}/{name}" for _, path in versioned.committed_versions(spark, out_root)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def first_arrivals(spark: SparkSession, out_root: str) -> DataFrame:
     """Every first arrival published so far (the union of the committed batches)."""
-    paths = [f"{path}/{versioned.DATA}" for _, path in versioned.committed_versions(spark, out_root)]
-    if not paths:
-        return spark.createDataFrame([], "review_id string, business_id string, stars float, ingested_at timestamp")
-    return spark.read.parquet(*paths).select(*FIRST_ARRIVAL_COLUMNS)
+    return _all_batches(spark, out_root, versioned.DATA, FIRST_ARRIVALS)
+
+
+def rating_alerts(arrivals: DataFrame, recent: DataFrame | None, span: int, limit: float) -> tuple[DataFrame, DataFrame]:
+    """(alerts, new ``recent``) after a batch of first arrivals.
+
+    ``recent`` holds the last ``span`` ratings of every business before the
+    batch.  An alert marks a rating that takes the mean of the last ``span``
+    below ``limit`` when it was not below before, or was not there yet.
+    """
+    rated = _clean(arrivals).where(is_rating("stars")).select(*FIRST_ARRIVAL_COLUMNS, F.lit(True).alias("new"))
+    if recent is not None:
+        rated = rated.union(recent.select(*FIRST_ARRIVAL_COLUMNS, F.lit(False)))
+    in_order = Window.partitionBy("business_id").orderBy("ingested_at", "review_id")
+    last = in_order.rowsBetween(1 - span, 0)
+    mean = F.when(F.count(F.lit(1)).over(last) == span, F.avg(F.col("stars").cast("double")).over(last))
+    rows = rated.withColumn("recent_avg", mean)
+    # The rating ``span`` places on is missing for the last ``span`` ratings.
+    is_last = F.lead("review_id", span).over(in_order).isNull()
+    rows = checkpointed(rows.withColumn("before", F.lag("recent_avg").over(in_order)).withColumn("is_last", is_last))
+    fell = (F.col("recent_avg") < limit) & (F.col("before").isNull() | (F.col("before") >= limit))
+    alerts = rows.where(F.col("new") & fell).select("business_id", "review_id", "ingested_at", "recent_avg")
+    return alerts, rows.where("is_last").select(*FIRST_ARRIVAL_COLUMNS)
+
+
+def run_rating_alerts(
+    stream: DataFrame, out_root: str, checkpoint: str, span: int = 10, limit: float = 3.0, available_now: bool = True
+):
+    """Publish an alert whenever the mean of a business's last ``span`` ratings falls below ``limit``.
+
+    Works on first arrivals in the order of ``ingested_at``.  Between batches only the last
+    ratings of every business are carried along, committed together with the
+    batch's alerts, so a restart neither loses nor repeats one.
+    """
+
+    def derive(arrivals: DataFrame) -> dict[str, DataFrame]:
+        recent = versioned.read_latest(arrivals.sparkSession, out_root, "recent")
+        alerts, recent = rating_alerts(arrivals, recent, span, limit)
+        return {"alerts": alerts, "recent": recent}
+
+    return run_dedup_reviews(stream, out_root, checkpoint, available_now, derive)
+
+
+def published_alerts(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every alert raised so far."""
+    return _all_batches(spark, out_root, "alerts", ALERTS)
 
 
 def run_windowed_counts(

@@ -6,6 +6,7 @@ import pytest
 
 from revlens.plans import business_queries as B
 from revlens.plans import combined_queries as C
+from revlens.plans import recommendations, warehouse
 from revlens.plans import review_queries as R
 from revlens.sources.tables import businesses, reviewers, reviews
 
@@ -57,6 +58,16 @@ CASES = {
     "reviewer_retention": (lambda b, r, u: R.reviewer_retention(r), R.REVIEWER_RETENTION_SQL, False),
     "search_reviews": (lambda b, r, u: R.search_reviews(r), R.SEARCH_REVIEWS_SQL, True),
     "reviews_with_user": (lambda b, r, u: R.reviews_with_user(r), R.REVIEWS_WITH_USER_SQL, False),
+    "recommend_businesses": (
+        lambda b, r, u: recommendations.recommend_businesses(r),
+        recommendations.RECOMMEND_BUSINESSES_SQL,
+        False,
+    ),
+    "review_warehouse": (
+        lambda b, r, u: warehouse.review_facts(r, warehouse.business_versions(b), u),
+        warehouse.REVIEW_WAREHOUSE_SQL,
+        False,
+    ),
     "reviews_with_business": (lambda b, r, u: C.reviews_with_business(r, b), C.REVIEWS_WITH_BUSINESS_SQL, False),
     "reviews_enriched_address": (
         lambda b, r, u: C.reviews_enriched_address(r, b),
