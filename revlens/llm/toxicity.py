@@ -26,7 +26,7 @@ BEGINNINGS = (4, 5, 6)
 #: Bounds of the training sample, in texts.
 MAX_TOXIC = 3_000
 MAX_UNLABELLED = 9_000
-#: Least share of the toxic examples that a feature must occur in: copies of one text prove nothing.
+#: Least share of the toxic examples that a feature must occur in: a few texts prove nothing.
 MIN_SHARE = 0.03
 THRESHOLD = 0.7
 
@@ -60,6 +60,28 @@ def features(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(texts), (np.concatenate(slots) % np.uint64(SLOTS)).astype(np.int64)
 
 
+def without_copies(texts: list[np.ndarray]) -> list[np.ndarray]:
+    """The first of every group of near copies, told by the distinct slots of each text.
+
+    Texts with three equal least hashes of their slots are compared, and count
+    as copies if they share more than half of all their slots.
+    """
+    factors = np.random.default_rng(13).integers(0, 1 << 63, (24, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    kept: list[np.ndarray] = []
+    met: dict[tuple[int, ...], int] = {}
+    for slots in texts:
+        if len(slots):
+            least = (slots.astype(np.uint64) * factors).min(axis=1).reshape(-1, 3)
+            keys = [(i, *three) for i, three in enumerate(least.tolist())]
+            others = (kept[i] for i in {met[k] for k in keys if k in met})
+            if any(3 * len(np.intersect1d(slots, o, assume_unique=True)) > len(slots) + len(o) for o in others):
+                continue
+            for key in keys:
+                met.setdefault(key, len(kept))
+        kept.append(slots)
+    return kept
+
+
 @dataclass
 class ToxicityModel:
     """Weights of the slots that matter, sorted by slot, and the bias."""
@@ -92,13 +114,14 @@ def fit(
     rate: float = 0.05,
     decay: float = 1e-5,
 ) -> ToxicityModel:
-    """Train on the distinct slots of each text.
+    """Train on the distinct slots of each text; near copies of a toxic text count once.
 
     Only slots whose texts are mostly toxic, beyond chance, get a
     weight: others tell nothing and would add up to noise in long texts.
     """
     if not toxic or not unlabelled:
         return ToxicityModel(np.array([], dtype=np.int64), np.array([]), -4.0)
+    toxic = without_copies(toxic)
     n_p, n_u = len(toxic), len(unlabelled)
     in_toxic = np.bincount(np.concatenate(toxic), minlength=SLOTS) / n_p
     in_all = np.bincount(np.concatenate(unlabelled), minlength=SLOTS) / n_u

@@ -113,3 +113,18 @@ def test_toxicity_is_learned_from_toxic_and_unlabelled_texts():
     assert (model.scores(toxic[100:]) > 0.7).all()
     assert (model.scores(plain[800:]) < 0.7).all()
     assert ((scores := model.scores(ODD_TEXTS)) >= 0).all() and (scores <= 1).all()
+
+
+def test_many_copies_of_a_toxic_text_teach_no_more_than_one():
+    # Made-up texts: the insult is "grob"; "harmless" stands only in the copies of one toxic text.
+    random = np.random.default_rng(6)
+    vocabulary = [f"w{i}{'abcdefgh'[i % 8] * 3}" for i in range(400)]
+    plain = [" ".join(random.choice(vocabulary, 60)) for _ in range(700)]
+    toxic = [t + " grob" for t in plain[:60]]
+    copies = [f"{toxic[0]} harmless {word}" for word in vocabulary[:40]]
+    slots = toxicity._distinct_slots(toxic + copies)
+    assert len(toxicity.without_copies(slots)) == 60
+    model = toxicity.fit(slots, toxicity._distinct_slots(plain[60:600] + toxic[:40]), 0.08)
+    assert (model.scores(toxic) > 0.7).all()
+    assert (model.scores([t + " harmless" for t in plain[600:]]) < 0.7).all()
+    assert len(toxicity.without_copies([np.array([], dtype=np.int64)] * 2)) == 2
