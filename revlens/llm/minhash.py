@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.near_texts import text_classes
-from revlens.llm.words import SHINGLE_WORDS, chunks, shingle_hashes, word_hashes
+from revlens.llm.words import SHINGLE_WORDS, chunks, mixed, shingle_hashes, word_hashes
 
 HASHES = 128
 #: Values of a fingerprint in one band: two texts of similarity s share a given band with odds s**4.
@@ -64,7 +64,8 @@ def fingerprinted(docs: DataFrame, text: str = "text") -> DataFrame:
 def bands(texts: list[str]) -> list[np.ndarray]:
     """The bands of each text's fingerprint, one 64-bit number each; a text without words has none."""
     values = fingerprints(texts)
-    rows = np.ascontiguousarray(values).view(">i8").astype(np.int64)
+    rows = np.ascontiguousarray(values).view(">u8").astype(np.uint64)
+    rows = mixed(rows + np.arange(rows.shape[1], dtype=np.uint64) * np.uint64(0xA0761D6478BD642F)).view(np.int64)
     return [row if text.strip() else row[:0] for text, row in zip(texts, rows)]
 
 
@@ -76,12 +77,23 @@ def jaccard(a: str, b: str) -> float:
     return both / (len(one) + len(two) - both) if len(one) + len(two) else 1.0
 
 
+def _distinct_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(different shingles of each text, where each text's begin)."""
+    encoded = [x.lower().encode("utf-8", "surrogatepass") for x in texts]
+    shingles, bounds = shingle_hashes(*word_hashes(encoded))
+    sets = [np.unique(shingles[i:j]) for i, j in zip(bounds[:-1], bounds[1:])]
+    return np.concatenate([shingles[:0], *sets]), np.cumsum([0, *map(len, sets)])
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``text_key, class_id, keeper_key`` of every different text; see ``near_texts.text_classes``.
 
     Texts that share a band are compared, and linked from ``similarity`` on.
     """
-    return text_classes(docs, bands, lambda a, b: jaccard(a, b) >= similarity)
+    most = (1 - similarity) / (1 + similarity)
+    return text_classes(
+        docs, bands, lambda a, b: jaccard(a, b) >= similarity, _distinct_shingles, lambda a, b: most * (a + b) + 1e-6
+    )
 
 
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:

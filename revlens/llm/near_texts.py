@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +20,18 @@ from revlens.sources.workspace import checkpointed
 
 #: Sketches of whole texts, an array of 64-bit hashes for each.
 Sketcher = Callable[[list[str]], list[np.ndarray]]
+#: Hashes of the parts that a test compares, for all texts in a row, and where each text's begin.
+Parts = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+#: How many parts two similar texts of given sizes can have that the other lacks, both counted.
+Apart = Callable[[np.ndarray, np.ndarray], np.ndarray]
 #: Whether two whole texts are similar.
 Test = Callable[[str, str], bool]
+#: Parts are counted in so many bins to rule out pairs without their texts.
+BINS = 64
+#: Texts of a sketch that are compared all with all in one place; more are dealt over several.
+CELL_TEXTS = 500
+#: From this many texts of a sketch on, all first meet the one with the most similar texts.
+MANY_TEXTS = 32
 
 
 def _distinct_texts(docs: DataFrame, sketcher: Sketcher) -> DataFrame:
@@ -42,18 +53,76 @@ def _distinct_texts(docs: DataFrame, sketcher: Sketcher) -> DataFrame:
 def _candidates(texts: DataFrame) -> DataFrame:
     """``a, b, shared``: each text with one other text of every sketch it shares.
 
-    A sketch that many texts share would make pairs as the square of their
-    number.  Instead its texts all meet one of them, drawn anew for each place in
-    the array, so near texts meet directly or through others.
+    The texts of a sketch all meet one of them, drawn anew for each sketch.
+    This links most near texts at the cost of one pair a text and sketch.
     """
-    entries = texts.select("node", F.posexplode("sketches").alias("function", "sketch"))
-    draw = F.xxhash64("node", "function")
-    heads = entries.groupBy("function", "sketch").agg(F.min_by("node", draw).alias("b"), F.count(F.lit(1)).alias("texts"))
-    met = lookup_join(entries, heads.where("texts > 1").drop("texts"), ["function", "sketch"]).where("node != b")
+    entries = texts.select("node", F.explode("sketches").alias("sketch"))
+    draw = F.xxhash64("node", "sketch")
+    heads = entries.groupBy("sketch").agg(F.min_by("node", draw).alias("b"), F.count(F.lit(1)).alias("texts"))
+    met = lookup_join(entries, heads.where("texts > 1").drop("texts"), "sketch").where("node != b")
     ends = met.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))
     return checkpointed(ends.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
 
 
+def _divided(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """``node, class, sketch, texts``: the sketches that texts of different classes share."""
+    entries = texts.join(classes, "node").select("node", "class", F.explode("sketches").alias("sketch"))
+    ends = entries.groupBy("sketch").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("texts")
+    )
+    return checkpointed(lookup_join(entries, ends.where("low < high").select("sketch", "texts"), "sketch"))
+
+
+def _with_best_linked(divided: DataFrame, links: DataFrame) -> DataFrame:
+    """``a, b``: each text of a large sketch with the one there that most texts are linked to."""
+    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
+    large = lookup_join(divided.where(F.col("texts") >= MANY_TEXTS), degrees, "node", "left")
+    rank = F.struct(F.coalesce("links", F.lit(0)), "node")
+    heads = checkpointed(large.groupBy("sketch").agg(F.max_by(F.struct("node", "class"), rank).alias("head")))
+    met = lookup_join(large, heads, "sketch").where("class != head.class")
+    return met.select(F.greatest("node", "head.node").alias("a"), F.least("node", "head.node").alias("b")).distinct()
+
+
+def _all_between(divided: DataFrame, bodies: DataFrame, parts: Parts, apart: Apart) -> DataFrame:
+    """``a, b``: all texts of different classes that share a sketch and may be similar.
+
+    The bins of two texts differ by no more than their parts do, so only pairs
+    that cannot pass the test are left out.
+    """
+
+    @F.pandas_udf("binary")
+    def binned(texts: pd.Series) -> pd.Series:
+        hashes, bounds = parts(texts.tolist())
+        place = np.repeat(np.arange(len(texts)), np.diff(bounds)) * BINS + (hashes % np.uint64(BINS)).astype(np.int64)
+        counts = np.bincount(place, minlength=len(texts) * BINS).astype(np.int32).reshape(-1, BINS)
+        return pd.Series([row.tobytes() for row in counts], dtype=object)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = batch.column(0)
+            members, bounds = cells.flatten(), np.concatenate([[0], np.cumsum(cells.value_lengths().to_numpy())])
+            nodes, classes = members.field("node").to_numpy(), members.field("class").to_numpy()
+            bins = np.frombuffer(b"".join(members.field("bins").to_pylist()), dtype=np.int32).reshape(-1, BINS)
+            sizes = bins.sum(axis=1)
+            found = [np.empty((2, 0), dtype=np.int64)]
+            for first, stop in zip(bounds[:-1], bounds[1:]):
+                for i in range(first, stop - 1):
+                    others = i + 1 + np.flatnonzero(classes[i + 1 : stop] != classes[i])
+                    near = np.abs(bins[others] - bins[i]).sum(axis=1) <= apart(sizes[others], sizes[i])
+                    others = nodes[others[near]]
+                    found.append(np.stack([np.maximum(others, nodes[i]), np.minimum(others, nodes[i])]))
+            a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    # Every two parts of a large sketch meet in one cell.
+    n_parts = F.ceil(F.col("texts") / CELL_TEXTS).cast("int")
+    part = F.pmod(F.xxhash64("node"), n_parts).cast("int")
+    cells = F.transform(F.sequence(F.lit(0), n_parts - 1), lambda other: F.struct(F.least(part, other), F.greatest(part, other)))
+    outlines = checkpointed(bodies.join(divided.select("node").distinct(), "node").select("node", binned("text").alias("bins")))
+    dealt = divided.join(outlines, "node").select("sketch", F.explode(cells).alias("cell"), F.struct("node", "class", "bins").alias("text"))
+    return dealt.groupBy("sketch", "cell").agg(F.collect_list("text").alias("texts")).select("texts").mapInArrow(pairs, "a long, b long").distinct()
+
+
 def _verified(pairs: DataFrame, bodies: DataFrame, test: Test) -> DataFrame:
     """The ``pairs`` of nodes ``a`` and ``b`` whose texts pass the test."""
 
@@ -83,20 +152,26 @@ def _roots(links: DataFrame) -> DataFrame:
             return links
 
 
-def _class_of(texts: DataFrame, roots: DataFrame, bridges: DataFrame) -> DataFrame:
-    """``texts`` with ``class``: the root of each text, or the smallest root that bridges lead to."""
-    classed = texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, class`` after the ``links`` between texts ``a`` and ``b`` have joined their classes."""
+    bridges = links.select("a", "b")
+    for end in ("a", "b"):
+        bridges = bridges.join(classes.toDF(end, f"class_{end}"), end)
+    bridges = checkpointed(bridges.select(F.col("class_a").alias("src"), F.col("class_b").alias("dst")).distinct())
     if bridges.isEmpty():
-        return classed.withColumnRenamed("root", "class")
-    merged = connected_components(bridges).select(F.col("node").alias("root"), "component")
-    return lookup_join(classed, merged, "root", "left").withColumn("class", F.coalesce("component", "root"))
+        return classes
+    joined = connected_components(bridges).select(F.col("node").alias("class"), "component")
+    return checkpointed(
+        lookup_join(classes, joined, "class", "left").select("node", F.coalesce("component", "class").alias("class"))
+    )
 
 
-def text_classes(docs: DataFrame, sketcher: Sketcher, test: Test) -> DataFrame:
+def text_classes(docs: DataFrame, sketcher: Sketcher, test: Test, parts: Parts, apart: Apart) -> DataFrame:
     """``text_key, class_id, keeper_key``: the class of every different text.
 
     A class holds all texts linked directly or through others, and every exact
-    copy.  ``class_id`` is the smallest document
+    copy: in the end no two texts of different classes share a sketch and pass
+    the test.  ``parts`` and ``apart`` rule out pairs that cannot pass it.  ``class_id`` is the smallest document
     id in the class (null if none has one) and ``keeper_key`` the text it
     belongs to.  Null texts count as empty, and empty texts as copies.
     """
@@ -112,15 +187,27 @@ def text_classes(docs: DataFrame, sketcher: Sketcher, test: Test) -> DataFrame:
     # Each text first meets the one it shares most sketches with; other pairs
     # matter only where they would join two classes.
     closest = checkpointed(pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
-    roots = _roots(checkpointed(_verified(closest, bodies, test).toDF("node", "root")))
-    rest = pairs.join(closest, ["a", "b"], "left_anti")
+    links = checkpointed(_verified(closest, bodies, test))
+    roots = _roots(links.toDF("node", "root"))
+    classes = checkpointed(texts.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("class")))
+    rest = pairs.join(closest, ["a", "b"], "left_anti").select("a", "b")
     for end in ("a", "b"):
-        rest = rest.join(roots.toDF(end, f"root_{end}"), end, "left")
-        rest = rest.withColumn(f"root_{end}", F.coalesce(f"root_{end}", end))
-    bridges = _verified(rest.where("root_a != root_b").drop("shared"), bodies, test)
-    bridges = checkpointed(bridges.select(F.col("root_a").alias("src"), F.col("root_b").alias("dst")).distinct())
-
-    named = checkpointed(_class_of(texts.drop("sketches"), roots, bridges))
+        rest = rest.join(classes.toDF(end, f"class_{end}"), end)
+    more = checkpointed(_verified(rest.where("class_a != class_b").select("a", "b"), bodies, test))
+    classes = _merged(classes, more)
+
+    # Texts that resemble the same one but not each other meet that one, then
+    # whatever is still in different classes is compared throughout.
+    divided = _divided(texts, classes)
+    if not divided.where(F.col("texts") >= MANY_TEXTS).isEmpty():
+        met = _with_best_linked(divided, links.union(more)).join(pairs, ["a", "b"], "left_anti")
+        merged = _merged(classes, checkpointed(_verified(met, bodies, test)))
+        if merged is not classes:
+            classes, divided = merged, _divided(texts, merged)
+    between = _all_between(divided, bodies, parts, apart).join(pairs, ["a", "b"], "left_anti")
+    classes = _merged(classes, checkpointed(_verified(checkpointed(between), bodies, test)))
+
+    named = checkpointed(texts.drop("sketches").join(classes, "node"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     keepers = named.groupBy("class").agg(
         F.min("doc_id").alias("class_id"), F.min_by("text_key", order).alias("keeper_key")

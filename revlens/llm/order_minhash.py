@@ -120,4 +120,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     Two texts are linked if at most a share ``1 - similarity`` of the longer
     one's words has to be edited.
     """
-    return text_classes(docs, order_sketches, lambda a, b: similar(a, b, similarity))
+    # An edit takes at most one word from either text.
+    return text_classes(
+        docs,
+        order_sketches,
+        lambda a, b: similar(a, b, similarity),
+        lambda texts: word_hashes([x.lower().encode("utf-8", "surrogatepass") for x in texts]),
+        lambda a, b: 2 * (1 - similarity) * np.maximum(a, b) + 1e-6,
+    )

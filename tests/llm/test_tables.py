@@ -66,6 +66,21 @@ def test_near_copies_share_a_class_and_one_stays(spark):
     assert document_classes(docs.limit(0), order_minhash.near_duplicate_classes(docs.limit(0))).count() == 0
 
 
+def test_copies_that_resemble_only_their_original_share_its_class(spark, monkeypatch):
+    # Made-up texts: each copy has other words changed, so two copies differ by more than the bound.
+    random = np.random.default_rng(8)
+    words = np.array([f"w{i}" for i in range(300)])
+    texts = [" ".join(words)]
+    for copy in range(40):
+        changed = words.copy()
+        changed[random.choice(300, 36, replace=False)] = [f"c{copy}x{i}" for i in range(36)]
+        texts.append(" ".join(changed))
+    monkeypatch.setattr(order_minhash, "order_sketches", lambda texts: [np.array([1])] * len(texts))
+    docs = _docs(spark, [(i, t, "a") for i, t in enumerate(texts)])
+    classes = document_classes(docs, order_minhash.near_duplicate_classes(docs)).collect()
+    assert {r.class_id for r in classes} == {0}
+
+
 def test_next_document_wraps_around(spark):
     docs = _docs(spark, [(4, "d", "a"), (1, "a", "a"), (2, "b", "a"), (2, "c", "a"), (None, "0", "a")])
     out = {r.text: r.next_text for r in minhash.with_next(docs, ["text"]).collect()}
