@@ -97,6 +97,21 @@ def test_edit_distance_matches_the_full_table():
         assert order_minhash.edit_distance(a, b, most) == (true if true <= most else None)
 
 
+def test_texts_with_a_fifth_of_their_words_changed_share_a_sketch():
+    random = np.random.default_rng(9)
+    for size, least in ((5, 1), (9, 1), (10, 0.9), (40, 0.95), (300, 0.97)):
+        met = 0
+        for _ in range(200):
+            words = [f"w{i}" for i in random.integers(0, 10**6, size)]
+            changed = list(words)
+            for i in random.choice(size, size // 5, replace=False):
+                changed[i] = "changed"
+            one, two = order_minhash.order_sketches([" ".join(words), " ".join(changed)])
+            assert order_minhash.similar(" ".join(words), " ".join(changed))
+            met += bool(np.isin(one, two).any())
+        assert met >= least * 200
+
+
 def test_ngrams_end_at_each_character():
     grams = quality.ngrams(["ab", "", "c"])
     symbol = 1 << quality.SYMBOL_BITS
