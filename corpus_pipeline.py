@@ -32,17 +32,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, in an order that holds each source's share steady."""
-    return mixing.mixed(docs).select(*docs.columns)
+    """All documents with ``mix_slot`` and ``mix_place``, by which each source's share stays steady.
+
+    Files are not read back in the order of their names, so only these columns keep the order.
+    """
+    return mixing.mixed(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, and whether they decode to its text."""
-    tokens = bpe.round_trip(docs.select("doc_id", "lang", "source", "text"))
+    """Token ids of every document with its place in the mix, and whether they decode to its text."""
+    tokens = bpe.round_trip(docs.select("doc_id", "lang", "source", "text", "mix_slot", "mix_place"))
     return tokens.select(
         "doc_id",
         "lang",
         "source",
+        "mix_slot",
+        "mix_place",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"),

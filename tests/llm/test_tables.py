@@ -6,6 +6,7 @@ import json
 
 import numpy as np
 
+import corpus_pipeline
 from revlens.llm import block_topk, minhash, mixing, order_minhash, quality, tool_calls
 from revlens.llm.near_texts import document_classes, one_per_class
 
@@ -35,6 +36,14 @@ def test_mix_keeps_every_row_once(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0
 
 
+def test_tokens_keep_the_place_in_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline.bpe, "round_trip", lambda docs: docs.selectExpr("*", "array(1) ids", "text decoded"))
+    docs = _docs(spark, [(i, f"t{i}", "a" if i % 3 else "b") for i in range(60)])
+    tokens = corpus_pipeline.tokenize(spark, corpus_pipeline.mix_sources(spark, docs, ""), "")
+    placed = mixing.mixed(docs).select("doc_id", "mix_slot", "mix_place").collect()
+    assert sorted(tokens.select("doc_id", "mix_slot", "mix_place").collect()) == sorted(placed)
+
+
 def test_best_scores_match_brute_force(spark):
     random = np.random.default_rng(3)
     vectors = random.integers(-3, 4, (300, 4)).tolist()
