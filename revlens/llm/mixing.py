@@ -4,8 +4,7 @@ The documents of each source are cut into blocks.  With its target share w of
 all slots, the i-th block of a source (from 0) is released at slot floor(i / w)
 and due by slot ceil((i + 1) / w); taking the released block with the earliest
 deadline at every slot keeps each source within one block of its share at any
-point of the mix.  With whole-number shares this schedule repeats after as many
-slots as the shares add up to, so one period of it places any number of blocks.
+point of the mix, however long it is.  The schedule holds eight bytes a block.
 
 A source that runs out leaves its slots to the others in proportion to their
 weights.  Every document appears exactly once.
@@ -14,8 +13,8 @@ weights.  Every document appears exactly once.
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,74 +22,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_DOCS = 8
-#: Slots of one period, about: weights are rounded to this fraction.
-PERIOD = 1_000
+#: Shares are whole multiples of this fraction, too fine to add up to a block.
+RESOLUTION = 1 << 60
 #: Sources are named by whoever collects them; more than this is a mistake in the column.
 MAX_SOURCES = 1_000
 #: Documents numbered together, on average.
 PIECE_DOCS = 5_000
 
 
-def one_period(shares: list[int]) -> list[int]:
-    """The source that takes each of ``sum(shares)`` slots, earliest deadline first."""
-    total = sum(shares)
-    waiting = [(0, s, 0) for s, share in enumerate(shares) if share]  # release, source, block
-    heapq.heapify(waiting)
-    ready: list[tuple[int, int, int]] = []  # deadline, source, block
-    slots = []
-    for slot in range(total):
-        while waiting and waiting[0][0] <= slot:
-            _, s, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(i + 1) * total // shares[s]), s, i))
-        _, s, i = heapq.heappop(ready)
-        slots.append(s)
-        if i + 1 < shares[s]:
+def schedule(blocks: list[int], weights: list[float]) -> list[np.ndarray]:
+    """By source, the slots of its blocks in order: earliest deadline first, until all are placed."""
+    left, start = list(blocks), 0
+    slots = [array("q") for _ in blocks]
+    while live := [s for s, n in enumerate(left) if n]:
+        if len(live) == 1:
+            slots[live[0]].extend(range(start, start + left[live[0]]))
+            break
+        # If only sources of weight zero are left, they share equally.
+        given = [weights[s] for s in live] if any(weights[s] for s in live) else [1.0] * len(live)
+        shares = {s: max(round(w / sum(given) * RESOLUTION), 1) for s, w in zip(live, given) if w}
+        total = sum(shares.values())
+        waiting = [(0, s, 0) for s in shares]  # release, source, block
+        ready: list[tuple[int, int, int]] = []  # deadline, source, block
+        slot, ended = 0, False
+        while not ended:
+            while waiting and waiting[0][0] <= slot:
+                _, s, i = heapq.heappop(waiting)
+                heapq.heappush(ready, (-(-(i + 1) * total // shares[s]), s, i))
+            _, s, i = heapq.heappop(ready)
+            slots[s].append(start + slot)
+            left[s] -= 1
+            ended = not left[s]
             heapq.heappush(waiting, ((i + 1) * total // shares[s], s, i + 1))
-    return slots
-
-
-@dataclass
-class Phase:
-    """A stretch of the mix with a fixed set of sources."""
-
-    start: int  # first slot
-    period: int
-    first: np.ndarray  # by source: blocks placed before
-    places: list[np.ndarray]  # by source: its slots within a period
-
-
-class Schedule:
-    """Slots of the blocks of all sources, given how many each source has."""
-
-    def __init__(self, blocks: list[int], weights: list[float], period: int = PERIOD):
-        left, placed, start = np.array(blocks), np.zeros(len(blocks), dtype=np.int64), 0
-        self.phases: list[Phase] = []
-        while left.any():
-            live = np.where(left > 0, weights, 0.0)
-            if not live.any():  # only sources of weight zero are left
-                live = (left > 0).astype(float)
-            shares = np.where(live > 0, np.maximum(np.rint(live / live.sum() * period), 1), 0).astype(np.int64)
-            order = np.array(one_period(shares.tolist()))
-            places = [np.flatnonzero(order == s) for s in range(len(blocks))]
-            self.phases.append(Phase(start, len(order), placed.copy(), places))
-            # Until a source runs out; its last period may have empty slots, which close up.
-            periods = int(min(-(-left[s] // shares[s]) for s in np.flatnonzero(shares)))
-            taken = np.minimum(left, periods * shares)
-            left, placed, start = left - taken, placed + taken, start + periods * len(order)
-        self.slots = start
-
-    def slot(self, source: np.ndarray, block: np.ndarray) -> np.ndarray:
-        """Slot of each (source, block number)."""
-        out = np.zeros(len(source), dtype=np.int64)
-        for s in np.unique(source):
-            mine = np.flatnonzero(source == s)
-            firsts = [p.first[s] for p in self.phases]
-            at = np.searchsorted(firsts, block[mine], side="right") - 1
-            for k in np.unique(at):
-                phase, rows = self.phases[k], mine[at == k]
-                period, offset = np.divmod(block[rows] - phase.first[s], len(phase.places[s]))
-                out[rows] = phase.start + period * phase.period + phase.places[s][offset]
-        return out
+            slot += 1
+        start += slot
+    return [np.array(own, dtype=np.int64) for own in slots]
 
 
 def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None, block_docs: int = BLOCK_DOCS) -> DataFrame:
@@ -111,7 +77,8 @@ def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None, block_doc
         raise ValueError(f"more than {MAX_SOURCES} sources")
     codes = {row["name"]: i for i, row in enumerate(counts)}
     share = [row["count"] ** 0.5 if weights is None else weights.get(row["name"], 0.0) for row in counts]
-    schedule = Schedule([-(-row["count"] // block_docs) for row in counts], share)
+    blocks = [-(-row["count"] // block_docs) for row in counts]
+    slots = schedule(blocks, share)
 
     # Number each source's documents: within pieces of the hash range, then across pieces.
     bits = (sum(row["count"] for row in counts) // PIECE_DOCS).bit_length()
@@ -126,9 +93,12 @@ def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None, block_doc
     )
     within = Window.partitionBy("mix_source", "mix_piece").orderBy("mix_draw", "doc_id", "text")
 
+    all_slots = spark.sparkContext.broadcast(np.concatenate([np.empty(0, dtype=np.int64), *slots]))
+
     @F.pandas_udf("long")
     def slot_of(source: pd.Series, block: pd.Series) -> pd.Series:
-        return pd.Series(schedule.slot(source.map(codes).to_numpy(), block.to_numpy()))
+        starts = np.cumsum([0, *blocks])
+        return pd.Series(all_slots.value[starts[source.map(codes).to_numpy(dtype=np.int64)] + block.to_numpy()])
 
     numbered = (
         drawn.withColumn("mix_number", F.row_number().over(within) - 1)
@@ -139,7 +109,7 @@ def mixed(docs: DataFrame, weights: Mapping[str, float] | None = None, block_doc
         "mix_slot", slot_of("mix_source", F.floor(F.col("mix_number") / block_docs))
     ).withColumn("mix_place", (F.col("mix_number") % block_docs).cast("int"))
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    stretch = F.floor(F.col("mix_slot") * parts / max(schedule.slots, 1)).cast("int")
+    stretch = F.floor(F.col("mix_slot") * parts / max(sum(blocks), 1)).cast("int")
     return (
         placed.repartitionById(parts, stretch)
         .sortWithinPartitions("mix_slot", "mix_place")

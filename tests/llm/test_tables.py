@@ -17,12 +17,16 @@ def _docs(spark, rows):
     return spark.createDataFrame([(i, t, "en", s, None, "kept") for i, t, s in rows], SCHEMA)
 
 
-def test_every_prefix_of_a_period_is_within_a_block_of_its_share():
-    for shares in ([5, 3, 2], [1, 1, 1], [97, 2, 1], [7]):
-        slots = np.array(mixing.one_period(shares))
-        for s, share in enumerate(shares):
-            due = np.arange(1, len(slots) + 1) * share / sum(shares)
-            assert (np.abs(np.cumsum(slots == s) - due) < 1).all()
+def test_every_prefix_is_within_a_block_of_its_exact_share():
+    for weights in ([5, 3, 2], [1, 1, 1], [97, 2, 1], [7], [33.3**0.5, *(x**0.5 for x in range(1, 20))]):
+        blocks = [int(30_000 * w / sum(weights)) + 1 for w in weights]
+        slots = mixing.schedule(blocks, weights)
+        assert sorted(np.concatenate(slots)) == list(range(sum(blocks)))
+        steady = min(own[-1] for own in slots) + 1  # until a source runs out
+        assert steady > 20_000
+        for own, weight in zip(slots, weights):
+            due = np.arange(1, steady + 1) * weight / sum(weights)
+            assert (np.abs(np.cumsum(np.isin(np.arange(steady), own)) - due) < 1.001).all()
 
 
 def test_mix_keeps_every_row_once(spark):
