@@ -29,6 +29,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags whose content is never shown as text.
 HIDDEN = frozenset("head title script style template noscript textarea svg iframe object".split())
+#: Tags that can stand in a head; any other ends it, as does text.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Tags that a following tag of the same kind ends.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
@@ -63,7 +65,16 @@ class _Blocks(HTMLParser):
             self.blocks.append(Block(text, names, min(self.link_size / len(text), 1.0), main))
         self.text, self.link_size = [], 0
 
+    def end_head(self) -> None:
+        """End a head whose end tag was left out."""
+        if self.open and self.open[-1][0] == "head":
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" and any(t == "head" for t, *_ in self.open):
+            self.handle_endtag("head")
+        elif tag not in IN_HEAD:
+            self.end_head()
         if tag not in INLINE:
             self.finish()
         if tag in VOID:
@@ -89,6 +100,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.hidden and data.strip():
+            self.end_head()
         if not self.hidden:
             self.text.append(data)
             if self.links:

@@ -67,6 +67,9 @@ def test_block_labels_of_the_training_pages_and_a_new_page():
         "<article><h1>Tea &amp; cake</h1><p>First  line<br><p>Second &eacute; line.</article><footer>&copy; us</footer>"
     )
     assert html_text.main_text(page, labeller) == "Tea & cake\nFirst line\nSecond é line."
+    for body in ("<body>", ""):
+        open_head = page.replace("</head><body>", body)
+        assert html_text.main_text(open_head, labeller) == html_text.main_text(page, labeller)
     assert html_text.main_text(None, labeller) == html_text.main_text("", labeller) == ""
 
 
