@@ -35,6 +35,8 @@ SHARD_NGRAMS = 2_000_000
 CHUNK_CHARS = 1 << 20
 #: How many interquartile ranges above the upper quartile a log-perplexity may lie.
 FENCE = 4.0
+#: A language's quartile distance counts as if so many texts with that of all languages belonged to it.
+STEADYING_TEXTS = 20
 #: A text is judged as if this many more characters of middling surprise belonged to it: a few words prove little.
 STEADYING_CHARS = 60
 
@@ -174,7 +176,8 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, lang, text_hash, perplexity, limit, keep``, one row per document.
 
     Documents labelled of good quality are trusted.  The limit of a language
-    comes from the quartiles of its trusted documents that were not counted; a
+    comes from the quartiles of its trusted documents that were not counted,
+    their distance drawn towards that of all languages if they are few; a
     language without any takes that of all languages together.  Empty texts are
     not kept.  With no trusted document at all, every text that is not empty is.
     """
@@ -190,11 +193,16 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     scored = checkpointed(narrow)
     reference = scored.where(F.col("good") & ~_for_counting(F.col("doc_id")) & F.col("log_perplexity").isNotNull())
     quartiles = F.percentile_approx("log_perplexity", [0.25, 0.75, 0.5], 10_000)
-    limits = (F.col("q")[1] + FENCE * (F.col("q")[1] - F.col("q")[0])).alias("log_limit"), F.col("q")[2].alias("middle")
-    overall = reference.agg(quartiles.alias("q")).select(*limits).first()
-    by_language = reference.groupBy("lang").agg(quartiles.alias("q")).select("lang", *limits)
-    log_limit = F.coalesce("log_limit", F.lit(overall["log_limit"]).cast("double"), F.lit(float("inf")))
-    middle = F.coalesce("middle", F.lit(overall["middle"]).cast("double"), F.lit(0.0))
+    low, high, centre = reference.agg(quartiles.alias("q")).first()["q"] or (0.0, float("inf"), 0.0)
+    texts = F.approx_count_distinct("text_hash")
+    distance = (F.col("texts") * (F.col("q")[1] - F.col("q")[0]) + STEADYING_TEXTS * (high - low)) / (F.col("texts") + STEADYING_TEXTS)
+    by_language = (
+        reference.groupBy("lang")
+        .agg(quartiles.alias("q"), texts.alias("texts"))
+        .select("lang", (F.col("q")[1] + FENCE * distance).alias("log_limit"), F.col("q")[2].alias("middle"))
+    )
+    log_limit = F.coalesce("log_limit", F.lit(high + FENCE * (high - low)))
+    middle = F.coalesce("middle", F.lit(centre))
     steadied = (F.col("log_perplexity") * F.col("n_chars") + middle * STEADYING_CHARS) / (F.col("n_chars") + STEADYING_CHARS)
     return (
         lookup_join(scored, by_language, "lang", "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from revlens.llm import block_topk, minhash, mixing, order_minhash, quality, tool_calls
@@ -111,6 +112,20 @@ def test_shouting_is_rejected_and_prose_kept(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(60)) and kept.columns == docs.columns
 
 
+def test_one_trusted_text_does_not_set_the_limit_of_its_language(spark):
+    # Made-up prose; one language has a single trusted text, which is easier than the others.
+    random = np.random.default_rng(4)
+    words = ["the", "river", "runs", "under", "old", "stone", "bridges"]
+    prose = [" ".join(random.choice(words, 30)) for _ in range(240)]
+    rows = [(i, t, "en" if i < 200 else "xx") for i, t in enumerate(prose)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    ids = spark.range(200, 240).where(~quality._for_counting(F.col("id"))).orderBy("id")
+    trusted = ids.first()["id"]
+    table = table.withColumn("text", F.when(F.col("doc_id") == trusted, " ".join(["the river"] * 15)).otherwise(F.col("text")))
+    labels = spark.createDataFrame([(i, 1) for i in [*range(200), trusted]], "doc_id long, quality int")
+    assert quality.judged(table, labels).where("lang = 'xx' and not keep").count() == 0
+
+
 def test_tool_calls_are_ordered_and_checked(spark):
     # Made-up conversation: the second call needs the result of the first, which arrives late.
     def calls(*made):
