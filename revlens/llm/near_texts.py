@@ -135,11 +135,11 @@ def _verified(pairs: DataFrame, bodies: DataFrame, test: Test) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(passed("text_a", "text_b")).select(*pairs.columns)
 
 
-def _roots(links: DataFrame) -> DataFrame:
+def chain_ends(links: DataFrame) -> DataFrame:
     """``node, root``: where the chain that starts with each node's link ends.
 
-    ``links`` gives every ``node`` one smaller node as its ``root``.  Each step
-    replaces it by that node's own root, so a chain halves with every step.
+    ``links`` gives every ``node`` one other node as its ``root``, without cycles.
+    Each step replaces it by that node's own root, so a chain halves with every step.
     """
     while True:
         following = links.select(F.col("node").alias("root"), F.col("root").alias("next"))
@@ -188,7 +188,7 @@ def text_classes(docs: DataFrame, sketcher: Sketcher, test: Test, parts: Parts,
     # matter only where they would join two classes.
     closest = checkpointed(pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
     links = checkpointed(_verified(closest, bodies, test))
-    roots = _roots(links.toDF("node", "root"))
+    roots = chain_ends(links.toDF("node", "root"))
     classes = checkpointed(texts.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("class")))
     rest = pairs.join(closest, ["a", "b"], "left_anti").select("a", "b")
     for end in ("a", "b"):

@@ -5,8 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import block_topk, bpe, html_text, licences, minhash, mixing, order_minhash, quality, toxicity
+from revlens.llm import (
+    block_topk,
+    bpe,
+    html_text,
+    lexical,
+    licences,
+    minhash,
+    mixing,
+    order_minhash,
+    quality,
+    spelling,
+    token_files,
+    toxicity,
+)
 from revlens.llm.near_texts import document_classes
+from revlens.sources.workspace import fresh_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +83,25 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near-duplicates of every document: ``doc_id, class_id``."""
     docs = _table(spark, data_dir, "documents")
     return document_classes(docs, order_minhash.near_duplicate_classes(docs))
+
+
+def write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents as Parquet and describe every document from the files.
+
+    Columns: ``doc_id, start, n_tokens, ids_crc32``.
+    """
+    path = fresh_dir(spark, "tokens")
+    token_files.write_tokens(_table(spark, data_dir, "documents"), path)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), token_files.ids_crc32(F.col("ids")).alias("ids_crc32")
+    )
+
+
+def group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the documents with the more frequent spelling one edit away."""
+    return spelling.spelling_forms(spelling.word_counts(_table(spark, data_dir, "documents")))
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical.top_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
