@@ -13,9 +13,14 @@ from pyspark.sql import types as T
 from revlens.jobs._common import out_folder
 from revlens.plans import business_queries as B
 from revlens.plans import combined_queries as C
-from revlens.plans import fair_ratings, rating_model, recommendations, warehouse
+from revlens.plans import fair_ratings, phrase_index, rating_model, recommendations, warehouse
 from revlens.plans import review_queries as R
-from revlens.sources import versioned
+from revlens.plans.bursts import overlapping_bursts as bursts_at_once
+from revlens.plans.competitors import nearest_competitors as competitors
+from revlens.plans.duplicate_businesses import duplicate_businesses as listed_twice
+from revlens.plans.rating_cube import rating_cube as cube
+from revlens.plans.similar_businesses import similar_businesses as most_alike
+from revlens.sources import fs, versioned
 from revlens.sources.tables import businesses, reviewers, reviews
 from revlens.sources.text import read_tsv, write_tsv
 from revlens.sources.workspace import checkpointed
@@ -282,6 +287,34 @@ def review_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return versioned.read(spark, written)
 
 
+def similar_businesses(spark: SparkSession, data_dir: str, k: int = 5, min_shared: int = 2) -> DataFrame:
+    return most_alike(reviews(spark, data_dir), k, min_shared)
+
+
+def nearest_competitors(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    return competitors(businesses(spark, data_dir), k)
+
+
+def duplicate_businesses(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    return listed_twice(businesses(spark, data_dir), max_edits)
+
+
+def overlapping_bursts(spark: SparkSession, data_dir: str, gap_days: int = 14, min_reviews: int = 3) -> DataFrame:
+    return bursts_at_once(reviews(spark, data_dir), gap_days, min_reviews)
+
+
+def rating_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cube(reviews(spark, data_dir), businesses(spark, data_dir))
+
+
+def phrase_search(spark: SparkSession, data_dir: str, phrase: str = "very good", index_dir: str | None = None) -> DataFrame:
+    """Reviews with an exact phrase, from the word index in ``index_dir``, which is written if there is none."""
+    folder = out_folder(spark, "phrase_search", index_dir)
+    if not fs.exists(spark, f"{folder}/words/_SUCCESS"):
+        phrase_index.write_index(reviews(spark, data_dir), f"{folder}/words")
+    return phrase_index.find_phrase(phrase_index.stored_index(spark, f"{folder}/words"), phrase)
+
+
 # Models of ratings and tastes --------------------------------------------------
 
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from revlens.functions.ids import strip_id
 from revlens.functions.predicates import contains_ci, is_rating, rating_or_null, usable_user
-from revlens.functions.time import utc_month, utc_year
+from revlens.functions.time import MICROS_PER_DAY, utc_year
 from revlens.operators.graph import connected_components
 from revlens.operators.joins import lookup_join
 from revlens.operators.ranking import top_n_per_group
+from revlens.operators.sessions import sessions
 from revlens.operators.tagging import union_tagged
 from revlens.plans.business_queries import (
     BUSINESS_CATEGORIES_CTE,
@@ -390,39 +391,14 @@ SESSION_GAP_DAYS = 30
 def reviewer_sessions(reviews: DataFrame, gap_days: int = SESSION_GAP_DAYS) -> DataFrame:
     """Each reviewer's reviews grouped into sessions: a gap of more than ``gap_days`` starts a new one.
 
-    Reviews are the latest version per review_id with a usable reviewer.  A
-    window over all of one reviewer's reviews would put a very active
-    reviewer in one task, so sessions are first cut inside each (reviewer,
-    UTC month) chunk, and only the chunk-level session summaries -- at most a
-    few hundred per reviewer -- go through a per-reviewer window that joins
-    sessions continuing across a month boundary.
+    Reviews are the latest version per review_id with a usable reviewer.
     """
-    gap_us = F.lit(gap_days * 86_400_000_000)
-    events = (
-        latest_reviews(reviews, ["user_id", "created_at"])
-        .where(usable_user("user_id"))
-        .select("user_id", F.unix_micros("created_at").alias("t"), utc_month("created_at").alias("chunk"))
-    )
-    in_chunk = Window.partitionBy("user_id", "chunk").orderBy("t")
-    flagged = events.withColumn(
-        "starts", F.coalesce((F.col("t") - F.lag("t").over(in_chunk) > gap_us).cast("int"), F.lit(1))
-    ).withColumn("local", F.sum("starts").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
-    pieces = flagged.groupBy("user_id", "chunk", "local").agg(
-        F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("n")
-    )
-    per_user = Window.partitionBy("user_id").orderBy("start")
-    stitched = pieces.withColumn(
-        "starts",
-        F.coalesce((F.col("start") - F.lag("end").over(per_user) > gap_us).cast("int"), F.lit(1)),
-    ).withColumn("session", F.sum("starts").over(per_user.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = stitched.groupBy("user_id", "session").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n_reviews")
-    )
-    return sessions.select(
+    events = latest_reviews(reviews, ["user_id", "created_at"]).where(usable_user("user_id"))
+    return sessions(events, "user_id", "created_at", gap_days * MICROS_PER_DAY).select(
         "user_id",
         F.timestamp_micros("start").alias("session_start"),
         F.timestamp_micros("end").alias("session_end"),
-        F.col("n_reviews").cast("long").alias("n_reviews"),
+        F.col("n").alias("n_reviews"),
     )
 
 
