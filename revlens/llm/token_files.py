@@ -14,6 +14,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -71,11 +72,12 @@ class PieceEncoder:
 
     def __init__(self, encoding: tiktoken.Encoding):
         self.encoding = encoding
+        self.spaced = np.zeros(encoding.n_vocab, dtype=bool)
+        self.spaced[[encoding.encode_single_token(t) for t in encoding.token_byte_values() if t[:1] == b" "]] = True
         self.forget()
 
     def forget(self) -> None:
         self.index: dict[str, int] = {}
-        self.ids: list[np.ndarray] = []
         self.flat = np.array([], dtype=np.int32)
         self.bounds = np.zeros(1, dtype=np.int64)
         self.loose = np.array([], dtype=bool)
@@ -85,14 +87,19 @@ class PieceEncoder:
 
     def _learn(self, pieces: list[str]) -> None:
         # A piece that begins a text has no space before it; its key has one instead.
-        found = [self.whole(p[1:] if p[:1] == " " else " " + p) for p in pieces]
-        self.index.update(zip(pieces, range(len(self.index), len(self.index) + len(pieces))))
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        new = np.fromiter((i for ids in found for i in ids), dtype=np.int32, count=sizes.sum())
-        self.flat = np.concatenate([self.flat, new])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
-        loose = [p[:1] != " " and (not p or p[0].isspace()) for p in pieces]
-        self.loose = np.concatenate([self.loose, np.array(loose, dtype=bool)])
+        first = [p for p in pieces if p[:1] == " "]
+        loose = [p for p in pieces if not p or (p[0] != " " and p[0].isspace())]
+        others = list(set(pieces).difference(first, loose))
+        found = [np.array(self.whole(p[1:]), dtype=np.int32) for p in first]
+        # All others are encoded in one text; only the first id of a piece begins with a space.
+        joined = self.encoding.encode_to_numpy("".join([" " + p for p in others]), allowed_special="all").astype(np.int32)
+        starts = np.flatnonzero(self.spaced[joined])
+        sizes = np.concatenate([[len(x) for x in found], np.zeros(len(loose)), np.diff(np.append(starts, len(joined)))])
+        self.index.update(zip(chain(first, loose, others), range(len(self.index), len(self.index) + len(pieces))))
+        self.flat = np.concatenate([self.flat, *found, joined])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes.astype(np.int64))])
+        new = np.arange(len(pieces))
+        self.loose = np.concatenate([self.loose, (new >= len(first)) & (new < len(first) + len(loose))])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in a row, where each text's begin; one more entry marks the end)."""
@@ -102,11 +109,11 @@ class PieceEncoder:
         for pieces in cut:
             pieces[0] = " " + pieces[0]
         index = self.index
-        new = {p for pieces in cut for p in pieces if p not in index}
+        new = set().union(*cut) - index.keys()
         if new:
             self._learn(list(new))
         counts = np.fromiter(map(len, cut), dtype=np.int64, count=len(cut))
-        at = np.fromiter((index[p] for pieces in cut for p in pieces), dtype=np.int64, count=counts.sum())
+        at = np.fromiter(map(index.__getitem__, chain.from_iterable(cut)), dtype=np.int64, count=counts.sum())
         text_starts = np.cumsum(counts) - counts
         lengths = self.bounds[at + 1] - self.bounds[at]
         ends = np.cumsum(lengths)
