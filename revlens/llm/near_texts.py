@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.words import CHUNK_BYTES
 from revlens.operators.graph import connected_components
 from revlens.operators.joins import lookup_join
 from revlens.sources.workspace import checkpointed
@@ -26,6 +27,10 @@ Parts = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 Apart = Callable[[np.ndarray, np.ndarray], np.ndarray]
 #: Whether two whole texts are similar.
 Test = Callable[[str, str], bool]
+#: Tables up to this size are broadcast; the driver holds several at once.
+LOOKUP_BYTES = 8 << 20
+#: Texts that a Python worker sketches at once.
+SLICE_TEXTS = 1_000
 #: Parts are counted in so many bins to rule out pairs without their texts.
 BINS = 64
 #: Texts of a sketch that are compared all with all in one place; more are dealt over several.
@@ -34,20 +39,56 @@ CELL_TEXTS = 500
 MANY_TEXTS = 32
 
 
-def _distinct_texts(docs: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """``node, text_key, doc_id, sketches``: one row per different text, with its smallest id."""
+def _outlines(texts: list[str], parts: Parts) -> list[bytes]:
+    """Each text's parts counted in ``BINS`` bins; a few texts at a time, as their hashes take up much room."""
+    out, first, size = [], 0, 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size < CHUNK_BYTES and i < len(texts) - 1:
+            continue
+        hashes, bounds = parts(texts[first : i + 1])
+        place = np.repeat(np.arange(i + 1 - first), np.diff(bounds)) * BINS + (hashes % np.uint64(BINS)).astype(np.int64)
+        counts = np.bincount(place, minlength=(i + 1 - first) * BINS).astype(np.int32).reshape(-1, BINS)
+        out += [row.tobytes() for row in counts]
+        first, size = i + 1, 0
+    return out
 
-    @F.pandas_udf("array<long>")
-    def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+
+#: Two hashes of a document's text and id, which lead from a text's row to the text.
+KEYS = ["key", "other_key"]
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``key, other_key, text_key, doc_id, text`` with null texts as empty ones."""
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select(F.md5(text.cast("binary")).alias("text_key"), "doc_id", text.alias("text"))
+    return rows.select(F.xxhash64("text_key", "doc_id").alias("key"), F.xxhash64("doc_id", "text_key").alias("other_key"), "*")
+
+
+def _without_repeats(keyed: DataFrame) -> DataFrame:
+    """``keyed`` with rows that agree in id and text reduced to one."""
+    repeated = keyed.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows")
+    if repeated.isEmpty():
+        return keyed
+    once = lookup_join(keyed, repeated, KEYS, "left_semi", LOOKUP_BYTES).dropDuplicates(KEYS)
+    return lookup_join(keyed, repeated, KEYS, "left_anti", LOOKUP_BYTES).union(once)
+
+
+def _distinct_texts(keyed: DataFrame, sketcher: Sketcher, parts: Parts) -> DataFrame:
+    """``node, text_key, key, other_key, doc_id, sketches, outline``: one row per different text, with its smallest id."""
+
+    @F.pandas_udf("sketches array<long>, outline binary")
+    def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.Series(sketcher(batch.tolist()), dtype=object)
+            for first in range(0, len(batch), SLICE_TEXTS):
+                texts = batch.iloc[first : first + SLICE_TEXTS].tolist()
+                yield pd.DataFrame({"sketches": sketcher(texts), "outline": _outlines(texts, parts)})
 
-    texts = (
-        docs.select("doc_id", F.md5(F.col("text").cast("binary")).alias("text_key"), sketches("text").alias("sketches"))
-        .groupBy("text_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id")
+    texts = keyed.select(*KEYS, "text_key", "doc_id", described("text").alias("made")).groupBy("text_key").agg(
+        F.min_by(F.struct(*KEYS, "doc_id"), order).alias("row"), F.first("made").alias("made")
     )
-    return checkpointed(texts.withColumn("node", F.monotonically_increasing_id()))
+    return checkpointed(texts.select(F.monotonically_increasing_id().alias("node"), "text_key", "row.*", "made.*"))
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
@@ -59,7 +100,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
     entries = texts.select("node", F.explode("sketches").alias("sketch"))
     draw = F.xxhash64("node", "sketch")
     heads = entries.groupBy("sketch").agg(F.min_by("node", draw).alias("b"), F.count(F.lit(1)).alias("texts"))
-    met = lookup_join(entries, heads.where("texts > 1").drop("texts"), "sketch").where("node != b")
+    met = lookup_join(entries, heads.where("texts > 1").drop("texts"), "sketch", max_bytes=LOOKUP_BYTES).where("node != b")
     ends = met.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))
     return checkpointed(ends.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
 
@@ -70,7 +111,7 @@ def _divided(texts: DataFrame, classes: DataFrame) -> DataFrame:
     ends = entries.groupBy("sketch").agg(
         F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("texts")
     )
-    return checkpointed(lookup_join(entries, ends.where("low < high").select("sketch", "texts"), "sketch"))
+    return checkpointed(lookup_join(entries, ends.where("low < high").select("sketch", "texts"), "sketch", max_bytes=LOOKUP_BYTES))
 
 
 def _with_best_linked(divided: DataFrame, links: DataFrame) -> DataFrame:
@@ -83,20 +124,13 @@ def _with_best_linked(divided: DataFrame, links: DataFrame) -> DataFrame:
     return met.select(F.greatest("node", "head.node").alias("a"), F.least("node", "head.node").alias("b")).distinct()
 
 
-def _all_between(divided: DataFrame, bodies: DataFrame, parts: Parts, apart: Apart) -> DataFrame:
+def _all_between(divided: DataFrame, texts: DataFrame, apart: Apart) -> DataFrame:
     """``a, b``: all texts of different classes that share a sketch and may be similar.
 
-    The bins of two texts differ by no more than their parts do, so only pairs
-    that cannot pass the test are left out.
+    The outlines of two texts differ by no more than their parts do, so only
+    pairs that cannot pass the test are left out.
     """
 
-    @F.pandas_udf("binary")
-    def binned(texts: pd.Series) -> pd.Series:
-        hashes, bounds = parts(texts.tolist())
-        place = np.repeat(np.arange(len(texts)), np.diff(bounds)) * BINS + (hashes % np.uint64(BINS)).astype(np.int64)
-        counts = np.bincount(place, minlength=len(texts) * BINS).astype(np.int32).reshape(-1, BINS)
-        return pd.Series([row.tobytes() for row in counts], dtype=object)
-
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells = batch.column(0)
@@ -114,25 +148,59 @@ def _all_between(divided: DataFrame, bodies: DataFrame, parts: Parts, apart: Apa
             a, b = np.unique(np.concatenate(found, axis=1), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    # Every two parts of a large sketch meet in one cell.
-    n_parts = F.ceil(F.col("texts") / CELL_TEXTS).cast("int")
-    part = F.pmod(F.xxhash64("node"), n_parts).cast("int")
-    cells = F.transform(F.sequence(F.lit(0), n_parts - 1), lambda other: F.struct(F.least(part, other), F.greatest(part, other)))
-    outlines = checkpointed(bodies.join(divided.select("node").distinct(), "node").select("node", binned("text").alias("bins")))
-    dealt = divided.join(outlines, "node").select("sketch", F.explode(cells).alias("cell"), F.struct("node", "class", "bins").alias("text"))
-    return dealt.groupBy("sketch", "cell").agg(F.collect_list("text").alias("texts")).select("texts").mapInArrow(pairs, "a long, b long").distinct()
+    # Texts of one class need no comparison.  Those of a sketch's largest class are dealt over cells, each
+    # to one, and only the others are copied to all of these; every two parts of the others meet in a cell too.
+    counts = divided.groupBy("sketch", "class").agg(F.count(F.lit(1)).alias("same"))
+    largest = checkpointed(
+        counts.groupBy("sketch").agg(F.max_by("class", F.struct("same", "class")).alias("main"), F.max("same").alias("main_texts"))
+    )
+    placed = lookup_join(divided, largest, "sketch")
+    main_cells, other_cells = (
+        F.ceil(n / CELL_TEXTS).cast("int") for n in (F.col("main_texts"), F.greatest(F.col("texts") - F.col("main_texts"), F.lit(1)))
+    )
+    none = F.lit(-1)
+    main = F.array(F.struct(F.pmod(F.xxhash64("node"), main_cells).cast("int").alias("low"), none.alias("high")))
+    part = F.pmod(F.xxhash64("node"), other_cells).cast("int")
+    to_main = F.transform(F.sequence(F.lit(0), main_cells - 1), lambda cell: F.struct(cell.alias("low"), none.alias("high")))
+    to_others = F.transform(
+        F.sequence(F.lit(0), other_cells - 1), lambda cell: F.struct(F.least(part, cell).alias("low"), F.greatest(part, cell).alias("high"))
+    )
+    cells = F.when(F.col("class") == F.col("main"), main).otherwise(F.concat(to_main, to_others))
+    outlines = texts.select("node", F.col("outline").alias("bins"))
+    dealt = placed.select("sketch", "node", "class", F.explode(cells).alias("cell")).join(outlines, "node")
+    members = dealt.groupBy("sketch", "cell").agg(F.collect_list(F.struct("node", "class", "bins")).alias("texts"))
+    return members.select("texts").mapInArrow(pairs, "a long, b long").distinct()
+
+
+def _possible(pairs: DataFrame, texts: DataFrame, apart: Apart) -> DataFrame:
+    """The ``pairs`` whose outlines do not rule out that the texts are similar."""
+
+    @F.pandas_udf("boolean")
+    def near(one: pd.Series, two: pd.Series) -> pd.Series:
+        bins = [np.frombuffer(b"".join(x), dtype=np.int32).reshape(-1, BINS) for x in (one, two)]
+        return pd.Series(np.abs(bins[0] - bins[1]).sum(axis=1) <= apart(bins[0].sum(axis=1), bins[1].sum(axis=1)))
+
+    outlined = pairs
+    for end in ("a", "b"):
+        outlined = outlined.join(texts.select(F.col("node").alias(end), F.col("outline").alias(f"outline_{end}")), end)
+    return outlined.where(near("outline_a", "outline_b")).select(*pairs.columns)
 
 
-def _verified(pairs: DataFrame, bodies: DataFrame, test: Test) -> DataFrame:
+def _verified(pairs: DataFrame, keyed: DataFrame, texts: DataFrame, test: Test) -> DataFrame:
     """The ``pairs`` of nodes ``a`` and ``b`` whose texts pass the test."""
 
     @F.pandas_udf("boolean")
     def passed(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([test(x, y) for x, y in zip(a, b)], dtype=bool)
 
-    one = bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    two = bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(one, "a").join(two, "b").where(passed("text_a", "text_b")).select(*pairs.columns)
+    named = texts.select("node", *KEYS)
+    pairs = checkpointed(pairs)
+    # Texts are read where they lie.  One of each pair is sent to the other, which crosses the network once for all its pairs.
+    wanted_a = pairs.join(named.withColumnRenamed("node", "a"), "a")
+    wanted_b = pairs.select("b").distinct().join(named.withColumnRenamed("node", "b"), "b")
+    one = lookup_join(keyed.select(*KEYS, F.col("text").alias("text_a")), wanted_a, KEYS, max_bytes=LOOKUP_BYTES).drop(*KEYS)
+    two = lookup_join(keyed.select(*KEYS, F.col("text").alias("text_b")), wanted_b, KEYS, max_bytes=LOOKUP_BYTES).drop(*KEYS)
+    return checkpointed(one.join(two, "b").where(passed("text_a", "text_b")).select(*pairs.columns))
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -154,6 +222,8 @@ def chain_ends(links: DataFrame) -> DataFrame:
 
 def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     """``node, class`` after the ``links`` between texts ``a`` and ``b`` have joined their classes."""
+    if links.isEmpty():
+        return classes
     bridges = links.select("a", "b")
     for end in ("a", "b"):
         bridges = bridges.join(classes.toDF(end, f"class_{end}"), end)
@@ -175,25 +245,24 @@ def text_classes(docs: DataFrame, sketcher: Sketcher, test: Test, parts: Parts,
     id in the class (null if none has one) and ``keeper_key`` the text it
     belongs to.  Null texts count as empty, and empty texts as copies.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = _distinct_texts(docs, sketcher)
+    keyed = _keyed(docs)
+    texts = _distinct_texts(keyed, sketcher, parts)
+    keyed = _without_repeats(keyed)
     pairs = _candidates(texts)
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = texts.select("node", "text_key").join(ends, "node")
-    keyed = docs.select(F.md5(F.col("text").cast("binary")).alias("text_key"), "text")
-    bodies = checkpointed(lookup_join(keyed, wanted, "text_key").groupBy("node").agg(F.first("text").alias("text")))
+    def linked(some: DataFrame) -> DataFrame:
+        return _verified(_possible(some, texts, apart), keyed, texts, test)
 
     # Each text first meets the one it shares most sketches with; other pairs
     # matter only where they would join two classes.
     closest = checkpointed(pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
-    links = checkpointed(_verified(closest, bodies, test))
+    links = linked(closest)
     roots = chain_ends(links.toDF("node", "root"))
     classes = checkpointed(texts.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("class")))
     rest = pairs.join(closest, ["a", "b"], "left_anti").select("a", "b")
     for end in ("a", "b"):
         rest = rest.join(classes.toDF(end, f"class_{end}"), end)
-    more = checkpointed(_verified(rest.where("class_a != class_b").select("a", "b"), bodies, test))
+    more = linked(rest.where("class_a != class_b").select("a", "b"))
     classes = _merged(classes, more)
 
     # Texts that resemble the same one but not each other meet that one, then
@@ -201,18 +270,20 @@ def text_classes(docs: DataFrame, sketcher: Sketcher, test: Test, parts: Parts,
     divided = _divided(texts, classes)
     if not divided.where(F.col("texts") >= MANY_TEXTS).isEmpty():
         met = _with_best_linked(divided, links.union(more)).join(pairs, ["a", "b"], "left_anti")
-        merged = _merged(classes, checkpointed(_verified(met, bodies, test)))
+        merged = _merged(classes, linked(met))
         if merged is not classes:
             classes, divided = merged, _divided(texts, merged)
-    between = _all_between(divided, bodies, parts, apart).join(pairs, ["a", "b"], "left_anti")
-    classes = _merged(classes, checkpointed(_verified(checkpointed(between), bodies, test)))
+    between = _all_between(divided, texts, apart).join(pairs, ["a", "b"], "left_anti")
+    classes = _merged(classes, _verified(between, keyed, texts, test))
 
-    named = checkpointed(texts.drop("sketches").join(classes, "node"))
+    named = checkpointed(texts.select("node", "text_key", "doc_id").join(classes, "node"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     keepers = named.groupBy("class").agg(
         F.min("doc_id").alias("class_id"), F.min_by("text_key", order).alias("keeper_key")
     )
-    return lookup_join(named.select("text_key", "class"), keepers, "class").select("text_key", "class_id", "keeper_key")
+    return lookup_join(named.select("text_key", "class"), keepers, "class", max_bytes=LOOKUP_BYTES).select(
+        "text_key", "class_id", "keeper_key"
+    )
 
 
 def document_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:

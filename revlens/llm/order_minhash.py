@@ -23,6 +23,8 @@ SKETCH_WORDS = 5
 #: Up to this many words, similar texts are at most one edit apart.
 SHORT_WORDS = 9
 SIMILARITY = 0.8
+#: Texts of more words are aligned edit by edit.
+LONG_WORDS = 20_000
 
 _random = np.random.default_rng(23)
 _FACTORS = _random.integers(0, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -81,14 +83,57 @@ class _Words:
         self.sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * powers(len(hashes)), dtype=np.uint64)])
 
 
+def _aligned(a: list[int], b: list[int], most: int) -> int | None:
+    """Edits between two lists within a band of ``most`` places, or None if more.
+
+    Bit ``i`` of a number stands for one place of the band in the current
+    column, after Hyyroe's bit-parallel alignment along diagonals (2003).  The
+    distance is counted along the diagonal that ends in the last corner.
+    """
+    width = 2 * most + 1
+    full = (1 << width) - 1
+    shift = len(a) - len(b)
+    corner = 1 << (most + shift)
+    up, down = (full >> most) << most, 0  # where the value grows or falls by one from the place above
+    distance = max(shift, 0)
+    block = max(2 * most, 256)
+    for first in range(0, len(b), block):
+        # Places of the words of ``a`` that the band meets in these columns.
+        low = max(first - most, 0)
+        places: dict[int, int] = {}
+        for at, word in enumerate(a[low : first + block + most]):
+            places[word] = places.get(word, 0) | 1 << at
+        for column, word in enumerate(b[first : first + block], first):
+            equal = places.get(word, 0)
+            offset = column - most - low
+            equal = (equal >> offset if offset >= 0 else equal << -offset) & full
+            same = (((equal & up) + up) ^ up) | equal | down
+            right = down | (full & ~(same | up))
+            left = same & up
+            if not same & corner:
+                distance += 1
+                if distance > most:
+                    return None
+            same = (same & full) >> 1
+            up, down = left & full | (full & ~(same | right)), same & right
+    return distance
+
+
 def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
-    """Word edits between two hashed texts, or None if more than ``most``.
+    """Word edits between two hashed texts, or None if more than ``most``."""
+    if abs(len(a) - len(b)) > most or max((~np.isin(a, b)).sum(), (~np.isin(b, a)).sum()) > most:
+        return None
+    if max(len(a), len(b)) <= LONG_WORDS:
+        return _aligned(a.tolist(), b.tolist(), most)
+    return _few_edits(a, b, most)
+
+
+def _few_edits(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
+    """``edit_distance`` of long texts, in time that grows with the edits found and not with the band.
 
     For each number of edits the furthest aligned place is kept on every
     diagonal of the band that so many edits can reach.
     """
-    if abs(len(a) - len(b)) > most or max((~np.isin(a, b)).sum(), (~np.isin(b, a)).sum()) > most:
-        return None
     one, two = _Words(a), _Words(b)
     n, m = len(a), len(b)
     power = powers(max(n, m) + 1)

@@ -146,3 +146,19 @@ def test_many_copies_of_a_toxic_text_teach_no_more_than_one():
     assert (model.scores(toxic) > 0.7).all()
     assert (model.scores([t + " harmless" for t in plain[600:]]) < 0.7).all()
     assert len(toxicity.without_copies([np.array([], dtype=np.int64)] * 2)) == 2
+
+
+def test_both_alignments_count_the_fewest_edits():
+    random = np.random.default_rng(12)
+    for _ in range(2_000):
+        a, b = (random.integers(0, 4, random.integers(0, 12)).astype(np.uint64) for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        most = int(random.integers(0, 8))
+        expected = row[-1] if row[-1] <= most else None
+        assert order_minhash.edit_distance(a, b, most) == expected
+        if abs(len(a) - len(b)) <= most:
+            assert order_minhash._few_edits(a, b, most) == expected
