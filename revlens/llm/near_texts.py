@@ -29,6 +29,8 @@ Apart = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Test = Callable[[str, str], bool]
 #: Tables up to this size are broadcast; the driver holds several at once.
 LOOKUP_BYTES = 8 << 20
+#: Room of a pair and its text's keys in a broadcast table.
+PAIR_BYTES = 64
 #: Texts that a Python worker sketches at once.
 SLICE_TEXTS = 1_000
 #: Parts are counted in so many bins to rule out pairs without their texts.
@@ -195,11 +197,16 @@ def _verified(pairs: DataFrame, keyed: DataFrame, texts: DataFrame, test: Test)
 
     named = texts.select("node", *KEYS)
     pairs = checkpointed(pairs)
+    small = pairs.count() * PAIR_BYTES <= LOOKUP_BYTES
     # Texts are read where they lie.  One of each pair is sent to the other, which crosses the network once for all its pairs.
-    wanted_a = pairs.join(named.withColumnRenamed("node", "a"), "a")
-    wanted_b = pairs.select("b").distinct().join(named.withColumnRenamed("node", "b"), "b")
-    one = lookup_join(keyed.select(*KEYS, F.col("text").alias("text_a")), wanted_a, KEYS, max_bytes=LOOKUP_BYTES).drop(*KEYS)
-    two = lookup_join(keyed.select(*KEYS, F.col("text").alias("text_b")), wanted_b, KEYS, max_bytes=LOOKUP_BYTES).drop(*KEYS)
+    wanted = [
+        pairs.join(named.withColumnRenamed("node", "a"), "a"),
+        pairs.select("b").distinct().join(named.withColumnRenamed("node", "b"), "b"),
+    ]
+    one, two = (
+        keyed.select(*KEYS, F.col("text").alias(f"text_{end}")).join(F.broadcast(rows) if small else rows, KEYS).drop(*KEYS)
+        for end, rows in zip("ab", wanted)
+    )
     return checkpointed(one.join(two, "b").where(passed("text_a", "text_b")).select(*pairs.columns))
 
 
