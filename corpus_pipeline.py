@@ -23,7 +23,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a toxicity score below the threshold."""
     model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return toxicity.scored(docs, model).where(F.col("toxicity") < toxicity.THRESHOLD).select(*docs.columns)
+    scored = toxicity.scored(docs.select(F.struct("*").alias("doc")), model, "doc.text")
+    return scored.where(F.col("toxicity") < toxicity.THRESHOLD).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
