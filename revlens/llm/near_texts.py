@@ -119,10 +119,10 @@ def _divided(texts: DataFrame, classes: DataFrame) -> DataFrame:
 def _with_best_linked(divided: DataFrame, links: DataFrame) -> DataFrame:
     """``a, b``: each text of a large sketch with the one there that most texts are linked to."""
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
-    large = lookup_join(divided.where(F.col("texts") >= MANY_TEXTS), degrees, "node", "left")
+    large = lookup_join(divided.where(F.col("texts") >= MANY_TEXTS), degrees, "node", "left", LOOKUP_BYTES)
     rank = F.struct(F.coalesce("links", F.lit(0)), "node")
     heads = checkpointed(large.groupBy("sketch").agg(F.max_by(F.struct("node", "class"), rank).alias("head")))
-    met = lookup_join(large, heads, "sketch").where("class != head.class")
+    met = lookup_join(large, heads, "sketch", max_bytes=LOOKUP_BYTES).where("class != head.class")
     return met.select(F.greatest("node", "head.node").alias("a"), F.least("node", "head.node").alias("b")).distinct()
 
 
@@ -156,7 +156,7 @@ def _all_between(divided: DataFrame, texts: DataFrame, apart: Apart) -> DataFram
     largest = checkpointed(
         counts.groupBy("sketch").agg(F.max_by("class", F.struct("same", "class")).alias("main"), F.max("same").alias("main_texts"))
     )
-    placed = lookup_join(divided, largest, "sketch")
+    placed = lookup_join(divided, largest, "sketch", max_bytes=LOOKUP_BYTES)
     main_cells, other_cells = (
         F.ceil(n / CELL_TEXTS).cast("int") for n in (F.col("main_texts"), F.greatest(F.col("texts") - F.col("main_texts"), F.lit(1)))
     )
@@ -239,7 +239,7 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
         return classes
     joined = connected_components(bridges).select(F.col("node").alias("class"), "component")
     return checkpointed(
-        lookup_join(classes, joined, "class", "left").select("node", F.coalesce("component", "class").alias("class"))
+        lookup_join(classes, joined, "class", "left", LOOKUP_BYTES).select("node", F.coalesce("component", "class").alias("class"))
     )
 
 
@@ -302,6 +302,6 @@ def document_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
 def one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """One document of each class, that of the smallest id, with all its columns."""
     keepers = classes.select(F.col("keeper_key").alias("text_key"), F.col("class_id").alias("keeper_id"))
-    keyed = docs.withColumn("text_key", F.md5(F.coalesce("text", F.lit("")).cast("binary")))
-    kept = lookup_join(keyed, keepers.distinct(), "text_key").where(F.col("doc_id").eqNullSafe(F.col("keeper_id")))
-    return kept.dropDuplicates(["text_key"]).select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("doc"), F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_key"))
+    kept = lookup_join(keyed, keepers.distinct(), "text_key", max_bytes=LOOKUP_BYTES)
+    return kept.where(F.col("doc.doc_id").eqNullSafe(F.col("keeper_id"))).dropDuplicates(["text_key"]).select("doc.*")
