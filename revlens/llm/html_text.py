@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 #: Tags that do not break a run of text.
 INLINE = frozenset(
-    "a abbr b bdi bdo cite code data dfn em font i img kbd label mark q s samp small span strike strong sub sup "
-    "time tt u var wbr button input select option".split()
+    "a abbr acronym audio b bdi bdo big button canvas cite code data del dfn em font i iframe img input ins kbd label "
+    "map mark math meter nobr noscript object option output picture progress q rp rt ruby s samp script select small span "
+    "strike strong style sub sup svg template textarea time tt u var video wbr".split()
 )
 #: Tags that never have an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags whose content is never shown as text.
-HIDDEN = frozenset("head title script style template noscript textarea svg iframe object".split())
+HIDDEN = frozenset("head title script style template noscript textarea svg iframe object button select datalist".split())
 #: Tags that can stand in a head; any other ends it, as does text.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Tags that a following tag of the same kind ends.
@@ -75,7 +76,7 @@ class _Blocks(HTMLParser):
             self.handle_endtag("head")
         elif tag not in IN_HEAD:
             self.end_head()
-        if tag not in INLINE:
+        if tag not in INLINE and not self.hidden:
             self.finish()
         if tag in VOID:
             return
@@ -88,7 +89,7 @@ class _Blocks(HTMLParser):
         self.links += tag == "a"
 
     def handle_endtag(self, tag):
-        if tag not in INLINE:
+        if tag not in INLINE and not self.hidden:
             self.finish()
         if not any(t == tag for t, *_ in self.open):
             return
@@ -98,6 +99,8 @@ class _Blocks(HTMLParser):
             self.links -= last == "a"
             if last == tag:
                 break
+        if tag not in INLINE and not self.hidden:
+            self.finish()
 
     def handle_data(self, data):
         if self.hidden and data.strip():

@@ -24,6 +24,8 @@ SIMILARITY = 0.8
 #: Documents dealt together when each is joined to the next, and most such groups.
 GROUP_ROWS = 2_000
 MAX_GROUPS = 100_000
+#: Ids looked at for each bound between such groups.
+IDS_PER_BOUND = 8
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -101,13 +103,22 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
 
     Documents without an id come first, equal ids are ordered by text, and the
     last document is followed by the first.  Ids are cut into ranges of about
-    ``GROUP_ROWS`` documents; the first document of each range is also sent to
+    ``GROUP_ROWS`` documents, with bounds taken from ids drawn by their hash, so
+    that it does not matter how the ids are spread; the first document of each range is also sent to
     the range before it, so every row crosses the network about once.
     """
-    n, low, high = docs.agg(F.count(F.lit(1)), F.min("doc_id"), F.max("doc_id")).first()
+    n = docs.count()
     groups = min(max(n // GROUP_ROWS, 1), MAX_GROUPS)
-    width = ((high or 0) - (low or 0)) // groups + 1
-    group = F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / F.lit(width)), F.lit(0)).cast("long")
+    every = max(n // (groups * IDS_PER_BOUND), 1)
+    drawn = docs.select(F.col("doc_id").cast("long")).where(F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(every)) == 0)
+    ids = np.sort(drawn.dropna().distinct().toPandas()["doc_id"].to_numpy(dtype=np.int64))
+    bounds = ids[IDS_PER_BOUND::IDS_PER_BOUND]
+
+    @F.pandas_udf("long")
+    def range_of(doc_id: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, doc_id.to_numpy(), side="right"))
+
+    group = range_of(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))))
     order = Window.orderBy("group")
     firsts = (
         docs.select("doc_id", group.alias("group"))

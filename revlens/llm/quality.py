@@ -222,5 +222,7 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rejected = judged(docs, labels).where(~F.col("keep")).select(
         F.xxhash64("doc_id", "lang").alias("row_hash"), "text_hash"
     )
-    named = docs.withColumn("row_hash", F.xxhash64("doc_id", "lang")).withColumn("text_hash", F.xxhash64("text"))
-    return lookup_join(named, rejected.distinct(), ["row_hash", "text_hash"], "left_anti").select(*docs.columns)
+    named = docs.select(
+        F.struct("*").alias("doc"), F.xxhash64("doc_id", "lang").alias("row_hash"), F.xxhash64("text").alias("text_hash")
+    )
+    return lookup_join(named, rejected.distinct(), ["row_hash", "text_hash"], "left_anti").select("doc.*")

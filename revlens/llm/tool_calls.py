@@ -25,7 +25,7 @@ _KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool
 
 def canonical(value: Any) -> str:
     """JSON with sorted keys, no spaces and no escapes beyond the needed ones."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
 def problem(value: Any, schema: Mapping[str, Any], where: str = "arguments") -> str | None:
@@ -52,13 +52,18 @@ def problem(value: Any, schema: Mapping[str, Any], where: str = "arguments") ->
 
 
 def checked(name: str | None, arguments: str | None, schemas: Mapping[str, Mapping[str, Any]]) -> tuple[str | None, str]:
-    """(what is wrong with a call or None, its arguments as canonical JSON)."""
+    """(what is wrong with a call or None, its arguments as canonical JSON).
+
+    Arguments that cannot be read, or hold numbers beyond the range of a double,
+    are given as one JSON string.
+    """
     try:
         value = json.loads(arguments or "{}")
         shown = canonical(value)
         shown.encode()
-    except ValueError:
-        return "arguments: not valid JSON", canonical((arguments or "").encode("utf-8", "replace").decode())
+    except (ValueError, RecursionError) as error:
+        wrong = "nested too deeply" if isinstance(error, RecursionError) else "not valid JSON"
+        return f"arguments: {wrong}", canonical((arguments or "").encode("utf-8", "replace").decode())
     if name not in schemas:
         return "unknown tool", shown
     return problem(value, schemas[name]), shown

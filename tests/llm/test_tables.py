@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -147,3 +149,36 @@ def test_tool_calls_are_ordered_and_checked(spark):
     assert {r.call_id: r.status for r in lines if r.kind == "call"} == {"a": "ok", "b": "ok", "c": "arguments.place: not of type string"}
     assert [r.status for r in lines if r.kind == "result" and r.call_id is None] == ["orphan"]
     assert all(json.loads(r.line) for r in lines)
+
+
+def test_edited_likeness_matches_single_documents_for_any_ids(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "GROUP_ROWS", 4)
+    draw = random.Random(3)
+    ids = [-(1 << 63), (1 << 63) - 1, -5, 7, *range(100, 130)]
+    texts = {i: " ".join(draw.choices("one two three four five six seven".split(), k=draw.randrange(0, 30))) for i in ids}
+    docs = spark.createDataFrame([(i, t or None) for i, t in texts.items()], "doc_id long, text string")
+    found = {r.doc_id: r for r in minhash.edited_likeness(docs).collect()}
+    assert len(found) == len(ids)
+    ordered = sorted(ids)
+    for own, following in zip(ordered, ordered[1:] + ordered[:1]):
+        text, other = texts[own], texts[following]
+        quarter = len(text) // 4
+        edited = text[: len(text) - quarter] + other[:quarter]
+        a, b, c = minhash.fingerprints([text, edited, other])
+        row = found[own]
+        assert row.n_chars == len(text)
+        assert row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert (row.fingerprint, row.edited_fingerprint) == (a.tobytes().hex(), b.tobytes().hex())
+        assert (row.near_edited, row.near_next) == ((a == b).mean(), (a == c).mean())
+
+
+def test_stages_return_columns_named_like_their_own_unchanged(spark, tmp_path):
+    names = ["toxicity", "text_hash", "row_hash", "text_key", "keeper_id", "doc"]
+    rows = [(i, f"The {w} stood by the road and waited for the rain to end.", "en", "s", *names) for i, w in enumerate("cow horse dog".split())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names))
+    spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for stage in (corpus_pipeline.keep_good_text, corpus_pipeline.drop_toxic, corpus_pipeline.drop_near_duplicates):
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns
+        kept = out.collect()
+        assert kept and all(tuple(r)[4:] == tuple(names) for r in kept)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from revlens.llm import bpe, html_text, licences, minhash, order_minhash, quality, toxicity
+from revlens.llm import bpe, html_text, licences, minhash, order_minhash, quality, tool_calls, toxicity
 
 ODD_TEXTS = [None, "", " ", "one", "a b c", "İstanbul’da 12 çay", "x" * 3000, "the " * 5000, "\n\n tabs\t\tand  spaces ", "日本語 🎉🎉 text"]
 
@@ -162,3 +163,56 @@ def test_both_alignments_count_the_fewest_edits():
         assert order_minhash.edit_distance(a, b, most) == expected
         if abs(len(a) - len(b)) <= most:
             assert order_minhash._few_edits(a, b, most) == expected
+
+
+#: Pages made up for the test, none of them in the training set, with the text a reader came for.
+LAYOUTS = {
+    "content beside a sidebar": (
+        "<div id='content'><h1>Old mills</h1><p>Most of the mills on this river were built of oak.</p><p>Two still turn.</p></div>"
+        "<div class='sidebar'><p>Read our other stories about the valley and its people.</p></div>",
+        "Old mills\nMost of the mills on this river were built of oak.\nTwo still turn.",
+    ),
+    "plain divisions": (
+        "<div>Rain fell all night and the road was gone by morning.</div><div>We walked.</div>",
+        "Rain fell all night and the road was gone by morning.\nWe walked.",
+    ),
+    "form in the article": (
+        "<article><h1>Chess</h1><p>White moves first.</p><form><label>Email</label><input><button>Send</button></form>"
+        "<p>Black answers, and so it goes on.</p></article>",
+        "Chess\nWhite moves first.\nBlack answers, and so it goes on.",
+    ),
+    "replies": (
+        "<article><h1>Chess</h1><p>White moves first, as everybody knows.</p></article>"
+        "<ol class='replies'><li>Not in my club.</li><li><p>I did not know that, thank you.</p></li></ol>",
+        "Chess\nWhite moves first, as everybody knows.",
+    ),
+    "edits and drawings inside a paragraph": (
+        "<article><h1>Tea</h1><p>Two <ins>big</ins> <del>small</del> spoons <svg><g><text>x</text></g></svg>of <script>1</script>leaves.</p></article>",
+        "Tea\nTwo big small spoons of leaves.",
+    ),
+    "site title and aside": (
+        "<header><h2>Garden Post</h2></header><main><h2>Leeks</h2><p>Plant them deep.</p></main>"
+        "<aside><h3>Tools</h3><p>Spades and forks for every soil, made to last.</p></aside>",
+        "Leeks\nPlant them deep.",
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def labeller():
+    return html_text.train(html_text.labelled_pages())
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_main_text_of_common_layouts(labeller, layout):
+    body, text = LAYOUTS[layout]
+    assert html_text.main_text(f"<html><body>{body}</body></html>", labeller) == text
+
+
+def test_unreadable_arguments_are_reported_as_valid_json():
+    deep = "[" * 100_000 + "]" * 100_000
+    for arguments in (deep, '{"n":1e999}', '{"n":NaN}', "{", "\ud800"):
+        problem, shown = tool_calls.checked("f", arguments, {"f": {}})
+        assert problem.startswith("arguments: ")
+        assert isinstance(json.loads(shown), str)
+    assert tool_calls.checked("f", '{"b":1, "a":2}', {"f": {}}) == (None, '{"a":2,"b":1}')
