@@ -28,7 +28,7 @@ Apart = Callable[[np.ndarray, np.ndarray], np.ndarray]
 #: Whether two whole texts are similar.
 Test = Callable[[str, str], bool]
 #: Tables up to this size are broadcast; the driver holds several at once.
-LOOKUP_BYTES = 8 << 20
+LOOKUP_BYTES = 1 << 20
 #: Room of a pair and its text's keys in a broadcast table.
 PAIR_BYTES = 64
 #: Texts that a Python worker sketches at once.
