@@ -18,6 +18,7 @@ from revlens.plans import review_queries as R
 from revlens.plans.bursts import overlapping_bursts as bursts_at_once
 from revlens.plans.competitors import nearest_competitors as competitors
 from revlens.plans.duplicate_businesses import duplicate_businesses as listed_twice
+from revlens.plans.influence import influential_reviewers as by_influence
 from revlens.plans.rating_cube import rating_cube as cube
 from revlens.plans.similar_businesses import similar_businesses as most_alike
 from revlens.sources import fs, versioned
@@ -322,6 +323,10 @@ def reviewer_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return fair_ratings.reviewer_adjusted_ratings(reviews(spark, data_dir))
 
 
+def influential_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return by_influence(reviews(spark, data_dir))
+
+
 def recommend_businesses(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return recommendations.recommend_businesses(reviews(spark, data_dir), k)
 

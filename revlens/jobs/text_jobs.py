@@ -22,8 +22,8 @@ def run_text_jobs(
     businesses: str,
     users: str,
     out_dir: str,
-    address_needle: str = "Palo",
-    location_needle: str = "stanford",
+    needle: str = "Palo",
+    place: str = "stanford",
     k: int = 10,
 ) -> DataFrame:
     """``job, pos, line``: every line that the jobs write, in the order of each job.
@@ -31,7 +31,8 @@ def run_text_jobs(
     The inputs are text files or folders of them: the whole ``dump`` and its
     review, business and user lines.  Each job writes to ``<out_dir>/<job>`` and
     fails if that exists.  Means are printed as 32-bit floats.  The location job
-    looks addresses up in ``businesses``; its lines have no order.
+    looks addresses up in ``businesses``; its lines have no order.  ``needle`` is
+    searched for in the addresses of the dump, ``place`` in those of reviewed businesses.
     """
     whole, review_lines, business_lines = (read_text_dump(spark, path) for path in (dump, reviews, businesses))
     means = Q.dump_means(whole, strip=True)
@@ -39,10 +40,10 @@ def run_text_jobs(
         "review_count": Q.kind_count(review_lines, "review"),
         "business_count": Q.kind_count(business_lines, "business"),
         "user_count": Q.kind_count(read_text_dump(spark, users), "user"),
-        "businesses_by_address": Q.businesses_by_address(whole, address_needle),
+        "businesses_by_address": Q.businesses_by_address(whole, needle),
         "top_rated": Q.top_rated(whole, k),
         "top_rated_details": Q.top_rated_details(means, Q.known_dump_businesses(whole), k),
-        "reviews_by_location": Q.reviews_by_location_split(review_lines, business_lines, location_needle),
+        "reviews_by_location": Q.reviews_by_location_split(review_lines, business_lines, place),
     }
     written = []
     for job, result in results.items():
