@@ -26,8 +26,8 @@ BEGINNINGS = (4, 5, 6)
 #: Bounds of the training sample, in texts.
 MAX_TOXIC = 3_000
 MAX_UNLABELLED = 9_000
-#: Least share of the toxic examples that a feature must occur in: a few texts prove nothing.
-MIN_SHARE = 0.03
+#: Least number of toxic examples, near copies apart, that a feature must occur in: fewer prove nothing.
+MIN_TEXTS = 5
 THRESHOLD = 0.7
 
 
@@ -126,7 +126,7 @@ def fit(
     in_toxic = np.bincount(np.concatenate(toxic), minlength=SLOTS) / n_p
     in_all = np.bincount(np.concatenate(unlabelled), minlength=SLOTS) / n_u
     spread = np.sqrt((in_all + 1 / n_u) / n_p)
-    kept = np.flatnonzero((prior * in_toxic > 0.5 * in_all) & (in_toxic - in_all > 5 * spread) & (in_toxic >= np.maximum(MIN_SHARE, 3 / n_p)))
+    kept = np.flatnonzero((prior * in_toxic > 0.5 * in_all) & (in_toxic - in_all > 5 * spread) & (in_toxic * n_p >= MIN_TEXTS - 0.5))
     place = np.full(SLOTS, -1)
     place[kept] = np.arange(len(kept))
     rows = [place[s] for s in (*toxic, *unlabelled)]

@@ -134,6 +134,18 @@ def test_toxicity_is_learned_from_toxic_and_unlabelled_texts():
     assert ((scores := model.scores(ODD_TEXTS)) >= 0).all() and (scores <= 1).all()
 
 
+def test_insults_that_are_each_rare_are_learned():
+    # Fifty made-up insults, each in a fiftieth of the toxic texts.
+    random = np.random.default_rng(8)
+    words = np.array([f"word{i:03d}x" for i in range(600)])
+    plain = [" ".join(random.choice(words, 40)) for _ in range(3_000)]
+    rude = [f"{a}{b}zot" for a in "bcdfghjklm" for b in ("ara", "elo", "iru", "omi", "une")]
+    toxic = [text + " " + rude[i % 50] for i, text in enumerate(plain[:600])]
+    model = toxicity.fit(toxicity._distinct_slots(toxic[:400]), toxicity._distinct_slots(plain[600:2_400] + toxic[400:500]), 0.05)
+    assert (model.scores(toxic[500:]) > 0.7).mean() > 0.95
+    assert (model.scores(plain[2_400:]) > 0.7).mean() < 0.02
+
+
 def test_many_copies_of_a_toxic_text_teach_no_more_than_one():
     # Made-up texts: the insult is "grob"; "harmless" stands only in the copies of one toxic text.
     random = np.random.default_rng(6)
