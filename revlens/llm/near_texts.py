@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from revlens.llm.words import CHUNK_BYTES
 from revlens.operators.graph import connected_components
 from revlens.operators.joins import lookup_join
-from revlens.sources.workspace import checkpointed
+from revlens.sources.workspace import stored
 
 #: Sketches of whole texts, an array of 64-bit hashes for each.
 Sketcher = Callable[[list[str]], list[np.ndarray]]
@@ -90,7 +90,7 @@ def _distinct_texts(keyed: DataFrame, sketcher: Sketcher, parts: Parts) -> DataF
     texts = keyed.select(*KEYS, "text_key", "doc_id", described("text").alias("made")).groupBy("text_key").agg(
         F.min_by(F.struct(*KEYS, "doc_id"), order).alias("row"), F.first("made").alias("made")
     )
-    return checkpointed(texts.select(F.monotonically_increasing_id().alias("node"), "text_key", "row.*", "made.*"))
+    return stored(texts.select(F.monotonically_increasing_id().alias("node"), "text_key", "row.*", "made.*"))
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def _candidates(texts: DataFrame) -> DataFrame:
     heads = entries.groupBy("sketch").agg(F.min_by("node", draw).alias("b"), F.count(F.lit(1)).alias("texts"))
     met = lookup_join(entries, heads.where("texts > 1").drop("texts"), "sketch", max_bytes=LOOKUP_BYTES).where("node != b")
     ends = met.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))
-    return checkpointed(ends.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
+    return stored(ends.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
 
 
 def _divided(texts: DataFrame, classes: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def _divided(texts: DataFrame, classes: DataFrame) -> DataFrame:
     ends = entries.groupBy("sketch").agg(
         F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("texts")
     )
-    return checkpointed(lookup_join(entries, ends.where("low < high").select("sketch", "texts"), "sketch", max_bytes=LOOKUP_BYTES))
+    return stored(lookup_join(entries, ends.where("low < high").select("sketch", "texts"), "sketch", max_bytes=LOOKUP_BYTES))
 
 
 def _with_best_linked(divided: DataFrame, links: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def _with_best_linked(divided: DataFrame, links: DataFrame) -> DataFrame:
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
     large = lookup_join(divided.where(F.col("texts") >= MANY_TEXTS), degrees, "node", "left", LOOKUP_BYTES)
     rank = F.struct(F.coalesce("links", F.lit(0)), "node")
-    heads = checkpointed(large.groupBy("sketch").agg(F.max_by(F.struct("node", "class"), rank).alias("head")))
+    heads = stored(large.groupBy("sketch").agg(F.max_by(F.struct("node", "class"), rank).alias("head")))
     met = lookup_join(large, heads, "sketch", max_bytes=LOOKUP_BYTES).where("class != head.class")
     return met.select(F.greatest("node", "head.node").alias("a"), F.least("node", "head.node").alias("b")).distinct()
 
@@ -153,7 +153,7 @@ def _all_between(divided: DataFrame, texts: DataFrame, apart: Apart) -> DataFram
     # Texts of one class need no comparison.  Those of a sketch's largest class are dealt over cells, each
     # to one, and only the others are copied to all of these; every two parts of the others meet in a cell too.
     counts = divided.groupBy("sketch", "class").agg(F.count(F.lit(1)).alias("same"))
-    largest = checkpointed(
+    largest = stored(
         counts.groupBy("sketch").agg(F.max_by("class", F.struct("same", "class")).alias("main"), F.max("same").alias("main_texts"))
     )
     placed = lookup_join(divided, largest, "sketch", max_bytes=LOOKUP_BYTES)
@@ -196,7 +196,7 @@ def _verified(pairs: DataFrame, keyed: DataFrame, texts: DataFrame, test: Test)
         return pd.Series([test(x, y) for x, y in zip(a, b)], dtype=bool)
 
     named = texts.select("node", *KEYS)
-    pairs = checkpointed(pairs)
+    pairs = stored(pairs)
     small = pairs.count() * PAIR_BYTES <= LOOKUP_BYTES
     # Texts are read where they lie.  One of each pair is sent to the other, which crosses the network once for all its pairs.
     wanted = [
@@ -207,7 +207,7 @@ def _verified(pairs: DataFrame, keyed: DataFrame, texts: DataFrame, test: Test)
         keyed.select(*KEYS, F.col("text").alias(f"text_{end}")).join(F.broadcast(rows) if small else rows, KEYS).drop(*KEYS)
         for end, rows in zip("ab", wanted)
     )
-    return checkpointed(one.join(two, "b").where(passed("text_a", "text_b")).select(*pairs.columns))
+    return stored(one.join(two, "b").where(passed("text_a", "text_b")).select(*pairs.columns))
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -219,7 +219,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     while True:
         following = links.select(F.col("node").alias("root"), F.col("root").alias("next"))
         steps = links.join(following, "root", "left")
-        stepped = checkpointed(
+        stepped = stored(
             steps.select("node", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
         )
         links = stepped.drop("moved")
@@ -234,11 +234,11 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     bridges = links.select("a", "b")
     for end in ("a", "b"):
         bridges = bridges.join(classes.toDF(end, f"class_{end}"), end)
-    bridges = checkpointed(bridges.select(F.col("class_a").alias("src"), F.col("class_b").alias("dst")).distinct())
+    bridges = stored(bridges.select(F.col("class_a").alias("src"), F.col("class_b").alias("dst")).distinct())
     if bridges.isEmpty():
         return classes
     joined = connected_components(bridges).select(F.col("node").alias("class"), "component")
-    return checkpointed(
+    return stored(
         lookup_join(classes, joined, "class", "left", LOOKUP_BYTES).select("node", F.coalesce("component", "class").alias("class"))
     )
 
@@ -262,10 +262,10 @@ def text_classes(docs: DataFrame, sketcher: Sketcher, test: Test, parts: Parts,
 
     # Each text first meets the one it shares most sketches with; other pairs
     # matter only where they would join two classes.
-    closest = checkpointed(pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
+    closest = stored(pairs.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
     links = linked(closest)
     roots = chain_ends(links.toDF("node", "root"))
-    classes = checkpointed(texts.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("class")))
+    classes = stored(texts.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("class")))
     rest = pairs.join(closest, ["a", "b"], "left_anti").select("a", "b")
     for end in ("a", "b"):
         rest = rest.join(classes.toDF(end, f"class_{end}"), end)
@@ -283,7 +283,7 @@ def text_classes(docs: DataFrame, sketcher: Sketcher, test: Test, parts: Parts,
     between = _all_between(divided, texts, apart).join(pairs, ["a", "b"], "left_anti")
     classes = _merged(classes, _verified(between, keyed, texts, test))
 
-    named = checkpointed(texts.select("node", "text_key", "doc_id").join(classes, "node"))
+    named = stored(texts.select("node", "text_key", "doc_id").join(classes, "node"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     keepers = named.groupBy("class").agg(
         F.min("doc_id").alias("class_id"), F.min_by("text_key", order).alias("keeper_key")
@@ -296,7 +296,7 @@ def text_classes(docs: DataFrame, sketcher: Sketcher, test: Test, parts: Parts,
 def document_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """``doc_id, class_id``, one row per document."""
     keyed = docs.select("doc_id", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_key"))
-    return keyed.join(checkpointed(classes), "text_key").select("doc_id", "class_id")
+    return keyed.join(stored(classes), "text_key").select("doc_id", "class_id")
 
 
 def one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:

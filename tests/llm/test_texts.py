@@ -7,9 +7,10 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from revlens.llm import bpe, html_text, licences, minhash, order_minhash, quality, tool_calls, toxicity
+from revlens.llm import bpe, html_text, licences, minhash, near_texts, order_minhash, quality, tool_calls, toxicity
 
 ODD_TEXTS = [None, "", " ", "one", "a b c", "İstanbul’da 12 çay", "x" * 3000, "the " * 5000, "\n\n tabs\t\tand  spaces ", "日本語 🎉🎉 text"]
 
@@ -228,3 +229,10 @@ def test_unreadable_arguments_are_reported_as_valid_json():
         assert problem.startswith("arguments: ")
         assert isinstance(json.loads(shown), str)
     assert tool_calls.checked("f", '{"b":1, "a":2}', {"f": {}}) == (None, '{"a":2,"b":1}')
+
+
+def test_the_planned_size_of_a_long_chain_stays_small(spark):
+    links = spark.range(1, 300).select(F.col("id").alias("node"), (F.col("id") - 1).alias("root"))
+    ends = near_texts.chain_ends(links)
+    assert ends.where("root != 0").isEmpty() and ends.count() == 299
+    assert ends._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 64
