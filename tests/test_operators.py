@@ -108,3 +108,10 @@ def test_connected_components_keeps_isolated_nodes(spark):
     nodes = spark.createDataFrame([("lonely",), ("a",)], "node string")
     got = {r["node"]: r["component"] for r in connected_components(edges, nodes).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "x": "x", "y": "x", "lonely": "lonely"}
+
+
+def test_the_planned_size_of_components_stays_small(spark):
+    path = spark.range(60).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    found = connected_components(path)
+    assert found.where("component != 0").isEmpty() and found.count() == 61
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 200
