@@ -15,22 +15,32 @@ def word_places(reviews: DataFrame) -> DataFrame:
     """``word, review_id, business_id, places``: where each word stands in the latest version of each review.
 
     Places count the words of a text from 0.  Reviews without a text have none.
-    The rows of a review are made where its versions met, without another shuffle.
+    The words of a text are sorted in its own row, so no rows have to be grouped.
     """
     latest = latest_reviews(reviews, ["business_id", "text"]).where("text is not null")
-    placed = latest.select("review_id", "business_id", F.posexplode(words("text")).alias("place", "word"))
-    return placed.groupBy("review_id", "word").agg(
-        F.first("business_id").alias("business_id"), F.array_sort(F.collect_list("place")).alias("places")
-    ).select("word", "review_id", "business_id", "places")
+    placed = F.transform(words("text"), lambda word, place: F.struct(word.alias("word"), place.alias("place")))
+    rows = latest.select("review_id", "business_id", F.array_sort(placed).alias("placed"))
+
+    def start(entry: Column, i: Column) -> Column:
+        """``i`` where the run of a word begins, else null."""
+        return F.when(~entry["word"].eqNullSafe(F.get("placed", i - 1)["word"]), i)
+
+    runs = rows.withColumn("starts", F.array_compact(F.transform("placed", start)))
+
+    def run(first: Column, i: Column) -> Column:
+        after = F.coalesce(F.get("starts", i + 1), F.size("placed"))
+        return F.struct(F.get("placed", first)["word"].alias("word"), F.slice("placed", first + 1, after - first)["place"].alias("places"))
+
+    found = runs.select("review_id", "business_id", F.explode(F.transform("starts", run)).alias("found"))
+    return found.select("found.word", "review_id", "business_id", "found.places")
 
 
 def write_index(reviews: DataFrame, path: str) -> None:
-    """Write ``word_places`` sorted by word, so a search reads only the parts that hold its words.
+    """Write ``word_places`` with every file sorted by word, so a search reads only the parts that hold its words.
 
-    A frequent word spreads over several files, ordered by review.
+    Each file indexes the reviews of one task, and the index never crosses the network.
     """
-    order = ["word", "review_id"]
-    word_places(reviews).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    word_places(reviews).sortWithinPartitions("word", "review_id").write.parquet(path)
 
 
 def find_phrase(index: DataFrame, phrase: str) -> DataFrame:

@@ -180,6 +180,24 @@ def test_phrases_are_found_in_the_stored_index(spark, tmp_path):
     assert "PushedFilters: [In(word" in plan
 
 
+def test_a_review_is_indexed_in_one_file(spark, tmp_path):
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+        made = spark.range(40).select(
+            F.concat(F.lit("r"), "id").alias("review_id"), F.lit("b").alias("business_id"), F.lit(at).alias("ingested_at"),
+            F.concat_ws(" ", *(F.concat(F.lit(letter), F.col("id") % 7) for letter in "azmazq")).alias("text"),
+        )
+        phrase_index.write_index(made, str(tmp_path / "words"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    found = phrase_index.stored_index(spark, str(tmp_path / "words")).withColumn("file", F.input_file_name())
+    assert found.select("review_id", "file").distinct().count() == 40 and found.select("file").distinct().count() > 1
+    places = {r.word: r.places for r in found.where("review_id = 'r8'").collect()}
+    assert places == {"a1": [0, 3], "z1": [1, 4], "m1": [2], "q1": [5]}
+
+
 def test_subtotals_match_plain_counts(spark):
     rows = [review(i, f"b{i % 5}", f"u{i % 37}", float(i % 6) or None, START + dt.timedelta(days=9 * i)) for i in range(200)]
     rows += [review(3, "b3", "u1", 5.0, START, sent=99_999), review(500, "b1", "NaN", float("nan")), review(501, "gone", None)]
