@@ -18,13 +18,15 @@ from revlens.sources.workspace import checkpointed
 PENALTY = 10.0
 #: Estimated distance from the solution, in stars, at which the steps end.
 TOLERANCE = 1e-4
+#: Deviations up to this size are broadcast, which sends them through Spark's driver in every step.
+LOOKUP_BYTES = 1 << 20
 
 
 def _deviations(pairs: DataFrame, of: str, given: DataFrame | None = None) -> DataFrame:
     """``of, deviation``: the best value of each, with those of the other side in ``given``."""
     known = F.lit(0.0)
     if given is not None:
-        pairs = lookup_join(pairs, given, [c for c in given.columns if c != "deviation"])
+        pairs = lookup_join(pairs, given, [c for c in given.columns if c != "deviation"], max_bytes=LOOKUP_BYTES)
         known = F.col("deviation")
     rest = F.sum(F.col("above_mean") - F.col("n") * known)
     return pairs.groupBy(of).agg((rest / (F.sum("n") + PENALTY)).alias("deviation"))

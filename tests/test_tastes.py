@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from revlens.plans import warehouse
+from revlens.plans import fair_ratings, warehouse
 from revlens.plans.fair_ratings import PENALTY, reviewer_adjusted_ratings
 from revlens.plans.recommendations import hit_rate, recommend_businesses
 from revlens.sources.tables import BUSINESSES_SCHEMA, REVIEWERS_SCHEMA, REVIEWS_SCHEMA
@@ -39,6 +40,15 @@ def test_adjusted_ratings_solve_the_penalised_least_squares(spark):
     assert reviewer_adjusted_ratings(spark.createDataFrame([], REVIEWS_SCHEMA)).count() == 0
 
 
+def test_many_deviations_do_not_pass_through_the_driver(spark):
+    ids = spark.range(60_000).select(F.concat(F.lit("b"), "id").alias("business_id"))
+    pairs = ids.select("business_id", F.lit("u").alias("user_id"), F.lit(1).alias("n"), F.lit(1.0).alias("above_mean"))
+    for n, broadcast in ((10, True), (60_000, False)):
+        given = ids.limit(n).withColumn("deviation", F.lit(0.5))
+        plan = fair_ratings._deviations(pairs, "user_id", given)._jdf.queryExecution().logical().toString()
+        assert ("strategy=broadcast" in plan) == broadcast
+
+
 def test_recommended_businesses_are_new_to_the_reviewer(spark):
     later = dt.datetime(2024, 5, 1, tzinfo=UTC)
     visits = [("a", "x"), ("a", "y"), ("a", "z"), ("b", "x"), ("b", "y"), ("c", "x"), ("c", "x")]
