@@ -94,7 +94,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     """
     most = (1 - similarity) / (1 + similarity)
     return text_classes(
-        docs, bands, lambda a, b: jaccard(a, b) >= similarity, _distinct_shingles, lambda a, b: most * (a + b) + 1e-6
+        docs,
+        bands,
+        lambda a, b: jaccard(a, b) >= similarity,
+        _distinct_shingles,
+        lambda a, b: most * (a + b) + 1e-6,
+        1 - similarity,
     )
 
 

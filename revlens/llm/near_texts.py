@@ -11,10 +11,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.llm.words import CHUNK_BYTES
+from revlens.llm.words import CHUNK_BYTES, mixed
 from revlens.operators.graph import connected_components
 from revlens.operators.joins import lookup_join
 from revlens.sources.workspace import stored
@@ -29,20 +29,25 @@ Apart = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Test = Callable[[str, str], bool]
 #: Tables up to this size are broadcast; the driver holds several at once.
 LOOKUP_BYTES = 1 << 20
-#: Room of a pair and its text's keys in a broadcast table.
-PAIR_BYTES = 64
+#: Bits that tell which rows may find a partner in a join; they are broadcast, 64 a row.
+BITMAP_BITS = 1 << 23
 #: Texts that a Python worker sketches at once.
 SLICE_TEXTS = 1_000
-#: Parts are counted in so many bins to rule out pairs without their texts.
-BINS = 64
+#: Parts are counted in so many bins of a byte to rule out pairs without their texts; few bins would look alike for long texts.
+BINS = 512
 #: Texts of a sketch that are compared all with all in one place; more are dealt over several.
 CELL_TEXTS = 500
-#: From this many texts of a sketch on, all first meet the one with the most similar texts.
+#: From this many texts of a sketch on, all first meet the one with the most similar texts, then those with a rare part in common.
 MANY_TEXTS = 32
+#: Parts are counted in so many groups to tell rare ones.
+PART_GROUPS = 1 << 14
 
 
 def _outlines(texts: list[str], parts: Parts) -> list[bytes]:
-    """Each text's parts counted in ``BINS`` bins; a few texts at a time, as their hashes take up much room."""
+    """The number of each text's parts, then their counts in ``BINS`` bins, up to 255.
+
+    A few texts at a time, as their hashes take up much room.
+    """
     out, first, size = [], 0, 0
     for i, text in enumerate(texts):
         size += len(text)
@@ -50,12 +55,30 @@ def _outlines(texts: list[str], parts: Parts) -> list[bytes]:
             continue
         hashes, bounds = parts(texts[first : i + 1])
         place = np.repeat(np.arange(i + 1 - first), np.diff(bounds)) * BINS + (hashes % np.uint64(BINS)).astype(np.int64)
-        counts = np.bincount(place, minlength=(i + 1 - first) * BINS).astype(np.int32).reshape(-1, BINS)
-        out += [row.tobytes() for row in counts]
+        counts = np.minimum(np.bincount(place, minlength=(i + 1 - first) * BINS), 255).astype(np.uint8).reshape(-1, BINS)
+        out += [n.tobytes() + row.tobytes() for n, row in zip(np.diff(bounds).astype(np.int32), counts)]
         first, size = i + 1, 0
     return out
 
 
+def _sizes_and_bins(outlines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    rows = np.frombuffer(b"".join(outlines), dtype=np.uint8).reshape(-1, 4 + BINS)
+    return np.ascontiguousarray(rows[:, :4]).view(np.int32)[:, 0], rows[:, 4:].astype(np.int16)
+
+
+def _that_may_match(rows: DataFrame, others: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` without most of those whose columns ``on`` do not occur in ``others``.
+
+    A bitmap of hashes decides where the rows lie, so a join that follows sends few
+    rows in vain.  It never drops a row that occurs.
+    """
+    place = F.pmod(F.xxhash64(*on), F.lit(BITMAP_BITS))
+    word, bit = F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = others.groupBy(word.alias("bitmap_word")).agg(F.bit_or(one).alias("bitmap"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("bitmap_word")) & (F.getbit("bitmap", bit) == 1), "left_semi")
+
+
 #: Two hashes of a document's text and id, which lead from a text's row to the text.
 KEYS = ["key", "other_key"]
 
@@ -93,29 +116,71 @@ def _distinct_texts(keyed: DataFrame, sketcher: Sketcher, parts: Parts) -> DataF
     return stored(texts.select(F.monotonically_increasing_id().alias("node"), "text_key", "row.*", "made.*"))
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
+def _shared_sketches(texts: DataFrame) -> DataFrame:
+    """``node, sketch``: the sketches that a text shares with others."""
+    entries = texts.select("node", F.explode("sketches").alias("sketch"))
+    repeated = stored(entries.groupBy("sketch").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("sketch"))
+    return stored(_that_may_match(entries, repeated, ["sketch"]).join(repeated, "sketch", "left_semi").select("node", "sketch"))
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
     """``a, b, shared``: each text with one other text of every sketch it shares.
 
     The texts of a sketch all meet one of them, drawn anew for each sketch.
     This links most near texts at the cost of one pair a text and sketch.
     """
-    entries = texts.select("node", F.explode("sketches").alias("sketch"))
     draw = F.xxhash64("node", "sketch")
-    heads = entries.groupBy("sketch").agg(F.min_by("node", draw).alias("b"), F.count(F.lit(1)).alias("texts"))
-    met = lookup_join(entries, heads.where("texts > 1").drop("texts"), "sketch", max_bytes=LOOKUP_BYTES).where("node != b")
+    heads = shared.groupBy("sketch").agg(F.min_by("node", draw).alias("b"))
+    met = lookup_join(shared, heads, "sketch", max_bytes=LOOKUP_BYTES).where("node != b")
     ends = met.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))
     return stored(ends.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
 
 
-def _divided(texts: DataFrame, classes: DataFrame) -> DataFrame:
+def _divided(shared: DataFrame, classes: DataFrame) -> DataFrame:
     """``node, class, sketch, texts``: the sketches that texts of different classes share."""
-    entries = texts.join(classes, "node").select("node", "class", F.explode("sketches").alias("sketch"))
+    entries = shared.join(classes, "node").select("node", "class", "sketch")
     ends = entries.groupBy("sketch").agg(
         F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("texts")
     )
     return stored(lookup_join(entries, ends.where("low < high").select("sketch", "texts"), "sketch", max_bytes=LOOKUP_BYTES))
 
 
+def _with_text(rows: DataFrame, keyed: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the text that their ``KEYS`` lead to in place of these."""
+    texts = keyed.select(*KEYS, F.col("text").alias(name))
+    return _that_may_match(texts, rows, KEYS).join(rows, KEYS).drop(*KEYS)
+
+
+def _rare_parts(nodes: DataFrame, keyed: DataFrame, texts: DataFrame, parts: Parts, lacking: float) -> DataFrame:
+    """``node, sketch``: the rarest parts of each text, enough that two similar texts have one in common.
+
+    A similar text lacks at most a share ``lacking`` of the parts.  So of the parts
+    that two such texts have in common, the rarest is among the rarest of either,
+    one more than it can lack.  Texts that only have a frequent passage in common
+    do not meet this way.
+    """
+
+    @F.pandas_udf("array<long>")
+    def numbered(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            found = []
+            for text in batch:
+                hashes = np.sort(parts([text])[0])
+                # The second occurrence of a part is another part than the first.
+                again = np.arange(len(hashes)) - np.searchsorted(hashes, hashes)
+                found.append(mixed(hashes + again.astype(np.uint64) * np.uint64(0xA0761D6478BD642F)).view(np.int64))
+            yield pd.Series(found, dtype=object)
+
+    wanted = texts.select("node", *KEYS).join(nodes, "node", "left_semi")
+    listed = stored(_with_text(wanted, keyed, "text").select("node", numbered("text").alias("parts")))
+    entries = listed.select("node", F.size("parts").alias("size"), F.explode("parts").alias("part"))
+    entries = entries.withColumn("group", F.pmod("part", F.lit(PART_GROUPS)))
+    counts = entries.groupBy("group").agg(F.count(F.lit(1)).alias("rows"))
+    rarest = Window.partitionBy("node").orderBy("rows", "part")
+    ranked = entries.join(F.broadcast(counts), "group").withColumn("rank", F.row_number().over(rarest))
+    return stored(ranked.where(F.col("rank") <= F.floor(F.col("size") * lacking + 1e-6) + 1).select("node", F.col("part").alias("sketch")))
+
+
 def _with_best_linked(divided: DataFrame, links: DataFrame) -> DataFrame:
     """``a, b``: each text of a large sketch with the one there that most texts are linked to."""
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
@@ -127,7 +192,7 @@ def _with_best_linked(divided: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _all_between(divided: DataFrame, texts: DataFrame, apart: Apart) -> DataFrame:
-    """``a, b``: all texts of different classes that share a sketch and may be similar.
+    """``a, b``: all texts of different classes that meet in ``divided`` and may be similar.
 
     The outlines of two texts differ by no more than their parts do, so only
     pairs that cannot pass the test are left out.
@@ -138,15 +203,16 @@ def _all_between(divided: DataFrame, texts: DataFrame, apart: Apart) -> DataFram
             cells = batch.column(0)
             members, bounds = cells.flatten(), np.concatenate([[0], np.cumsum(cells.value_lengths().to_numpy())])
             nodes, classes = members.field("node").to_numpy(), members.field("class").to_numpy()
-            bins = np.frombuffer(b"".join(members.field("bins").to_pylist()), dtype=np.int32).reshape(-1, BINS)
-            sizes = bins.sum(axis=1)
+            outlines = members.field("bins")
             found = [np.empty((2, 0), dtype=np.int64)]
             for first, stop in zip(bounds[:-1], bounds[1:]):
-                for i in range(first, stop - 1):
-                    others = i + 1 + np.flatnonzero(classes[i + 1 : stop] != classes[i])
+                sizes, bins = _sizes_and_bins(outlines[first:stop].to_pylist())
+                node, own_class = nodes[first:stop], classes[first:stop]
+                for i in range(stop - first - 1):
+                    others = i + 1 + np.flatnonzero(own_class[i + 1 :] != own_class[i])
                     near = np.abs(bins[others] - bins[i]).sum(axis=1) <= apart(sizes[others], sizes[i])
-                    others = nodes[others[near]]
-                    found.append(np.stack([np.maximum(others, nodes[i]), np.minimum(others, nodes[i])]))
+                    others = node[others[near]]
+                    found.append(np.stack([np.maximum(others, node[i]), np.minimum(others, node[i])]))
             a, b = np.unique(np.concatenate(found, axis=1), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
@@ -179,15 +245,25 @@ def _possible(pairs: DataFrame, texts: DataFrame, apart: Apart) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def near(one: pd.Series, two: pd.Series) -> pd.Series:
-        bins = [np.frombuffer(b"".join(x), dtype=np.int32).reshape(-1, BINS) for x in (one, two)]
-        return pd.Series(np.abs(bins[0] - bins[1]).sum(axis=1) <= apart(bins[0].sum(axis=1), bins[1].sum(axis=1)))
+        (size, bins), (other_size, other_bins) = _sizes_and_bins(one.tolist()), _sizes_and_bins(two.tolist())
+        return pd.Series(np.abs(bins - other_bins).sum(axis=1) <= apart(size, other_size))
 
     outlined = pairs
     for end in ("a", "b"):
-        outlined = outlined.join(texts.select(F.col("node").alias(end), F.col("outline").alias(f"outline_{end}")), end)
+        outlines = texts.select(F.col("node").alias(end), F.col("outline").alias(f"outline_{end}"))
+        outlined = outlined.join(_that_may_match(outlines, pairs, [end]), end)
     return outlined.where(near("outline_a", "outline_b")).select(*pairs.columns)
 
 
+def _sharing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` whose texts share a sketch."""
+    pairs = both = stored(pairs)
+    for end in ("a", "b"):
+        sketches = texts.select(F.col("node").alias(end), F.col("sketches").alias(f"sketches_{end}"))
+        both = both.join(_that_may_match(sketches, pairs, [end]), end)
+    return both.where(F.arrays_overlap("sketches_a", "sketches_b")).select("a", "b")
+
+
 def _verified(pairs: DataFrame, keyed: DataFrame, texts: DataFrame, test: Test) -> DataFrame:
     """The ``pairs`` of nodes ``a`` and ``b`` whose texts pass the test."""
 
@@ -197,16 +273,9 @@ def _verified(pairs: DataFrame, keyed: DataFrame, texts: DataFrame, test: Test)
 
     named = texts.select("node", *KEYS)
     pairs = stored(pairs)
-    small = pairs.count() * PAIR_BYTES <= LOOKUP_BYTES
-    # Texts are read where they lie.  One of each pair is sent to the other, which crosses the network once for all its pairs.
-    wanted = [
-        pairs.join(named.withColumnRenamed("node", "a"), "a"),
-        pairs.select("b").distinct().join(named.withColumnRenamed("node", "b"), "b"),
-    ]
-    one, two = (
-        keyed.select(*KEYS, F.col("text").alias(f"text_{end}")).join(F.broadcast(rows) if small else rows, KEYS).drop(*KEYS)
-        for end, rows in zip("ab", wanted)
-    )
+    # One text of each pair is sent to the other, which crosses the network once for all its pairs.
+    one = _with_text(pairs.join(named.withColumnRenamed("node", "a"), "a"), keyed, "text_a")
+    two = _with_text(pairs.select("b").distinct().join(named.withColumnRenamed("node", "b"), "b"), keyed, "text_b")
     return stored(one.join(two, "b").where(passed("text_a", "text_b")).select(*pairs.columns))
 
 
@@ -243,19 +312,21 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def text_classes(docs: DataFrame, sketcher: Sketcher, test: Test, parts: Parts, apart: Apart) -> DataFrame:
+def text_classes(docs: DataFrame, sketcher: Sketcher, test: Test, parts: Parts, apart: Apart, lacking: float) -> DataFrame:
     """``text_key, class_id, keeper_key``: the class of every different text.
 
     A class holds all texts linked directly or through others, and every exact
     copy: in the end no two texts of different classes share a sketch and pass
-    the test.  ``parts`` and ``apart`` rule out pairs that cannot pass it.  ``class_id`` is the smallest document
-    id in the class (null if none has one) and ``keeper_key`` the text it
+    the test.  ``parts``, ``apart`` and ``lacking``, the largest share of a text's parts
+    that a similar text can lack, rule out pairs that cannot pass it.  ``class_id`` is the
+    smallest document id in the class (null if none has one) and ``keeper_key`` the text it
     belongs to.  Null texts count as empty, and empty texts as copies.
     """
     keyed = _keyed(docs)
     texts = _distinct_texts(keyed, sketcher, parts)
     keyed = _without_repeats(keyed)
-    pairs = _candidates(texts)
+    shared = _shared_sketches(texts)
+    pairs = _candidates(shared)
 
     def linked(some: DataFrame) -> DataFrame:
         return _verified(_possible(some, texts, apart), keyed, texts, test)
@@ -266,21 +337,24 @@ def text_classes(docs: DataFrame, sketcher: Sketcher, test: Test, parts: Parts,
     links = linked(closest)
     roots = chain_ends(links.toDF("node", "root"))
     classes = stored(texts.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("class")))
-    rest = pairs.join(closest, ["a", "b"], "left_anti").select("a", "b")
+    rest = pairs
     for end in ("a", "b"):
         rest = rest.join(classes.toDF(end, f"class_{end}"), end)
-    more = linked(rest.where("class_a != class_b").select("a", "b"))
+    more = linked(stored(rest.where("class_a != class_b").select("a", "b").join(closest, ["a", "b"], "left_anti")))
     classes = _merged(classes, more)
 
     # Texts that resemble the same one but not each other meet that one, then
     # whatever is still in different classes is compared throughout.
-    divided = _divided(texts, classes)
-    if not divided.where(F.col("texts") >= MANY_TEXTS).isEmpty():
+    divided = _divided(shared, classes)
+    many = F.col("texts") >= MANY_TEXTS
+    if not divided.where(many).isEmpty():
         met = _with_best_linked(divided, links.union(more)).join(pairs, ["a", "b"], "left_anti")
         merged = _merged(classes, linked(met))
         if merged is not classes:
-            classes, divided = merged, _divided(texts, merged)
-    between = _all_between(divided, texts, apart).join(pairs, ["a", "b"], "left_anti")
+            classes, divided = merged, _divided(shared, merged)
+        rare = _rare_parts(divided.where(many).select("node").distinct(), keyed, texts, parts, lacking)
+        divided = divided.where(~many).union(_divided(rare, classes).select(*divided.columns))
+    between = _sharing(_all_between(divided, texts, apart), texts).join(pairs, ["a", "b"], "left_anti")
     classes = _merged(classes, _verified(between, keyed, texts, test))
 
     named = stored(texts.select("node", "text_key", "doc_id").join(classes, "node"))

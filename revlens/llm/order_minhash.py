@@ -187,4 +187,5 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         lambda a, b: similar(a, b, similarity),
         lambda texts: word_hashes([x.lower().encode("utf-8", "surrogatepass") for x in texts]),
         lambda a, b: 2 * (1 - similarity) * np.maximum(a, b) + 1e-6,
+        1 - similarity,
     )

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from revlens.llm import block_topk, minhash, mixing, order_minhash, quality, tool_calls
+from revlens.llm import block_topk, minhash, mixing, near_texts, order_minhash, quality, tool_calls
 from revlens.llm.near_texts import document_classes, one_per_class
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, slot string"
@@ -182,3 +182,22 @@ def test_stages_return_columns_named_like_their_own_unchanged(spark, tmp_path):
         assert out.columns == docs.columns
         kept = out.collect()
         assert kept and all(tuple(r)[4:] == tuple(names) for r in kept)
+
+
+def test_texts_with_only_a_frequent_passage_in_common_are_not_all_compared(spark, monkeypatch):
+    # Made-up texts: half of each is a passage that all have, the other half its own words.
+    passage = " ".join(f"common{i}" for i in range(200))
+    texts = [passage + " " + " ".join(f"own{n}x{i}" for i in range(200)) for n in range(120)]
+    texts.append(texts[7].replace("own7x5 ", "changed "))
+    compared = []
+    verified = near_texts._verified
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(near_texts, "_verified", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_texts.document_classes(docs, order_minhash.near_duplicate_classes(docs)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {n: 7 if n == 120 else n for n in range(121)}
+    assert sum(compared) <= 2 * len(texts)
