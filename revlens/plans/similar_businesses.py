@@ -6,9 +6,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.predicates import usable_user
-from revlens.operators.joins import lookup_join
 from revlens.plans.review_queries import ID_SQL, USABLE_USER_SQL, clean_ids
-from revlens.sources.workspace import checkpointed
+from revlens.sources.workspace import stored
+
+#: Businesses of up to this many reviewers carry them along, so pairs with too few in common are never sent.
+LISTED_REVIEWERS = 32
+
+
+def _numbered(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``visits`` as numbers ``business, person``, and the ``business, business_id, size`` behind them.
+
+    Numbers take a fraction of the room of ids in the pairs.  Businesses are numbered
+    in the order of their ids, reviewers from the one with most businesses on.
+    """
+    number = F.monotonically_increasing_id()
+    businesses = visits.where("business_id IS NOT NULL").groupBy("business_id").agg(F.count(F.lit(1)).alias("size"))
+    businesses = stored(businesses.orderBy("business_id").select(number.alias("business"), "business_id", "size"))
+    people = visits.groupBy("user_id").agg(F.count(F.lit(1)).alias("visited"))
+    people = stored(people.orderBy(F.desc("visited"), "user_id").select(number.alias("person"), "user_id"))
+    return stored(visits.join(businesses, "business_id").join(people, "user_id").select("business", "person", "size")), businesses
 
 
 def _shared_reviewers(visits: DataFrame, min_shared: int) -> DataFrame:
@@ -21,20 +37,21 @@ def _shared_reviewers(visits: DataFrame, min_shared: int) -> DataFrame:
     business therefore forms no pairs.  Pairs found this way then get the
     reviewers left out checked one by one.
     """
-    activity = visits.groupBy("user_id").agg(F.count(F.lit(1)).alias("visited"))
-    ranked = checkpointed(lookup_join(visits, activity, "user_id"))
-    busiest = Window.partitionBy("business_id").orderBy(F.desc("visited"), "user_id")
-    left_out = checkpointed(
-        ranked.withColumn("rank", F.row_number().over(busiest)).where(F.col("rank") < min_shared).select("business_id", "user_id")
-    )
-    forming = checkpointed(ranked.join(left_out, ["business_id", "user_id"], "left_anti").select("business_id", "user_id"))
-    one, two = forming.toDF("a", "user_id"), forming.toDF("b", "user_id")
-    pairs = checkpointed(one.join(two, "user_id").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_shared")))
+    busiest = Window.partitionBy("business").orderBy("person")
+    ranked = stored(visits.withColumn("rank", F.row_number().over(busiest)))
+    left_out = ranked.where(F.col("rank") < min_shared).select("business", "person")
+    listed = visits.where(F.col("size") <= LISTED_REVIEWERS).groupBy("business").agg(F.collect_list("person").alias("people"))
+    forming = stored(ranked.where(F.col("rank") >= min_shared).join(listed, "business", "left").select("business", "person", "people"))
+    one, two = forming.toDF("a", "person", "people_a"), forming.toDF("b", "person", "people_b")
+    enough = F.size(F.array_intersect("people_a", "people_b")) >= min_shared
+    possible = F.col("people_a").isNull() | F.col("people_b").isNull() | enough
+    pairs = one.join(two, "person").where(F.col("a") < F.col("b")).where(possible)
+    pairs = stored(pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_shared")))
 
     checked = None
     for own, other in (("a", "b"), ("b", "a")):
-        asked = pairs.join(left_out.toDF(own, "user_id"), own).select("a", "b", "user_id")
-        both = asked.join(visits.toDF("user_id", other), [other, "user_id"], "left_semi").select("a", "b", "user_id")
+        asked = pairs.join(left_out.toDF(own, "person"), own).select("a", "b", "person")
+        both = asked.join(visits.select(F.col("business").alias(other), "person"), [other, "person"], "left_semi").select("a", "b", "person")
         checked = both if checked is None else checked.union(both)
     more = checked.distinct().groupBy("a", "b").agg(F.count(F.lit(1)).alias("more"))
     total = (F.col("n_shared") + F.coalesce("more", F.lit(0))).alias("n_shared")
@@ -48,20 +65,20 @@ def similar_businesses(reviews: DataFrame, k: int = 5, min_shared: int = 2) -> D
     reviewed both.  Ties go to the greater number of common reviewers, then to
     the smaller id.  Reviewers without a usable id do not count.
     """
-    visits = checkpointed(clean_ids(reviews.where(usable_user("user_id"))).select("user_id", "business_id").distinct())
-    sizes = checkpointed(visits.groupBy("business_id").agg(F.count(F.lit(1)).alias("size")))
+    visits = stored(clean_ids(reviews.where(usable_user("user_id"))).select("user_id", "business_id").distinct())
+    visits, businesses = _numbered(visits)
     pairs = _shared_reviewers(visits, min_shared)
     for end in ("a", "b"):
-        pairs = lookup_join(pairs, sizes.toDF(end, f"size_{end}"), end)
+        pairs = pairs.join(businesses.select(F.col("business").alias(end), F.col("size").alias(f"size_{end}")), end)
     similarity = F.col("n_shared") / (F.col("size_a") + F.col("size_b") - F.col("n_shared"))
-    scored = checkpointed(pairs.select("a", "b", "n_shared", similarity.alias("similarity")))
-    both = scored.union(scored.select("b", "a", "n_shared", "similarity")).toDF(
-        "business_id", "similar_id", "n_shared", "similarity"
-    )
-    best = Window.partitionBy("business_id").orderBy(F.desc("similarity"), F.desc("n_shared"), "similar_id")
+    scored = stored(pairs.select("a", "b", "n_shared", similarity.alias("similarity")))
+    both = scored.union(scored.select("b", "a", "n_shared", "similarity")).toDF("business", "similar", "n_shared", "similarity")
+    best = Window.partitionBy("business").orderBy(F.desc("similarity"), F.desc("n_shared"), "similar")
+    top = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    similar = businesses.select(F.col("business").alias("similar"), F.col("business_id").alias("similar_id"))
     return (
-        both.withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
+        top.join(businesses.select("business", "business_id"), "business")
+        .join(similar, "similar")
         .select("business_id", "rank", "similar_id", "n_shared", "similarity")
     )
 

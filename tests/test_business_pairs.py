@@ -60,6 +60,21 @@ def test_similar_businesses_match_all_pairs(spark, min_shared):
     assert set(rows_of(found)) == expected
 
 
+def test_small_businesses_with_too_few_reviewers_in_common_form_no_pairs(spark, monkeypatch):
+    kept = []
+    stored = similar_businesses.stored
+    monkeypatch.setattr(similar_businesses, "stored", lambda df: kept.append(stored(df)) or kept[-1])
+    # "u" and "v" reviewed all of the businesses they share, every other reviewer one.
+    rows = [review(i, f"b{i:02d}", "u") for i in range(30)] + [review(100 + i, f"b{i:02d}", f"own{i}") for i in range(30)]
+    rows += [review(200 + i, f"b{i:02d}", "v") for i in (3, 4)] + [review(300 + i, f"b{i:02d}", "busy") for i in range(10, 50)]
+    found = similar_businesses.similar_businesses(spark.createDataFrame(rows, REVIEWS_SCHEMA), k=50)
+    shared = {(r.business_id, r.similar_id) for r in found.collect()}
+    both = [f"b{i:02d}" for i in range(10, 30)]
+    assert shared == {("b03", "b04"), ("b04", "b03")} | set(itertools.permutations(both, 2))
+    pairs = next(df for df in kept if df.columns == ["a", "b", "n_shared"])
+    assert pairs.count() == len(shared) // 2
+
+
 def test_a_very_active_reviewer_forms_no_pairs(spark):
     rows = [review(i, f"b{i}", "busy") for i in range(200)] + [review(300 + i, f"b{i}", "u") for i in range(2)]
     found = similar_businesses.similar_businesses(spark.createDataFrame(rows, REVIEWS_SCHEMA))
