@@ -24,6 +24,8 @@ TRAIN_BEFORE = "2024-01-01"
 STAR_LEVELS = (1, 2, 3, 4, 5)
 NUM_FEATURES = 1 << 18
 SMOOTHING = 0.3
+#: Tasks that sum up terms by star level; each sends a number for every term and level to one place.
+SUM_TASKS = 32
 
 
 def usable(reviews: DataFrame) -> DataFrame:
@@ -57,7 +59,8 @@ def train(training: DataFrame) -> PipelineModel:
     The hashed counts feed two passes (IDF, then the class sums), so they are
     computed once and kept; when the input arrives in fewer partitions than
     the cluster has cores, the rows are spread out first so the text work runs
-    in parallel.
+    in parallel.  The class sums are made in few tasks, however many partitions
+    there are, as those of all tasks meet in one.
     """
     spark = training.sparkSession
     rows = training.select("text", (F.col("stars").cast("double") - 1.0).alias("label"))
@@ -69,7 +72,7 @@ def train(training: DataFrame) -> PipelineModel:
         idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2).fit(counts)
         bayes = NaiveBayes(
             featuresCol="features", labelCol="label", smoothing=SMOOTHING, modelType="multinomial"
-        ).fit(idf.transform(counts))
+        ).fit(idf.transform(counts).coalesce(min(cores, SUM_TASKS)))
     finally:
         counts.unpersist()
     return PipelineModel(stages=[*featurizer().stages, idf, bayes])

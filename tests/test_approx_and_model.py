@@ -81,6 +81,15 @@ def test_rating_model_beats_baseline_and_is_deterministic(spark):
     assert {r[0] for r in first.select("predicted").distinct().collect()} <= {1, 2, 3, 4, 5}
 
 
+def test_class_sums_are_made_in_few_tasks(spark, monkeypatch):
+    tasks = []
+    fit = M.NaiveBayes.fit
+    monkeypatch.setattr(M.NaiveBayes, "fit", lambda self, rows: tasks.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    rows = spark.createDataFrame([("good food", 5.0), ("bad food", 1.0)] * 40, "text string, stars double")
+    M.train(rows.repartition(80))
+    assert tasks == [min(spark.sparkContext.defaultParallelism, M.SUM_TASKS)]
+
+
 def test_rating_model_needs_training_rows(spark):
     from revlens.sources.tables import REVIEWS_SCHEMA
 
