@@ -99,7 +99,6 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         lambda a, b: jaccard(a, b) >= similarity,
         _distinct_shingles,
         lambda a, b: most * (a + b) + 1e-6,
-        1 - similarity,
     )
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.llm.words import CHUNK_BYTES, mixed
+from revlens.llm.words import CHUNK_BYTES
 from revlens.operators.graph import connected_components
 from revlens.operators.joins import lookup_join
 from revlens.sources.workspace import stored
@@ -34,13 +34,11 @@ BITMAP_BITS = 1 << 23
 #: Texts that a Python worker sketches at once.
 SLICE_TEXTS = 1_000
 #: Parts are counted in so many bins of a byte to rule out pairs without their texts; few bins would look alike for long texts.
-BINS = 512
+BINS = 2048
 #: Texts of a sketch that are compared all with all in one place; more are dealt over several.
 CELL_TEXTS = 500
-#: From this many texts of a sketch on, all first meet the one with the most similar texts, then those with a rare part in common.
+#: From this many texts of a sketch on, all first meet the one with the most similar texts.
 MANY_TEXTS = 32
-#: Parts are counted in so many groups to tell rare ones.
-PART_GROUPS = 1 << 14
 
 
 def _outlines(texts: list[str], parts: Parts) -> list[bytes]:
@@ -126,23 +124,26 @@ def _shared_sketches(texts: DataFrame) -> DataFrame:
 def _candidates(shared: DataFrame) -> DataFrame:
     """``a, b, shared``: each text with one other text of every sketch it shares.
 
-    The texts of a sketch all meet one of them, drawn anew for each sketch.
-    This links most near texts at the cost of one pair a text and sketch.
+    The texts of a sketch all meet the first of them in one random order of all texts.
+    So texts that share many sketches mostly meet the same few, and the pairs of a large
+    group of near copies stay few.
     """
-    draw = F.xxhash64("node", "sketch")
-    heads = shared.groupBy("sketch").agg(F.min_by("node", draw).alias("b"))
+    heads = shared.groupBy("sketch").agg(F.min_by("node", F.struct(F.xxhash64("node"), "node")).alias("b"))
     met = lookup_join(shared, heads, "sketch", max_bytes=LOOKUP_BYTES).where("node != b")
     ends = met.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b"))
     return stored(ends.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
 
 
 def _divided(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """``node, class, sketch, texts``: the sketches that texts of different classes share."""
+    """``node, class, sketch, texts``: the sketches that more than two texts of different classes share.
+
+    The texts of a smaller one are a pair that has been compared.
+    """
     entries = shared.join(classes, "node").select("node", "class", "sketch")
     ends = entries.groupBy("sketch").agg(
         F.min("class").alias("low"), F.max("class").alias("high"), F.count(F.lit(1)).alias("texts")
     )
-    return stored(lookup_join(entries, ends.where("low < high").select("sketch", "texts"), "sketch", max_bytes=LOOKUP_BYTES))
+    return stored(lookup_join(entries, ends.where("low < high and texts > 2").select("sketch", "texts"), "sketch", max_bytes=LOOKUP_BYTES))
 
 
 def _with_text(rows: DataFrame, keyed: DataFrame, name: str) -> DataFrame:
@@ -151,36 +152,6 @@ def _with_text(rows: DataFrame, keyed: DataFrame, name: str) -> DataFrame:
     return _that_may_match(texts, rows, KEYS).join(rows, KEYS).drop(*KEYS)
 
 
-def _rare_parts(nodes: DataFrame, keyed: DataFrame, texts: DataFrame, parts: Parts, lacking: float) -> DataFrame:
-    """``node, sketch``: the rarest parts of each text, enough that two similar texts have one in common.
-
-    A similar text lacks at most a share ``lacking`` of the parts.  So of the parts
-    that two such texts have in common, the rarest is among the rarest of either,
-    one more than it can lack.  Texts that only have a frequent passage in common
-    do not meet this way.
-    """
-
-    @F.pandas_udf("array<long>")
-    def numbered(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            found = []
-            for text in batch:
-                hashes = np.sort(parts([text])[0])
-                # The second occurrence of a part is another part than the first.
-                again = np.arange(len(hashes)) - np.searchsorted(hashes, hashes)
-                found.append(mixed(hashes + again.astype(np.uint64) * np.uint64(0xA0761D6478BD642F)).view(np.int64))
-            yield pd.Series(found, dtype=object)
-
-    wanted = texts.select("node", *KEYS).join(nodes, "node", "left_semi")
-    listed = stored(_with_text(wanted, keyed, "text").select("node", numbered("text").alias("parts")))
-    entries = listed.select("node", F.size("parts").alias("size"), F.explode("parts").alias("part"))
-    entries = entries.withColumn("group", F.pmod("part", F.lit(PART_GROUPS)))
-    counts = entries.groupBy("group").agg(F.count(F.lit(1)).alias("rows"))
-    rarest = Window.partitionBy("node").orderBy("rows", "part")
-    ranked = entries.join(F.broadcast(counts), "group").withColumn("rank", F.row_number().over(rarest))
-    return stored(ranked.where(F.col("rank") <= F.floor(F.col("size") * lacking + 1e-6) + 1).select("node", F.col("part").alias("sketch")))
-
-
 def _with_best_linked(divided: DataFrame, links: DataFrame) -> DataFrame:
     """``a, b``: each text of a large sketch with the one there that most texts are linked to."""
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links"))
@@ -210,14 +181,17 @@ def _all_between(divided: DataFrame, texts: DataFrame, apart: Apart) -> DataFram
                 node, own_class = nodes[first:stop], classes[first:stop]
                 for i in range(stop - first - 1):
                     others = i + 1 + np.flatnonzero(own_class[i + 1 :] != own_class[i])
-                    near = np.abs(bins[others] - bins[i]).sum(axis=1) <= apart(sizes[others], sizes[i])
-                    others = node[others[near]]
+                    bound = apart(sizes[others], sizes[i])
+                    fit = np.abs(sizes[others] - sizes[i]) <= bound
+                    others, bound = others[fit], bound[fit]
+                    others = node[others[np.abs(bins[others] - bins[i]).sum(axis=1) <= bound]]
                     found.append(np.stack([np.maximum(others, node[i]), np.minimum(others, node[i])]))
             a, b = np.unique(np.concatenate(found, axis=1), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    # Texts of one class need no comparison.  Those of a sketch's largest class are dealt over cells, each
-    # to one, and only the others are copied to all of these; every two parts of the others meet in a cell too.
+    # The texts of most sketches fit in one cell.  Of a larger sketch, texts of one class need no comparison: those of the
+    # largest class are dealt over cells, each to one, and only the others are copied to all of these; every two parts of
+    # the others meet in a cell too.
     counts = divided.groupBy("sketch", "class").agg(F.count(F.lit(1)).alias("same"))
     largest = stored(
         counts.groupBy("sketch").agg(F.max_by("class", F.struct("same", "class")).alias("main"), F.max("same").alias("main_texts"))
@@ -233,7 +207,12 @@ def _all_between(divided: DataFrame, texts: DataFrame, apart: Apart) -> DataFram
     to_others = F.transform(
         F.sequence(F.lit(0), other_cells - 1), lambda cell: F.struct(F.least(part, cell).alias("low"), F.greatest(part, cell).alias("high"))
     )
-    cells = F.when(F.col("class") == F.col("main"), main).otherwise(F.concat(to_main, to_others))
+    only = F.array(F.struct(F.lit(0).alias("low"), none.alias("high")))
+    cells = (
+        F.when(F.col("texts") <= CELL_TEXTS, only)
+        .when(F.col("class") == F.col("main"), main)
+        .otherwise(F.concat(to_main, to_others))
+    )
     outlines = texts.select("node", F.col("outline").alias("bins"))
     dealt = placed.select("sketch", "node", "class", F.explode(cells).alias("cell")).join(outlines, "node")
     members = dealt.groupBy("sketch", "cell").agg(F.collect_list(F.struct("node", "class", "bins")).alias("texts"))
@@ -255,15 +234,6 @@ def _possible(pairs: DataFrame, texts: DataFrame, apart: Apart) -> DataFrame:
     return outlined.where(near("outline_a", "outline_b")).select(*pairs.columns)
 
 
-def _sharing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` whose texts share a sketch."""
-    pairs = both = stored(pairs)
-    for end in ("a", "b"):
-        sketches = texts.select(F.col("node").alias(end), F.col("sketches").alias(f"sketches_{end}"))
-        both = both.join(_that_may_match(sketches, pairs, [end]), end)
-    return both.where(F.arrays_overlap("sketches_a", "sketches_b")).select("a", "b")
-
-
 def _verified(pairs: DataFrame, keyed: DataFrame, texts: DataFrame, test: Test) -> DataFrame:
     """The ``pairs`` of nodes ``a`` and ``b`` whose texts pass the test."""
 
@@ -312,15 +282,14 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def text_classes(docs: DataFrame, sketcher: Sketcher, test: Test, parts: Parts, apart: Apart, lacking: float) -> DataFrame:
+def text_classes(docs: DataFrame, sketcher: Sketcher, test: Test, parts: Parts, apart: Apart) -> DataFrame:
     """``text_key, class_id, keeper_key``: the class of every different text.
 
     A class holds all texts linked directly or through others, and every exact
     copy: in the end no two texts of different classes share a sketch and pass
-    the test.  ``parts``, ``apart`` and ``lacking``, the largest share of a text's parts
-    that a similar text can lack, rule out pairs that cannot pass it.  ``class_id`` is the
-    smallest document id in the class (null if none has one) and ``keeper_key`` the text it
-    belongs to.  Null texts count as empty, and empty texts as copies.
+    the test.  ``parts`` and ``apart`` rule out pairs that cannot pass it.  ``class_id`` is
+    the smallest document id in the class (null if none has one) and ``keeper_key`` the text
+    it belongs to.  Null texts count as empty, and empty texts as copies.
     """
     keyed = _keyed(docs)
     texts = _distinct_texts(keyed, sketcher, parts)
@@ -346,15 +315,12 @@ def text_classes(docs: DataFrame, sketcher: Sketcher, test: Test, parts: Parts,
     # Texts that resemble the same one but not each other meet that one, then
     # whatever is still in different classes is compared throughout.
     divided = _divided(shared, classes)
-    many = F.col("texts") >= MANY_TEXTS
-    if not divided.where(many).isEmpty():
+    if not divided.where(F.col("texts") >= MANY_TEXTS).isEmpty():
         met = _with_best_linked(divided, links.union(more)).join(pairs, ["a", "b"], "left_anti")
         merged = _merged(classes, linked(met))
         if merged is not classes:
             classes, divided = merged, _divided(shared, merged)
-        rare = _rare_parts(divided.where(many).select("node").distinct(), keyed, texts, parts, lacking)
-        divided = divided.where(~many).union(_divided(rare, classes).select(*divided.columns))
-    between = _sharing(_all_between(divided, texts, apart), texts).join(pairs, ["a", "b"], "left_anti")
+    between = _all_between(divided, texts, apart).join(pairs, ["a", "b"], "left_anti")
     classes = _merged(classes, _verified(between, keyed, texts, test))
 
     named = stored(texts.select("node", "text_key", "doc_id").join(classes, "node"))

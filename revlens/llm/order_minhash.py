@@ -180,12 +180,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     Two texts are linked if at most a share ``1 - similarity`` of the longer
     one's words has to be edited.
     """
-    # An edit takes at most one word from either text.
+    # An edit takes at most one word from either text, so neither has more words of its own than there
+    # are edits.  The longer text has as many more of them as it is longer.
     return text_classes(
         docs,
         order_sketches,
         lambda a, b: similar(a, b, similarity),
         lambda texts: word_hashes([x.lower().encode("utf-8", "surrogatepass") for x in texts]),
-        lambda a, b: 2 * (1 - similarity) * np.maximum(a, b) + 1e-6,
-        1 - similarity,
+        lambda a, b: 2 * np.floor((1 - similarity) * np.maximum(a, b) + 1e-9) - np.abs(a - b),
     )

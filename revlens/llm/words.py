@@ -13,7 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 
 SHINGLE_WORDS = 5
-CHUNK_BYTES = 1 << 20
+#: Texts hashed together; the arrays made on the way take some fifty times as much.
+CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _SHINGLE_BASE = np.uint64(0xD6E8FEB86659FD93)
 _powers: dict[str, np.ndarray] = {}

@@ -201,3 +201,22 @@ def test_texts_with_only_a_frequent_passage_in_common_are_not_all_compared(spark
     found = near_texts.document_classes(docs, order_minhash.near_duplicate_classes(docs)).collect()
     assert {r["doc_id"]: r["class_id"] for r in found} == {n: 7 if n == 120 else n for n in range(121)}
     assert sum(compared) <= 2 * len(texts)
+
+
+def test_texts_a_little_too_far_apart_are_not_all_compared(spark, monkeypatch):
+    # Made-up texts: three quarters are a passage that all have, the rest are words that each shares with a few others.
+    random = np.random.default_rng(4)
+    passage = " ".join(f"common{i}" for i in range(360))
+    texts = [passage + "".join(f" other{i}" for i in random.choice(2_000, 120, replace=False)) for _ in range(120)]
+    compared = []
+    verified = near_texts._verified
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(near_texts, "_verified", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_texts.document_classes(docs, order_minhash.near_duplicate_classes(docs)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {n: n for n in range(120)}
+    assert sum(compared) <= 2 * len(texts)
