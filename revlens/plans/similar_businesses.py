@@ -12,6 +12,9 @@ from revlens.sources.workspace import stored
 #: Businesses of up to this many reviewers carry them along, so pairs with too few in common are never sent.
 LISTED_REVIEWERS = 32
 
+#: The most active reviewers of all, of whom each business keeps one bit each in a ``bigint``.
+MARKED_REVIEWERS = 64
+
 
 def _numbered(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``visits`` as numbers ``business, person``, and the ``business, business_id, size`` behind them.
@@ -28,34 +31,38 @@ def _numbered(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _shared_reviewers(visits: DataFrame, min_shared: int) -> DataFrame:
-    """``a, b, n_shared`` for every two businesses with at least ``min_shared`` reviewers in common.
+    """``a, b, n_shared, size_a, size_b`` for every two businesses with at least ``min_shared`` reviewers in common.
 
     Reviewers are ordered by how many businesses they reviewed.  Of the
     reviewers that two businesses share, all but ``min_shared - 1`` can be the
     most active ones of either, so pairs are formed without each business's
-    ``min_shared - 1`` most active reviewers.  One who reviewed nearly every
-    business therefore forms no pairs.  Pairs found this way then get the
-    reviewers left out checked one by one.
+    ``min_shared - 1`` most active reviewers, if they are among the
+    ``MARKED_REVIEWERS`` most active of all.  One who reviewed nearly every
+    business therefore forms no pairs.  The bits of both businesses tell which
+    of the reviewers left out they have in common.
     """
     busiest = Window.partitionBy("business").orderBy("person")
-    ranked = stored(visits.withColumn("rank", F.row_number().over(busiest)))
-    left_out = ranked.where(F.col("rank") < min_shared).select("business", "person")
+    bit = F.when(F.col("person") < MARKED_REVIEWERS, F.expr("shiftleft(1L, CAST(person AS INT))"))
+    left_out = F.when(F.row_number().over(busiest) < min_shared, bit)
+    ranked = stored(visits.select("business", "person", "size", bit.alias("bit"), left_out.alias("left_out")))
+    known = ranked.groupBy("business").agg(
+        F.max("size").alias("size"),
+        F.coalesce(F.bit_or("bit"), F.lit(0)).alias("marked"),
+        F.coalesce(F.bit_or("left_out"), F.lit(0)).alias("left_out"),
+    )
+    known = stored(known)
     listed = visits.where(F.col("size") <= LISTED_REVIEWERS).groupBy("business").agg(F.collect_list("person").alias("people"))
-    forming = stored(ranked.where(F.col("rank") >= min_shared).join(listed, "business", "left").select("business", "person", "people"))
+    forming = stored(ranked.where("left_out IS NULL").join(listed, "business", "left").select("business", "person", "people"))
     one, two = forming.toDF("a", "person", "people_a"), forming.toDF("b", "person", "people_b")
     enough = F.size(F.array_intersect("people_a", "people_b")) >= min_shared
     possible = F.col("people_a").isNull() | F.col("people_b").isNull() | enough
     pairs = one.join(two, "person").where(F.col("a") < F.col("b")).where(possible)
     pairs = stored(pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_shared")))
 
-    checked = None
-    for own, other in (("a", "b"), ("b", "a")):
-        asked = pairs.join(left_out.toDF(own, "person"), own).select("a", "b", "person")
-        both = asked.join(visits.select(F.col("business").alias(other), "person"), [other, "person"], "left_semi").select("a", "b", "person")
-        checked = both if checked is None else checked.union(both)
-    more = checked.distinct().groupBy("a", "b").agg(F.count(F.lit(1)).alias("more"))
-    total = (F.col("n_shared") + F.coalesce("more", F.lit(0))).alias("n_shared")
-    return pairs.join(more, ["a", "b"], "left").select("a", "b", total).where(F.col("n_shared") >= min_shared)
+    for end in ("a", "b"):
+        pairs = pairs.join(known.toDF(end, f"size_{end}", f"marked_{end}", f"left_out_{end}"), end)
+    more = F.expr("bit_count(marked_a & marked_b & (left_out_a | left_out_b))")
+    return pairs.withColumn("n_shared", F.col("n_shared") + more).where(F.col("n_shared") >= min_shared)
 
 
 def similar_businesses(reviews: DataFrame, k: int = 5, min_shared: int = 2) -> DataFrame:
@@ -68,8 +75,6 @@ def similar_businesses(reviews: DataFrame, k: int = 5, min_shared: int = 2) -> D
     visits = stored(clean_ids(reviews.where(usable_user("user_id"))).select("user_id", "business_id").distinct())
     visits, businesses = _numbered(visits)
     pairs = _shared_reviewers(visits, min_shared)
-    for end in ("a", "b"):
-        pairs = pairs.join(businesses.select(F.col("business").alias(end), F.col("size").alias(f"size_{end}")), end)
     similarity = F.col("n_shared") / (F.col("size_a") + F.col("size_b") - F.col("n_shared"))
     scored = stored(pairs.select("a", "b", "n_shared", similarity.alias("similarity")))
     both = scored.union(scored.select("b", "a", "n_shared", "similarity")).toDF("business", "similar", "n_shared", "similarity")

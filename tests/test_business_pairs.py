@@ -41,8 +41,9 @@ def test_queries_equal_their_statements(spark, scale, request):
     assert_same_rows(*metres)
 
 
-@pytest.mark.parametrize("min_shared", [1, 2, 3])
-def test_similar_businesses_match_all_pairs(spark, min_shared):
+@pytest.mark.parametrize(("min_shared", "marked"), [(1, 64), (2, 64), (3, 64), (3, 2)])
+def test_similar_businesses_match_all_pairs(spark, monkeypatch, min_shared, marked):
+    monkeypatch.setattr(similar_businesses, "MARKED_REVIEWERS", marked)  # 2 makes most businesses keep busy reviewers
     random = np.random.default_rng(min_shared)
     visits = {(f"b{b:02d}", "u0") for b in range(40)} | {(f"b{b:02d}", "u1") for b in range(0, 40, 2)}
     visits |= {(f"b{b:02d}", f"u{u}") for b, u in random.integers(0, 40, (250, 2)).tolist()}
@@ -81,6 +82,25 @@ def test_a_very_active_reviewer_forms_no_pairs(spark):
     assert {(r.business_id, r.similar_id, r.n_shared) for r in found.collect()} == {("b0", "b1", 2), ("b1", "b0", 2)}
 
 
+def test_every_marked_reviewer_left_out_is_counted(spark):
+    rows = [review(100 * b + u, f"b{b}", f"u{u:02d}") for b in range(2) for u in range(70)]
+    found = similar_businesses.similar_businesses(spark.createDataFrame(rows, REVIEWS_SCHEMA), min_shared=70)
+    assert {(r.business_id, r.similar_id, r.n_shared) for r in found.collect()} == {("b0", "b1", 70), ("b1", "b0", 70)}
+
+
+def test_counted_pairs_only_meet_the_table_of_businesses(spark):
+    visits = spark.createDataFrame([(b, u, 3) for b in range(4) for u in range(3)], "business long, person long, size long")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        pairs = similar_businesses._shared_reviewers(visits, 2)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert plan.count("Exchange hashpartitioning") <= 4  # both sides of one join for each end of a pair
+
+
 @pytest.mark.parametrize("crowd", [1, 64])
 def test_nearest_points_match_all_distances(spark, monkeypatch, crowd):
     monkeypatch.setattr(nearest, "CELL_PLACES", crowd)  # 1 makes nearly every level take part
