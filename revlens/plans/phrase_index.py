phrase_search: index at most some 5,000 reviews in a task

Symptom: writing the word index spilled to disk; 229 MB for 229,000 reviews with 3 GB of memory for eight tasks.
Evidence: tasks were cut by the size of the compressed texts, but each sorts all words of its texts, which take many times that room; one task held 236 MB.
Fix: the reviews are dealt by id over a number of tasks that grows with them before the latest versions are picked, in the one shuffle that was there already.
Effect: at 1 GB of input CPU 1170 -> 1115 s, shuffle 1.11 -> 1.06 GB, spill 4.02 -> 0.00 GB, read 0.61 -> 0.88 GB, longest task 75 -> 8 s, peak JVM execution memory of a task 1346 -> 138 MB; at 6 GB of input CPU 5618 -> 5174 s, shuffle 6.78 -> 6.46 GB, spill 32.09 -> 0.00 GB, read 4.17 -> 5.40 GB, longest task 77 -> 8 s, peak JVM execution memory of a task 1279 -> 243 MB; with hot keys, at 1 GB of input CPU 1071 -> 1072 s, shuffle 1.10 -> 1.05 GB, spill 4.64 -> 0.00 GB, read 0.61 -> 0.86 GB, longest task 65 -> 10 s, peak JVM execution memory of a task 1313 -> 138 MB.

@@ -11,6 +11,10 @@ from revlens.functions.words import words
 from revlens.plans.review_queries import latest_reviews
 
 
+#: Reviews indexed by one task.  It sorts all of their words at once, which takes some 10 KB a review.
+REVIEWS_A_FILE = 5_000
+
+
 def word_places(reviews: DataFrame) -> DataFrame:
     """``word, review_id, business_id, places``: where each word stands in the latest version of each review.
 
@@ -39,7 +43,11 @@ def write_index(reviews: DataFrame, path: str) -> None:
     """Write ``word_places`` with every file sorted by word, so a search reads only the parts that hold its words.
 
     Each file indexes the reviews of one task, and the index never crosses the network.
+    The number of tasks grows with the reviews, so none has more words to sort than its memory holds.
     """
+    files = reviews.count() // REVIEWS_A_FILE
+    if files > 1:
+        reviews = reviews.select("review_id", "business_id", "text", "ingested_at").repartition(files, "review_id")
     word_places(reviews).sortWithinPartitions("word", "review_id").write.parquet(path)
 
 

@@ -233,6 +233,18 @@ def test_a_review_is_indexed_in_one_file(spark, tmp_path):
     assert places == {"a1": [0, 3], "z1": [1, 4], "m1": [2], "q1": [5]}
 
 
+def test_more_reviews_are_indexed_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(phrase_index, "REVIEWS_A_FILE", 10)
+    rows = [review(i % 300, "b", "u", text=f"very good {i}" if i % 7 else None, sent=i) for i in range(400)]
+    phrase_index.write_index(spark.createDataFrame(rows, REVIEWS_SCHEMA), str(tmp_path / "words"))
+    index = phrase_index.stored_index(spark, str(tmp_path / "words"))
+    per_file = index.groupBy(F.input_file_name()).agg(F.countDistinct("review_id")).collect()
+    assert len(per_file) > 20 and max(n for _, n in per_file) < 40
+    latest = {i % 300: i for i in range(400)}
+    found = {(r.review_id, r.n_matches) for r in phrase_index.find_phrase(index, "very good").collect()}
+    assert found == {(f"r{number:05d}", 1) for number, i in latest.items() if i % 7}
+
+
 def test_subtotals_match_plain_counts(spark):
     rows = [review(i, f"b{i % 5}", f"u{i % 37}", float(i % 6) or None, START + dt.timedelta(days=9 * i)) for i in range(200)]
     rows += [review(3, "b3", "u1", 5.0, START, sent=99_999), review(500, "b1", "NaN", float("nan")), review(501, "gone", None)]
