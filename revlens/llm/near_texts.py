@@ -39,6 +39,8 @@ BINS = 2048
 CELL_TEXTS = 500
 #: From this many texts of a sketch on, all first meet the one with the most similar texts.
 MANY_TEXTS = 32
+#: Pairs of one text that are tested in one place; those of a text with more are dealt over several.
+TESTS_TOGETHER = 64
 
 
 def _outlines(texts: list[str], parts: Parts) -> list[bytes]:
@@ -234,19 +236,28 @@ def _possible(pairs: DataFrame, texts: DataFrame, apart: Apart) -> DataFrame:
     return outlined.where(near("outline_a", "outline_b")).select(*pairs.columns)
 
 
+def _dealt(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with a ``part`` for each: the pairs of a text ``b`` that has many fall into several."""
+    parts = F.ceil(F.count(F.lit(1)) / TESTS_TOGETHER).alias("parts")
+    busy = pairs.groupBy("b").agg(parts).where("parts > 1")
+    part = F.pmod(F.xxhash64("a"), F.coalesce("parts", F.lit(1)))
+    return lookup_join(pairs, busy, "b", "left", LOOKUP_BYTES).select("a", "b", part.alias("part"))
+
+
 def _verified(pairs: DataFrame, keyed: DataFrame, texts: DataFrame, test: Test) -> DataFrame:
-    """The ``pairs`` of nodes ``a`` and ``b`` whose texts pass the test."""
+    """The pairs of nodes ``a`` and ``b`` whose texts pass the test."""
 
     @F.pandas_udf("boolean")
     def passed(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([test(x, y) for x, y in zip(a, b)], dtype=bool)
 
     named = texts.select("node", *KEYS)
-    pairs = stored(pairs)
-    # One text of each pair is sent to the other, which crosses the network once for all its pairs.
+    pairs = stored(_dealt(stored(pairs.select("a", "b"))))
+    # One text of each pair is sent to the other, which crosses the network once for all its pairs of a part.
     one = _with_text(pairs.join(named.withColumnRenamed("node", "a"), "a"), keyed, "text_a")
-    two = _with_text(pairs.select("b").distinct().join(named.withColumnRenamed("node", "b"), "b"), keyed, "text_b")
-    return stored(one.join(two, "b").where(passed("text_a", "text_b")).select(*pairs.columns))
+    two = _with_text(pairs.select("b", "part").distinct().join(named.withColumnRenamed("node", "b"), "b"), keyed, "text_b")
+    # The tests take most of the time, so they run where the parts are dealt to, not where the texts happen to lie.
+    return stored(one.join(two.hint("merge"), ["b", "part"]).where(passed("text_a", "text_b")).select("a", "b"))
 
 
 def chain_ends(links: DataFrame) -> DataFrame:

@@ -220,3 +220,22 @@ def test_texts_a_little_too_far_apart_are_not_all_compared(spark, monkeypatch):
     found = near_texts.document_classes(docs, order_minhash.near_duplicate_classes(docs)).collect()
     assert {r["doc_id"]: r["class_id"] for r in found} == {n: n for n in range(120)}
     assert sum(compared) <= 2 * len(texts)
+
+
+def test_the_pairs_of_one_busy_text_are_tested_in_several_tasks(spark):
+    # Made-up texts: number 0 is paired with all others but one, which is paired with number 1.
+    docs = spark.createDataFrame([(i, f"text {i % 10}") for i in range(700)], "doc_id long, text string")
+    keyed = near_texts._keyed(docs)
+    texts = keyed.select(F.col("doc_id").alias("node"), *near_texts.KEYS)
+    pairs = spark.createDataFrame([(i, 0) for i in range(1, 699)] + [(699, 1)], "a long, b long")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        passed = near_texts._verified(pairs, keyed, texts, lambda a, b: a[-1] != "3")
+    finally:
+        spark.conf.set(merging, before)
+    assert passed.columns == ["a", "b"]
+    found = passed.withColumn("file", F.input_file_name()).collect()
+    assert sorted((r.a, r.b) for r in found) == [(i, 0) for i in range(1, 699) if i % 10 != 3] + [(699, 1)]
+    assert len({r.file for r in found if r.b == 0}) > 1
